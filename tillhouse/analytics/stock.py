@@ -24,7 +24,7 @@ _POSITION_ORDER = ("sku_id", "store_id", "channel_id")
 
 
 def cover_days(stock: DataFrame, lines: DataFrame, day: date | None) -> DataFrame:
-    """How many days each position's stock on ``day`` lasts at its rate of sale over the last four weeks."""
+    """The stock rows of ``day``, with the days that each lasts at its rate of sale over the last four weeks."""
     last = F.lit(day).cast("date")
     recent = lines.where(F.col("transaction_date").between(F.date_sub(last, COVER_WINDOW_DAYS - 1), last))
     sold = recent.groupBy(*_SOLD_FROM).agg(F.sum("units").alias("units_28d"))
@@ -33,7 +33,7 @@ def cover_days(stock: DataFrame, lines: DataFrame, day: date | None) -> DataFram
         _with_code(stock.where(F.col("inventory_date") == last))
         .join(sold, _SOLD_FROM, "left")
         .fillna({"units_28d": 0})
-        .select(*POSITION, "inventory_date", "onhand_qty", "units_28d", cover.alias("cover_days"))
+        .select(*stock.columns, "units_28d", cover.alias("cover_days"))
     )
 
 

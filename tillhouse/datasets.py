@@ -177,9 +177,10 @@ FACTS = (TRANSACTIONS, INVENTORY)
 DIMENSIONS = (PRODUCT, STORE)
 DATASETS = FACTS + DIMENSIONS
 
-# Values of the store master: its two statuses, and the perimeter of like-for-like stores.
+# Values of the source system: the store statuses, the like-for-like perimeter and the status of a live product.
 STORE_OPEN, STORE_CLOSED = "Aperto", "Chiuso"
 LIKE_FOR_LIKE = "LFL"
+PRODUCT_ACTIVE = "ACTIVE"
 
 RUN_LOG_SCHEMA = """
     run_id bigint, run_timestamp timestamp_ntz, run_type string, status string, transactions_rows bigint,
