@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The delivery format: pipes between fields, optional double quotes, and three ways to write null.
-NULL_TOKENS = ("", "NULL", "null")
+# One field of a line and the pipe after it.
 _FIELD = r'("(?:[^"]++|"")*+"|[^|]*+)\|'
 
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
@@ -31,10 +30,6 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, r"\|"))
 
 
-def null_tokens_to_null(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_TOKENS), text)
-
-
 def parse_decimal(text: Column) -> Column:
     """A plain decimal as a double. The pattern keeps out words that a cast would accept, such as NaN."""
     return F.when(matches(text, _DECIMAL), text.try_cast("double"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import INVENTORY, PRODUCT, TRANSACTIONS, Dataset
 from tillhouse.functions.retail import any_null, counts_as_sale, store_code
-from tillhouse.plans.gold import gold_table
+from tillhouse.plans.gold import gold_table, stage_mart
 from tillhouse.plans.marts import Mart
 from tillhouse.plans.silver import STAGED_AT, to_silver
 from tillhouse.sources.extract import Extract
@@ -165,12 +165,15 @@ class ExtractLayers(Layers):
     def gold(self, mart: Mart) -> DataFrame:
         table = gold_table(self.warehouse, mart)
         if table.version == 0:
-            table.replace(self.figures(mart))
+            table.replace(stage_mart(table, mart, self.silver(mart.fact, *mart.fact_columns), self.dimensions(mart)))
         return table.read()
 
     def figures(self, mart: Mart) -> DataFrame:
-        dimensions = [self.silver(lookup.dimension, *lookup.columns) for lookup in mart.lookups]
-        return mart.build(self.silver(mart.fact, *mart.fact_columns), *dimensions)
+        return mart.build(self.silver(mart.fact, *mart.fact_columns), *self.dimensions(mart))
+
+    def dimensions(self, mart: Mart) -> list[DataFrame]:
+        """The Silver dimensions that a mart looks things up in."""
+        return [self.silver(lookup.dimension, *lookup.columns) for lookup in mart.lookups]
 
 
 def open_layers(spark: SparkSession, root: str) -> Layers:

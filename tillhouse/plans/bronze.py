@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.datasets import DIMENSIONS, FACTS, Dataset
 from tillhouse.functions.clock import business_day, moment
-from tillhouse.sources.delimited import accepted, parse_by_header, parse_by_position
+from tillhouse.sources.delimited import accepted, fields_by_header
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.layout import daily_path, daily_pattern
 from tillhouse.sources.table import Table
@@ -20,13 +20,12 @@ LOADED_FILES = "loaded_files"
 
 def read_files(landing: Landing, dataset: Dataset, paths: Collection[str], loaded_at: datetime) -> DataFrame:
     """The readable lines of the files as Bronze rows of one load. Fields are taken by position."""
-    parsed = parse_by_position(landing.records(paths), dataset)
-    return accepted(parsed, dataset).withColumn("_loaded_at", moment(loaded_at))
+    return accepted(landing.fields(paths, dataset), dataset).withColumn("_loaded_at", moment(loaded_at))
 
 
 def read_files_by_header(landing: Landing, dataset: Dataset, paths: Collection[str]) -> DataFrame:
     """The readable lines of files with differing layouts. A column that a file lacks is null and shifts nothing."""
-    return accepted(parse_by_header(landing.records(paths), landing.headers(paths), dataset), dataset)
+    return accepted(fields_by_header(landing.records(paths), landing.headers(paths), dataset), dataset)
 
 
 def append_new_files(table: Table, landing: Landing, fact: Dataset, run_at: datetime) -> list[str]:

@@ -1,5 +1,7 @@
 """Gold: the stored marts, kept in step with stored Silver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,24 @@ def gold_table(warehouse: Warehouse, mart: Mart) -> Table:
     return warehouse.table(f"gold/{mart.name}", date_column=mart.fact.date_column)
 
 
+def stage_mart(
+    target: Table, mart: Mart, facts: DataFrame, dimensions: Sequence[DataFrame], facts_clustered: bool = False
+) -> Staged:
+    """Build a mart and write it aside. ``facts_clustered`` says that each task reads only a few dates.
+
+    A day of a summed mart has one row per store or SKU however many facts there are, so each day goes to one
+    task. A row-level mart with its dimensions in memory flows from one date partition to the other without any
+    shuffle. Larger dimensions are joined by shuffle, where Spark splits the hot keys.
+    """
+    if mart.aggregates:
+        tasks = int(target.spark.conf.get("spark.sql.shuffle.partitions"))
+        return target.stage(mart.build(facts, *dimensions).repartition(tasks, target.date_column), clustered=True)
+    attributes = [dimension.select(*lookup.columns) for lookup, dimension in zip(mart.lookups, dimensions)]
+    if facts_clustered and all(map(fits_broadcast, attributes)):
+        return target.stage(mart.build(facts, *map(F.broadcast, attributes)), clustered=True)
+    return target.stage(mart.build(facts, *attributes))
+
+
 class MartJob:
     """One update of a stored mart, from the versions that its source tables have when the job is made.
 
@@ -65,11 +85,5 @@ class MartJob:
         return distinct_dates(affected, self._facts.date_column)
 
     def _stage(self, facts: DataFrame) -> Staged:
-        dimensions = [
-            table.read(self._heads[table]).select(*lookup.columns) for lookup, table in self._dimensions.items()
-        ]
-        # With its dimensions in memory, a row-level mart flows from one date partition to the other and
-        # shuffles nothing. Larger dimensions are joined by shuffle, where Spark splits the hot keys.
-        if not self.mart.aggregates and all(map(fits_broadcast, dimensions)):
-            return self.target.stage(self.mart.build(facts, *map(F.broadcast, dimensions)), clustered=True)
-        return self.target.stage(self.mart.build(facts, *dimensions))
+        dimensions = [table.read(self._heads[table]) for table in self._dimensions.values()]
+        return stage_mart(self.target, self.mart, facts, dimensions, facts_clustered=True)

@@ -207,7 +207,7 @@ def gold_inventory_incremental_refresh(
     layers = ExtractLayers(Extract(spark, root))
     inventory = layers.bronze(INVENTORY)
     earlier, batch = split_loads(inventory, batch_start)
-    dimensions = [layers.silver(lookup.dimension, *lookup.columns) for lookup in INVENTORY_HEALTH.lookups]
+    dimensions = layers.dimensions(INVENTORY_HEALTH)
     mart = gold_table(layers.warehouse, INVENTORY_HEALTH)
     mart.replace(INVENTORY_HEALTH.build(silver.to_silver(earlier, INVENTORY), *dimensions))
     touched = distinct_dates(batch, INVENTORY.date_column)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.functions.clock import FALLBACK_TIME, PRIMARY_TIME, business_date, days_between, planned_run
+from tillhouse.functions.text import split_fields
 from tillhouse.operators.combine import union_all
 from tillhouse.plans.run_log import FALLBACK, PRIMARY
-from tillhouse.sources.delimited import header_names, parse_by_position
+from tillhouse.sources.delimited import fields_by_position, header_names, typed
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.layout import classify, daily_path
 
@@ -88,11 +89,11 @@ def header_check(landing: Landing) -> DataFrame:
 def line_verdicts(landing: Landing) -> DataFrame:
     """Every data line of every loadable file, with its ``unreadable_column`` and its ``surplus_fields``."""
     return union_all(
-        parse_by_position(landing.records(paths), dataset).select(
+        typed(fields_by_position(landing.records(paths), dataset), dataset).select(
             "file_path",
             "line_text",
             "unreadable_column",
-            (F.col("field_count") - len(dataset.columns)).alias("surplus_fields"),
+            (F.size(split_fields(F.col("line_text"))) - len(dataset.columns)).alias("surplus_fields"),
         )
         for dataset, paths in _loadable_paths(landing).items()
     )

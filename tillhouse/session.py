@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached batch shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python line behind every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -1,12 +1,23 @@
-"""Typed rows from the lines of pipe-delimited files. A bad line never fails the rest of its file."""
+"""Typed rows from pipe-delimited text. A bad line never fails the rest of its file.
 
-from collections.abc import Mapping
+Fields are read as text first and converted afterwards. Spark's typed CSV reader knows only one null token,
+refuses fractions in whole numbers, and cannot tell a short line, which loads, from an unreadable one.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
-from tillhouse.functions.text import PARSERS, null_tokens_to_null, split_fields
+from tillhouse.functions.text import PARSERS, split_fields
+
+# The delivery format: pipes between fields, optional double quotes, and three ways to write null.
+CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": '"'}
+NULL_TOKENS = ["", "NULL", "null"]
+
+
+def text_schema(dataset: Dataset) -> str:
+    """The dataset's file columns, all as text."""
+    return ", ".join(f"{name} string" for name in dataset.columns)
 
 
 def header_names(headers: DataFrame) -> DataFrame:
@@ -14,43 +25,33 @@ def header_names(headers: DataFrame) -> DataFrame:
     return headers.select("file_path", split_fields(F.lower("line_text")).alias("names"))
 
 
-def parse_by_position(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Give the n-th field to the n-th column. Missing fields are null and extra ones are ignored.
-
-    The result has ``file_path``, ``line_text``, the dataset's columns, ``field_count``, and
-    ``unreadable_column``: the first number or date that could not be read, or null for a good line.
-    """
-    return _parse(records, dataset, {name: F.lit(index) for index, name in enumerate(dataset.columns)})
-
-
-def parse_by_header(records: DataFrame, headers: DataFrame, dataset: Dataset) -> DataFrame:
-    """Like ``parse_by_position``, but each column takes the first field that its file's header names for it."""
-    places = [F.array_position("names", name).cast("int") - 1 for name in dataset.columns]
-    layouts = header_names(headers).select("file_path", F.array(*places).alias("places"))
-    indexes = {name: F.col("places")[index] for index, name in enumerate(dataset.columns)}
-    return _parse(records.join(layouts, "file_path"), dataset, indexes)
-
-
-def accepted(parsed: DataFrame, dataset: Dataset) -> DataFrame:
-    """The good lines as rows of the dataset, each with the ``_source_file`` it came from."""
-    good = parsed.where(F.col("unreadable_column").isNull())
-    return good.select(*dataset.columns, F.col("file_path").alias("_source_file"))
-
-
-def _parse(records: DataFrame, dataset: Dataset, indexes: Mapping[str, Column]) -> DataFrame:
-    parsers = {name: PARSERS[kind] for name, kind in dataset.types.items() if kind in PARSERS}
-    text_of = {name: f"{name}_text" if name in parsers else name for name in dataset.columns}
-    unreadable = [F.when(F.col(text_of[name]).isNotNull() & F.col(name).isNull(), name) for name in parsers]
-    return (
-        records.withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns({text_of[name]: null_tokens_to_null(F.get("fields", index)) for name, index in indexes.items()})
-        .withColumns({name: parse(F.col(text_of[name])) for name, parse in parsers.items()})
-        .select(
-            "file_path",
-            "line_text",
-            *dataset.columns,
-            F.size("fields").alias("field_count"),
-            # Spark would copy the split into a filter on this column once per field; it cannot see through explode.
-            F.explode(F.array(F.coalesce(*unreadable))).alias("unreadable_column"),
-        )
+def fields_by_position(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add the n-th field of ``line_text`` as the n-th column. Missing fields are null; extra ones are ignored."""
+    fields = F.from_csv("line_text", text_schema(dataset), CSV_OPTIONS)
+    return records.withColumn("fields", fields).select(*records.columns, "fields.*")
+
+
+def fields_by_header(records: DataFrame, headers: DataFrame, dataset: Dataset) -> DataFrame:
+    """Like ``fields_by_position``, but each column takes the first field that its file's header names for it."""
+    places = F.transform(F.lit(dataset.columns), lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = header_names(headers).select("file_path", places.alias("places"))
+    columns = [F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(dataset.columns)]
+    placed = records.join(layouts, "file_path").withColumn("fields", split_fields(F.col("line_text")))
+    return placed.select(*records.columns, *columns)
+
+
+def typed(fields: DataFrame, dataset: Dataset) -> DataFrame:
+    """Convert the text columns, and add ``unreadable_column``: the first number or date that is not one."""
+    values = {name: PARSERS[kind](F.col(name)) for name, kind in dataset.types.items() if kind in PARSERS}
+    unreadable = [F.when(F.col(name).isNotNull() & value.isNull(), name) for name, value in values.items()]
+    judged = fields.replace(NULL_TOKENS, None, dataset.columns).withColumns(
+        values | {"unreadable_column": F.coalesce(*unreadable)}
     )
+    # A filter on the verdict would be pushed down and convert every value twice. It cannot pass an explode.
+    return judged.withColumn("unreadable_column", F.explode(F.array("unreadable_column")))
+
+
+def accepted(fields: DataFrame, dataset: Dataset) -> DataFrame:
+    """The readable lines as typed rows of the dataset, each with the ``_source_file`` it came from."""
+    readable = typed(fields, dataset).where(F.col("unreadable_column").isNull())
+    return readable.withColumnRenamed("file_path", "_source_file").selectExpr(*dataset.columns, "_source_file")

@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets import Dataset
 from tillhouse.functions.clock import to_utc
+from tillhouse.sources.delimited import CSV_OPTIONS, fields_by_position, text_schema
 from tillhouse.sources.folder import Folder, escape_glob
 
 # A large delivery may be a folder of part files under the file's name, each part with its own header.
@@ -21,7 +23,7 @@ LINES_PER_PART = 1_000_000
 class Landing(ABC):
     """Delivered files, named by their path relative to the landing folder.
 
-    Each reader returns one row per line, with the columns ``file_path`` and ``line_text``.
+    Lines come as rows with the columns ``file_path`` and ``line_text``.
     """
 
     spark: SparkSession
@@ -42,6 +44,10 @@ class Landing(ABC):
     def records(self, paths: Collection[str]) -> DataFrame:
         """The lines that are neither a header nor empty."""
 
+    def fields(self, paths: Collection[str], dataset: Dataset) -> DataFrame:
+        """The records cut by position into the dataset's columns, which are still text, beside ``file_path``."""
+        return fields_by_position(self.records(paths), dataset).drop("line_text")
+
     def listed(self) -> "Landing":
         """The files as they are now, so that a job lists them once and all its steps see the same ones."""
         return self
@@ -94,9 +100,12 @@ class LandingFolder(Landing):
         whole_lines = self._scan("csv", paths, header=True, sep="\uffff", quote="")
         return whole_lines.select(self._file_path(), "line_text")
 
-    def _scan(self, source: str, paths: Collection[str], **options) -> DataFrame:
+    def fields(self, paths: Collection[str], dataset: Dataset) -> DataFrame:
+        return self._scan("csv", paths, text_schema(dataset), header=True, **CSV_OPTIONS).select(self._file_path(), "*")
+
+    def _scan(self, source: str, paths: Collection[str], schema: str = "line_text string", **options) -> DataFrame:
         literal_paths = [escape_glob(f"{self.folder.path}/{path}") for path in paths]
-        return self.spark.read.load(literal_paths, source, "line_text string", **options)
+        return self.spark.read.load(literal_paths, source, schema, **options)
 
     def _file_path(self) -> Column:
         # Spark reports a URI. Unlike in a URL query, a plus sign in it is just a plus sign.
