@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, estimates, history, sales, stock, stores
 from tillhouse.datasets import INVENTORY, PRODUCT, STORE, TRANSACTIONS
+from tillhouse.defaults import BATCH_START
 from tillhouse.functions.clock import month_start, week_start
 from tillhouse.layers import open_layers
 from tillhouse.operators.combine import union_all
-from tillhouse.plans.rehearsals import BATCH_START
 
 
 def merchandise_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, r"\|"))
 
 
+def count_fields(line: Column) -> Column:
+    """How many fields ``split_fields`` would find."""
+    return F.regexp_count(F.concat(line, F.lit("|")), F.lit(_FIELD))
+
+
 def parse_decimal(text: Column) -> Column:
     """A plain decimal as a double. The pattern keeps out words that a cast would accept, such as NaN."""
     return F.when(matches(text, _DECIMAL), text.try_cast("double"))

@@ -8,14 +8,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import INVENTORY, PRODUCT, TRANSACTIONS, Dataset
+from tillhouse.datasets import DATASETS, INVENTORY, PRODUCT, TRANSACTIONS, Dataset
 from tillhouse.functions.retail import any_null, counts_as_sale, store_code
 from tillhouse.plans.gold import gold_table, stage_mart
 from tillhouse.plans.marts import Mart
 from tillhouse.plans.silver import STAGED_AT, to_silver
+from tillhouse.session import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.layout import daily_pattern, history_pattern
 from tillhouse.warehouse import Warehouse
 
 _SALE_FLAGS = ("dq_transaction_id", "dq_quantity", "dq_amount")
@@ -33,6 +35,10 @@ class Layers(ABC):
     def landing(self) -> Landing:
         """The delivered files."""
 
+    def landing_folder(self) -> Landing:
+        """The deliveries as real files, for a report that must read them just as a load does."""
+        return self.landing()
+
     @abstractmethod
     def run_log(self) -> DataFrame:
         """One row per Bronze load."""
@@ -150,6 +156,10 @@ class ExtractLayers(Layers):
     def landing(self) -> Landing:
         return self.extract.landing()
 
+    def landing_folder(self) -> Landing:
+        patterns = [*map(daily_pattern, DATASETS), *map(history_pattern, DATASETS)]
+        return self.extract.deliver(scratch_folder(self.extract.spark), patterns)
+
     def run_log(self) -> DataFrame:
         return self.extract.run_log()
 

@@ -1,26 +1,27 @@
 """The models by name. Each takes the root of a warehouse or of an extract and reads what it needs from there."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import STORE
+from tillhouse.defaults import LAST_TRAINING_DAY
 from tillhouse.layers import Layers, open_layers
 from tillhouse.models import assortment, demand, elasticity, segments, stockout_risk, transfers
 
 logger = logging.getLogger(__name__)
 
 
-def sku_demand_forecast(spark: SparkSession, root: str, test_start: date = date(2026, 2, 22)) -> DataFrame:
+def sku_demand_forecast(spark: SparkSession, root: str, last_training_day: date = LAST_TRAINING_DAY) -> DataFrame:
     """Each SKU's forecast units for a held-out week. The errors go to the table ``models/demand_errors``."""
     layers = open_layers(spark, root)
-    forecast = demand.forecast_demand(layers.sale_lines(), test_start)
+    forecast = demand.forecast_demand(layers.sale_lines(), last_training_day + timedelta(days=1))
     _report(layers, "models/demand_errors", demand.forecast_errors(forecast))
     return forecast
 
 
-def stockout_risk_scores(spark: SparkSession, root: str, scoring_day: date = date(2026, 2, 21)) -> DataFrame:
+def stockout_risk_scores(spark: SparkSession, root: str, scoring_day: date = LAST_TRAINING_DAY) -> DataFrame:
     """Each position's risk of running out in a held-out week. Its AUC goes to ``models/stockout_ranking``."""
     layers = open_layers(spark, root)
     scores = stockout_risk.score_stockout_risk(layers.stock_rows(*stockout_risk.STOCK_COLUMNS), scoring_day)

@@ -1,13 +1,15 @@
 """Bronze: the delivered rows, typed but not cleaned, each with the file and load it came from."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.datasets import DIMENSIONS, FACTS, Dataset
+from tillhouse.datasets import DATASETS, FACTS, Dataset
 from tillhouse.functions.clock import business_day, moment
+from tillhouse.session import attempt_all
 from tillhouse.sources.delimited import accepted, fields_by_header
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.layout import daily_path, daily_pattern
@@ -17,6 +19,46 @@ from tillhouse.warehouse import Warehouse
 # The note under which a fact table lists the files it holds. It is committed together with their rows.
 LOADED_FILES = "loaded_files"
 
+# Makes rows that were written aside part of their table.
+_Commit = Callable[[], None]
+
+
+def load_bronze(warehouse: Warehouse, run_at: datetime, datasets: Sequence[Dataset] = DATASETS) -> None:
+    """Load what has arrived by ``run_at``.
+
+    A fact gains every daily file that was never loaded, however late it is. A dimension is replaced by the file
+    of the business day; if that is missing, late or has no readable line, the previous snapshot stays.
+
+    The datasets are read side by side but take effect in the order given. An error therefore keeps the tables
+    before it and leaves its own and all later ones as they were.
+    """
+    landing = warehouse.landing.listed()
+
+    def stage(dataset: Dataset) -> _Commit | None:
+        step = _stage_new_files if dataset in FACTS else _stage_snapshot
+        return step(warehouse.bronze(dataset), landing, dataset, run_at)
+
+    for staging in attempt_all(warehouse.spark, [partial(stage, dataset) for dataset in datasets]):
+        if commit := staging.result():
+            commit()
+
+
+def reload_files(table: Table, landing: Landing, dataset: Dataset, paths: list[str], run_at: datetime) -> None:
+    """Replace a table with the given files, loaded before or not. Its load history starts over with them."""
+    table.replace(read_files(landing, dataset, paths, run_at), {LOADED_FILES: paths})
+
+
+def adopt_bronze(table: Table, dataset: Dataset, parquet_path: str) -> None:
+    """Take over existing Bronze rows in place. The files that a fact's rows came from count as loaded.
+
+    No change feed delivers adopted rows, so Silver must be rebuilt once afterwards.
+    """
+    notes = {}
+    if dataset in FACTS:
+        rows = table.spark.read.schema(dataset.bronze_schema).parquet(parquet_path)
+        notes[LOADED_FILES] = sorted(file for (file,) in rows.select("_source_file").distinct().collect())
+    table.adopt(parquet_path, notes)
+
 
 def read_files(landing: Landing, dataset: Dataset, paths: Collection[str], loaded_at: datetime) -> DataFrame:
     """The readable lines of the files as Bronze rows of one load. Fields are taken by position."""
@@ -28,46 +70,19 @@ def read_files_by_header(landing: Landing, dataset: Dataset, paths: Collection[s
     return accepted(fields_by_header(landing.records(paths), landing.headers(paths), dataset), dataset)
 
 
-def append_new_files(table: Table, landing: Landing, fact: Dataset, run_at: datetime) -> list[str]:
-    """Append the daily files that have arrived and were never loaded, however late they are. Returns their paths."""
+def _stage_new_files(table: Table, landing: Landing, fact: Dataset, run_at: datetime) -> _Commit | None:
     base = table.manifest()
     loaded = base.notes.get(LOADED_FILES, [])
     due = sorted(set(landing.find(daily_pattern(fact), run_at)) - set(loaded))
-    if due:
-        table.append(read_files(landing, fact, due, run_at), {LOADED_FILES: loaded + due}, base)
-    return due
-
+    if not due:
+        return None
+    staged = table.stage(read_files(landing, fact, due, run_at))
+    return partial(table.append, staged, {LOADED_FILES: loaded + due}, base)
 
-def swap_snapshot(table: Table, landing: Landing, dimension: Dataset, run_at: datetime) -> bool:
-    """Replace a dimension with the business day's file, and tell whether that happened.
 
-    If the file is missing, late or has no readable line, the previous snapshot stays.
-    """
+def _stage_snapshot(table: Table, landing: Landing, dimension: Dataset, run_at: datetime) -> _Commit | None:
     due = landing.find(re.escape(daily_path(dimension, business_day(run_at))), run_at)
     if not due:
-        return False
+        return None
     staged = table.stage(read_files(landing, dimension, due, run_at))
-    if not table.has_rows(staged):
-        return False
-    table.replace(staged)
-    return True
-
-
-def reload_files(table: Table, landing: Landing, dataset: Dataset, paths: list[str], run_at: datetime) -> None:
-    """Replace a table with the given files, loaded before or not. Its load history starts over with them."""
-    table.replace(read_files(landing, dataset, paths, run_at), {LOADED_FILES: paths})
-
-
-def adopt_fact(table: Table, fact: Dataset, parquet_path: str) -> None:
-    """Take over existing Bronze rows of a fact in place. The files they came from count as loaded."""
-    files = table.spark.read.schema(fact.bronze_schema).parquet(parquet_path).select("_source_file").distinct()
-    table.adopt(parquet_path, {LOADED_FILES: sorted(row[0] for row in files.collect())})
-
-
-def load_bronze(warehouse: Warehouse, run_at: datetime) -> None:
-    """Load the two facts and then the two dimensions. An error stops the rest; what was loaded by then stays."""
-    landing = warehouse.landing.listed()
-    for fact in FACTS:
-        append_new_files(warehouse.bronze(fact), landing, fact, run_at)
-    for dimension in DIMENSIONS:
-        swap_snapshot(warehouse.bronze(dimension), landing, dimension, run_at)
+    return partial(table.replace, staged) if table.has_rows(staged) else None

@@ -1,13 +1,15 @@
 """Gold: the stored marts, kept in step with stored Silver."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.plans.marts import Lookup, Mart
-from tillhouse.sources.table import Manifest, Staged, Table, distinct_dates
+from tillhouse.session import concurrently
+from tillhouse.sources.table import Dates, Manifest, Staged, Table, distinct_dates, on_dates
 from tillhouse.warehouse import Warehouse
 
 # The note under which a mart lists the version of each table that it was built from.
@@ -15,7 +17,7 @@ _BUILT_FROM = "built_from"
 
 
 def gold_table(warehouse: Warehouse, mart: Mart) -> Table:
-    return warehouse.table(f"gold/{mart.name}", date_column=mart.fact.date_column)
+    return warehouse.table(f"gold/{mart.name}", date_column=mart.fact.date_column if mart.partitioned else None)
 
 
 def stage_mart(
@@ -23,28 +25,26 @@ def stage_mart(
 ) -> Staged:
     """Build a mart and write it aside. ``facts_clustered`` says that each task reads only a few dates.
 
-    A day of a summed mart has one row per store or SKU however many facts there are, so each day goes to one
-    task. A row-level mart with its dimensions in memory flows from one date partition to the other without any
-    shuffle. Larger dimensions are joined by shuffle, where Spark splits the hot keys.
+    A row-level mart is much wider than its facts. If its dimensions are measured to fit in memory, the facts are
+    brought together by date while still narrow, or not moved at all, and no wide row is ever shuffled. Larger
+    dimensions are joined by shuffle, where Spark splits the hot keys.
     """
-    if mart.aggregates:
-        tasks = int(target.spark.conf.get("spark.sql.shuffle.partitions"))
-        return target.stage(mart.build(facts, *dimensions).repartition(tasks, target.date_column), clustered=True)
     attributes = [dimension.select(*lookup.columns) for lookup, dimension in zip(mart.lookups, dimensions)]
-    if facts_clustered and all(map(fits_broadcast, attributes)):
-        return target.stage(mart.build(facts, *map(F.broadcast, attributes)), clustered=True)
-    return target.stage(mart.build(facts, *attributes))
+    if mart.aggregates or not all(concurrently(target.spark, [partial(fits_broadcast, rows) for rows in attributes])):
+        return target.stage(mart.build(facts, *attributes))
+    by_date = facts if facts_clustered else target.cluster(facts)
+    return target.stage(mart.build(by_date, *map(F.broadcast, attributes)), clustered=True)
 
 
 class MartJob:
     """One update of a stored mart, from the versions that its source tables have when the job is made.
 
-    The facts come from Silver unless another date-partitioned table is given.
+    It reads Silver and writes the mart's Gold table, unless other ``facts`` or another ``target`` are given.
     """
 
-    def __init__(self, warehouse: Warehouse, mart: Mart, facts: Table | None = None):
+    def __init__(self, warehouse: Warehouse, mart: Mart, facts: Table | None = None, target: Table | None = None):
         self.mart = mart
-        self.target = gold_table(warehouse, mart)
+        self.target = target or gold_table(warehouse, mart)
         self._base = self.target.manifest()
         self._facts = facts or warehouse.silver(mart.fact)
         self._dimensions = {lookup: warehouse.silver(lookup.dimension) for lookup in mart.lookups}
@@ -53,11 +53,10 @@ class MartJob:
 
     def rebuild(self) -> None:
         """Write the whole mart anew."""
-        staged = self._stage(self._facts.read(self._heads[self._facts]))
-        self.target.replace(staged, {_BUILT_FROM: self._versions}, self._base)
+        self.target.replace(self._stage(), {_BUILT_FROM: self._versions}, self._base)
 
     def refresh(self) -> None:
-        """Reach the result of ``rebuild`` by writing only the dates that would come out differently.
+        """Reach the result of ``rebuild`` by computing only the dates that would come out differently.
 
         These are the dates on which facts changed since the last build, and those that have a fact whose
         store or product attributes changed. A mart with no such build to go by is rebuilt.
@@ -66,24 +65,32 @@ class MartJob:
         if built_from.keys() != self._versions.keys():
             self.rebuild()
         elif built_from != self._versions:
-            head = self._heads[self._facts]
-            dates = self._facts.dates_changed(built_from[self._facts.folder.path], head)
+            dates = self._facts.dates_changed(built_from[self._facts.folder.path], self._heads[self._facts])
             for lookup, table in self._dimensions.items():
                 dates |= self._dates_described_differently(lookup, table.manifest(built_from[table.folder.path]))
-            staged = self._stage(self._facts.read(head, dates))
-            self.target.replace_dates(staged, dates, {_BUILT_FROM: self._versions}, self._base)
+            self._restate(dates)
+
+    def _restate(self, dates: Dates) -> None:
+        notes = {_BUILT_FROM: self._versions}
+        if self.target.date_column:
+            self.target.replace_dates(self._stage(dates), dates, notes, self._base)
+        else:
+            unchanged = self.target.read(self._base).where(~on_dates(self._facts.date_column, dates))
+            fresh = self.mart.build(self._read(self._facts, dates), *map(self._read, self._dimensions.values()))
+            self.target.replace(unchanged.unionByName(fresh).hint("rebalance"), notes, self._base)
 
     def _dates_described_differently(self, lookup: Lookup, earlier: Manifest) -> set[str | None]:
         table = self._dimensions[lookup]
         if earlier.version == self._heads[table].version:
             return set()
-        old, new = (lookup.entries(table.read(manifest)) for manifest in (earlier, self._heads[table]))
-        changed = old.exceptAll(new).unionByName(new.exceptAll(old))
+        changed = lookup.changed_keys(table.read(earlier), self._read(table))
         if changed.isEmpty():
             return set()
-        affected = lookup.join(self._facts.read(self._heads[self._facts]), changed, "left_semi")
-        return distinct_dates(affected, self._facts.date_column)
+        return distinct_dates(lookup.join(self._read(self._facts), changed, "left_semi"), self._facts.date_column)
+
+    def _stage(self, dates: Dates | None = None) -> Staged:
+        dimensions = [self._read(table) for table in self._dimensions.values()]
+        return stage_mart(self.target, self.mart, self._read(self._facts, dates), dimensions, facts_clustered=True)
 
-    def _stage(self, facts: DataFrame) -> Staged:
-        dimensions = [table.read(self._heads[table]) for table in self._dimensions.values()]
-        return stage_mart(self.target, self.mart, facts, dimensions, facts_clustered=True)
+    def _read(self, table: Table, dates: Dates | None = None) -> DataFrame:
+        return table.read(self._heads[table], dates)

@@ -33,6 +33,13 @@ class Lookup:
     def entries(self, dimension: DataFrame) -> DataFrame:
         return dimension.select(self.key_of(*self.dimension.key).alias("_lookup_key"), *self.attributes)
 
+    def changed_keys(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The keys whose entries differ between two versions of the dimension, ready to ``join``."""
+        before, after = self.entries(old), self.entries(new)
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        balances = signed.groupBy(*after.columns).agg(F.sum("sign").alias("balance"))
+        return balances.where(F.col("balance") != 0).select("_lookup_key")
+
     def join(self, facts: DataFrame, entries: DataFrame, how: str = "left") -> DataFrame:
         """By default a fact without an entry is kept, with null attributes."""
         return facts.join(entries, self.key_of(self.fact_column) == F.col("_lookup_key"), how).drop("_lookup_key")
@@ -40,7 +47,10 @@ class Lookup:
 
 @dataclass(frozen=True)
 class Mart:
-    """A Gold table. ``build`` takes the Silver fact and then the Silver dimension of each lookup."""
+    """A Gold table. ``build`` takes the Silver fact and then the Silver dimension of each lookup.
+
+    A mart is ``partitioned`` by date unless a day of it stays small however much is sold.
+    """
 
     name: str
     build: Callable[..., DataFrame]
@@ -48,6 +58,7 @@ class Mart:
     fact_columns: tuple[str, ...]
     lookups: tuple[Lookup, ...]
     aggregates: bool = True
+    partitioned: bool = True
 
 
 _SELLING_STORE = Lookup(STORE, "store_id_origin", ("store_name", "city", "region", "country", "store_type"), store_code)
@@ -140,6 +151,7 @@ DAILY_SALES = Mart(
     TRANSACTIONS,
     (*_LINE_COLUMNS, "dq_amount", "store_id_origin", "unit_net_selling_price"),
     (_SELLING_STORE,),
+    partitioned=False,
 )
 PRODUCT_SALES = Mart(
     "product_sales_performance", product_sales_performance, TRANSACTIONS, (*_LINE_COLUMNS, "sku_id"), (_SOLD_PRODUCT,)

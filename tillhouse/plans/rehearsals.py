@@ -2,10 +2,10 @@
 
 A rehearsal shows what a job would do to real data without touching it. Bronze and the run log are adopted in
 place, the archived deliveries are written back out as files, and the job then runs as it would in production.
-Each function takes the extract's folder; the default times fit an extract taken on 2026-03-01.
+Each function takes the extract's folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, DIMENSIONS, FACTS, INVENTORY, PRODUCT, STORE, TRANSACTIONS, Dataset
-from tillhouse.functions.clock import FALLBACK_TIME, PRIMARY_TIME, days_between, moment, planned_run
+from tillhouse.defaults import BATCH_START, FACT_RUNS, FALLBACK_RUN, FIRST_DAY, LAST_DAY, PRIMARY_RUNS, SNAPSHOT_RUNS
+from tillhouse.functions.clock import PRIMARY_TIME, moment, planned_run
 from tillhouse.layers import ExtractLayers
 from tillhouse.operators.combine import union_all
 from tillhouse.plans import bronze, daily, maintenance, silver
-from tillhouse.plans.gold import gold_table
+from tillhouse.plans.gold import gold_table, stage_mart
 from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
 from tillhouse.plans.run_log import PRIMARY
 from tillhouse.session import concurrently
@@ -26,32 +27,26 @@ from tillhouse.sources.layout import daily_pattern, history_pattern
 from tillhouse.sources.table import distinct_dates
 from tillhouse.warehouse import Warehouse
 
-FIRST_DAY, LAST_DAY = date(2026, 3, 2), date(2026, 3, 6)
-PRIMARY_RUNS = tuple(planned_run(day, PRIMARY_TIME) for day in days_between(FIRST_DAY, LAST_DAY))
-FACT_RUNS = (PRIMARY_RUNS[0], PRIMARY_RUNS[-1])
-SNAPSHOT_RUNS = PRIMARY_RUNS[2:]
-FALLBACK_RUN = planned_run(date(2026, 3, 3), FALLBACK_TIME)
 
-# Loads from this moment on play the part of the newly arrived batch.
-BATCH_START = datetime(2026, 2, 27)
-
-
-def clone(spark: SparkSession, root: str, datasets: Sequence[Dataset] = DATASETS, merged: bool = False) -> Warehouse:
-    """A scratch warehouse with the extract's Bronze, run log and daily files.
+def clone(
+    spark: SparkSession,
+    root: str,
+    until: datetime = datetime.max,
+    datasets: Sequence[Dataset] = DATASETS,
+    merged: bool = False,
+) -> Warehouse:
+    """A scratch warehouse with the extract's Bronze and run log, and the daily files that arrive ``until`` a time.
 
     With ``merged``, the Silver facts are up to date too, as they are on the morning of a daily run.
     """
     extract, warehouse = Extract(spark, root), Warehouse.scratch(spark)
 
     def adopt(dataset: Dataset) -> None:
-        if dataset in FACTS:
-            bronze.adopt_fact(warehouse.bronze(dataset), dataset, extract.bronze_path(dataset))
-            if merged:
-                silver.rebuild_silver(warehouse, dataset)
-        else:
-            warehouse.bronze(dataset).adopt(extract.bronze_path(dataset))
-
-    deliver = partial(_deliver, extract, warehouse, [daily_pattern(dataset) for dataset in datasets])
+        bronze.adopt_bronze(warehouse.bronze(dataset), dataset, extract.bronze_path(dataset))
+        if merged and dataset in FACTS:
+            silver.rebuild_silver(warehouse, dataset)
+
+    deliver = partial(_deliver, extract, warehouse, map(daily_pattern, datasets), until)
     concurrently(spark, [deliver, *[partial(adopt, dataset) for dataset in datasets]])
     warehouse.run_log().adopt(extract.path("run_log"))
     return warehouse
@@ -65,14 +60,14 @@ def split_loads(rows: DataFrame, at: datetime) -> tuple[DataFrame, DataFrame]:
 
 def daily_primary_run(spark: SparkSession, root: str, run_at: datetime = PRIMARY_RUNS[0]) -> DataFrame:
     """The volumes of all layers after one primary run, from files to marts."""
-    warehouse = clone(spark, root, merged=True)
+    warehouse = clone(spark, root, run_at, merged=True)
     daily.run_primary(warehouse, run_at)
     return maintenance.volumes(warehouse)
 
 
 def daily_fallback_run(spark: SparkSession, root: str, run_at: datetime = FALLBACK_RUN) -> DataFrame:
     """The volumes of all layers after the afternoon retry; no rows if the day did not need one."""
-    warehouse = clone(spark, root)
+    warehouse = clone(spark, root, run_at)
     if daily.run_fallback(warehouse, run_at) is None:
         return spark.createDataFrame([], maintenance.VOLUMES_SCHEMA)
     return maintenance.volumes(warehouse)
@@ -90,7 +85,7 @@ def daily_runs_catch_up(
 def history_backfill(spark: SparkSession, root: str, run_at: datetime = PRIMARY_RUNS[0]) -> DataFrame:
     """The volumes of all layers after setting up an empty warehouse from the history export."""
     warehouse = Warehouse.scratch(spark)
-    _deliver(Extract(spark, root), warehouse, [history_pattern(dataset) for dataset in DATASETS])
+    _deliver(Extract(spark, root), warehouse, map(history_pattern, DATASETS))
     maintenance.backfill(warehouse, run_at)
     return maintenance.volumes(warehouse)
 
@@ -106,7 +101,7 @@ def silver_gold_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_snapshot_repair(spark: SparkSession, root: str, day: date = FIRST_DAY) -> DataFrame:
     """The rows and keys of both dimensions, in Bronze and Silver, before and after repairing them from one day."""
-    warehouse = clone(spark, root, DIMENSIONS)
+    warehouse = clone(spark, root, datasets=DIMENSIONS)
     concurrently(spark, [partial(silver.rebuild_silver, warehouse, dimension) for dimension in DIMENSIONS])
     layers = {"bronze": warehouse.bronze, "silver": warehouse.silver}
     before = {(layer, dimension): layers[layer](dimension).read() for layer in layers for dimension in DIMENSIONS}
@@ -209,30 +204,28 @@ def gold_inventory_incremental_refresh(
     earlier, batch = split_loads(inventory, batch_start)
     dimensions = layers.dimensions(INVENTORY_HEALTH)
     mart = gold_table(layers.warehouse, INVENTORY_HEALTH)
-    mart.replace(INVENTORY_HEALTH.build(silver.to_silver(earlier, INVENTORY), *dimensions))
+    mart.replace(stage_mart(mart, INVENTORY_HEALTH, silver.to_silver(earlier, INVENTORY), dimensions))
     touched = distinct_dates(batch, INVENTORY.date_column)
     maintenance.restate_stock_dates(mart, inventory, *dimensions, touched)
     return mart.read(dates=touched)
 
 
-def _deliver(extract: Extract, warehouse: Warehouse, patterns: Sequence[str]) -> None:
-    archive = extract.landing()
-    warehouse.landing = archive.restore(f"{warehouse.root}/landing", archive.find("|".join(patterns)))
+def _deliver(extract: Extract, warehouse: Warehouse, patterns: Iterable[str], until: datetime = datetime.max) -> None:
+    warehouse.landing = extract.deliver(f"{warehouse.root}/landing", patterns, until)
 
 
 def _append_files(spark: SparkSession, root: str, fact: Dataset, runs: Sequence[datetime]) -> DataFrame:
-    warehouse = clone(spark, root, [fact])
-    table = warehouse.bronze(fact)
-    before = table.version
+    warehouse = clone(spark, root, datasets=[fact])
+    before = warehouse.bronze(fact).version
     for run_at in runs:
-        bronze.append_new_files(table, warehouse.landing, fact, run_at)
-    return table.added_since(before)
+        bronze.load_bronze(warehouse, run_at, [fact])
+    return warehouse.bronze(fact).added_since(before)
 
 
 def _swap_snapshots(spark: SparkSession, root: str, dimension: Dataset, runs: Sequence[datetime]) -> DataFrame:
-    warehouse = clone(spark, root, [dimension])
+    warehouse = clone(spark, root, datasets=[dimension])
     for run_at in runs:
-        bronze.swap_snapshot(warehouse.bronze(dimension), warehouse.landing, dimension, run_at)
+        bronze.load_bronze(warehouse, run_at, [dimension])
     return warehouse.bronze(dimension).read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.functions.clock import FALLBACK_TIME, PRIMARY_TIME, business_date, days_between, planned_run
-from tillhouse.functions.text import split_fields
+from tillhouse.functions.text import count_fields
 from tillhouse.operators.combine import union_all
 from tillhouse.plans.run_log import FALLBACK, PRIMARY
 from tillhouse.sources.delimited import fields_by_position, header_names, typed
@@ -86,32 +86,34 @@ def header_check(landing: Landing) -> DataFrame:
     )
 
 
-def line_verdicts(landing: Landing) -> DataFrame:
-    """Every data line of every loadable file, with its ``unreadable_column`` and its ``surplus_fields``."""
-    return union_all(
+def rejected_lines(landing: Landing) -> DataFrame:
+    """The lines that a load skips, as they were sent, each with the first column that could not be read."""
+    verdicts = union_all(
         typed(fields_by_position(landing.records(paths), dataset), dataset).select(
-            "file_path",
-            "line_text",
-            "unreadable_column",
-            (F.size(split_fields(F.col("line_text"))) - len(dataset.columns)).alias("surplus_fields"),
+            "file_path", "line_text", "unreadable_column"
         )
         for dataset, paths in _loadable_paths(landing).items()
     )
+    return verdicts.dropna(subset="unreadable_column")
 
 
-def rejected_lines(verdicts: DataFrame) -> DataFrame:
-    """The lines that a load skips, as they were sent, with the first column that could not be read."""
-    return verdicts.dropna(subset="unreadable_column").drop("surplus_fields")
-
-
-def reject_report(landing: Landing, verdicts: DataFrame) -> DataFrame:
-    """Per loadable file, the lines that load and those that do not, and the lines of the wrong length."""
-    counts = verdicts.groupBy("file_path").agg(
-        F.count("*").alias("data_lines"),
-        F.count_if(F.col("unreadable_column").isNull()).alias("loaded_lines"),
-        F.count("unreadable_column").alias("rejected_lines"),
-        F.count_if(F.col("surplus_fields") < 0).alias("short_lines"),
-        F.count_if(F.col("surplus_fields") > 0).alias("long_lines"),
+def reject_report(landing: Landing, rejected: DataFrame) -> DataFrame:
+    """Per loadable file, the lines that load, those that are ``rejected``, and those of the wrong length."""
+    fields = count_fields(F.col("line_text"))
+    lines = union_all(
+        landing.records(paths).select("file_path", (fields - len(dataset.columns)).alias("surplus"))
+        for dataset, paths in _loadable_paths(landing).items()
+    )
+    counts = (
+        lines.unionByName(rejected.select("file_path", "unreadable_column"), allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            F.count("surplus").alias("data_lines"),
+            (F.count("surplus") - F.count("unreadable_column")).alias("loaded_lines"),
+            F.count("unreadable_column").alias("rejected_lines"),
+            F.count_if(F.col("surplus") < 0).alias("short_lines"),
+            F.count_if(F.col("surplus") > 0).alias("long_lines"),
+        )
     )
     return _loadable_files(landing).join(counts, "file_path", "left").fillna(0)
 

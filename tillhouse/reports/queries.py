@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import DATASETS, FACTS, INVENTORY, PRODUCT, STORE, TRANSACTIONS, Dataset
+from tillhouse.defaults import FIRST_DAY, LAST_DAY
 from tillhouse.layers import open_layers
 from tillhouse.operators.combine import labelled
 from tillhouse.plans import alerts, run_log
 from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
-from tillhouse.plans.rehearsals import FIRST_DAY, LAST_DAY
 from tillhouse.plans.task_log import silver_task
 from tillhouse.reports import dashboard, landing, loads, quality, runs, stores
 
@@ -177,10 +177,8 @@ def file_header_check(spark: SparkSession, root: str) -> DataFrame:
 def load_reject_report(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every loadable file, counted as loaded or rejected. The rejected ones go to a quarantine."""
     layers = open_layers(spark, root)
-    files = layers.landing()
-    verdicts = landing.line_verdicts(files)
-    layers.keep("quality/rejected_lines", landing.rejected_lines(verdicts))
-    return landing.reject_report(files, verdicts)
+    files = layers.landing_folder()
+    return landing.reject_report(files, layers.keep("quality/rejected_lines", landing.rejected_lines(files)))
 
 
 def run_gates(spark: SparkSession, root: str) -> DataFrame:

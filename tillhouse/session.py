@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -12,22 +12,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
+# Settings that must be made before a session starts.
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # A daily run compiles several hundred classes, and a catch-up needs the same ones for every day.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that a running session can still take. None of them changes a result.
+TUNING = {
     # Split a hot join key even where that costs the aggregation after the join another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let a small cached batch shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python line behind every column expression doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # A stock row compresses to about four bytes, so even a fraction of a megabyte is worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A writing task holds only a few dates, and need not sort its rows if it may keep a file open for each.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # With isolation, every start of a stream gets a class loader of its own and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partitions are left to the deployment."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+
+
+def local_session_builder(cores: int, memory: str) -> SparkSession.Builder:
+    """A builder for working on one machine, with partitions and memory pages sized to suit."""
+    settings = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": cores,
+        "spark.buffer.pageSize": "4m",
+        # Hadoop's default for local files writes a checksum file beside each one, which Parquet does not need.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return session_builder().master(f"local[{cores}]").config(map=settings)
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` to a session, except for the settings that its owner has made."""
+    # Spark would otherwise start one task for each date folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (TUNING | listing).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,8 +104,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent steps to Spark side by side. All of them end before the first error is raised."""
+def attempt_all(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[Future[T]]:
+    """Submit independent steps to Spark side by side, and wait until each has a result or an error."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        return [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of independent steps run side by side. All of them end before the first error is raised."""
+    return [step.result() for step in attempt_all(spark, steps)]

@@ -36,7 +36,8 @@ def fields_by_header(records: DataFrame, headers: DataFrame, dataset: Dataset) -
     places = F.transform(F.lit(dataset.columns), lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = header_names(headers).select("file_path", places.alias("places"))
     columns = [F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(dataset.columns)]
-    placed = records.join(layouts, "file_path").withColumn("fields", split_fields(F.col("line_text")))
+    # One row of fixed size for each file, and the job already holds the list of those files in memory.
+    placed = records.join(F.broadcast(layouts), "file_path").withColumn("fields", split_fields(F.col("line_text")))
     return placed.select(*records.columns, *columns)
 
 

@@ -1,16 +1,20 @@
 """An extract: Parquet exports of Bronze, the run history and the landing folder, side by side in one folder."""
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import RUN_LOG_SCHEMA, TASK_RUNS_SCHEMA, Dataset
-from tillhouse.sources.landing import LandingArchive
+from tillhouse.session import tune
+from tillhouse.sources.landing import LandingArchive, LandingFolder
 
 
 class Extract:
     """Read-only access to the ``<name>.parquet`` exports under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = str(root).rstrip("/")
 
     def path(self, name: str) -> str:
@@ -35,5 +39,10 @@ class Extract:
             self._read("landing_lines", "file_path string, line_no bigint, line_text string"),
         )
 
+    def deliver(self, folder: str, patterns: Iterable[str], arrived_by: datetime = datetime.max) -> LandingFolder:
+        """Write the archived files that fit any of the patterns back out, as a landing folder."""
+        archive = self.landing()
+        return archive.restore(folder, archive.find("|".join(patterns), arrived_by))
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

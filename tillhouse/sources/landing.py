@@ -1,5 +1,6 @@
 """The delivered files, either as a folder or archived as two tables."""
 
+import hashlib
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
@@ -16,8 +17,8 @@ from tillhouse.sources.delimited import CSV_OPTIONS, fields_by_position, text_sc
 from tillhouse.sources.folder import Folder, escape_glob
 
 # A large delivery may be a folder of part files under the file's name, each part with its own header.
-_PART = r"(?<=\.csv)/part-[^/]*$"
-LINES_PER_PART = 1_000_000
+_PART = r"(?<=\.csv)(?:/part[-=][^/]*)+$"
+LINES_PER_PART = 500_000
 
 
 class Landing(ABC):
@@ -105,7 +106,7 @@ class LandingFolder(Landing):
 
     def _scan(self, source: str, paths: Collection[str], schema: str = "line_text string", **options) -> DataFrame:
         literal_paths = [escape_glob(f"{self.folder.path}/{path}") for path in paths]
-        return self.spark.read.load(literal_paths, source, schema, **options)
+        return self.spark.read.load(literal_paths, source, schema, recursiveFileLookup=True, **options)
 
     def _file_path(self) -> Column:
         # Spark reports a URI. Unlike in a URL query, a plus sign in it is just a plus sign.
@@ -136,43 +137,48 @@ class LandingArchive(Landing):
         return self._numbered(paths).drop("line_no")
 
     def headers(self, paths: Collection[str]) -> DataFrame:
-        return self._from_header(paths).where(F.col("offset") == 0).select("file_path", "line_text")
+        return self._measured(paths).where(F.col("offset") == 0).select("file_path", "line_text")
 
     def records(self, paths: Collection[str]) -> DataFrame:
         is_record = (F.col("offset") > 0) & (F.col("line_text") != "")
-        return self._from_header(paths).where(is_record).select("file_path", "line_text")
+        return self._measured(paths).where(is_record).select("file_path", "line_text")
 
     def restore(self, root: str, paths: Collection[str], lines_per_part: int = LINES_PER_PART) -> LandingFolder:
         """Write the given files under ``root``. A very long file becomes parts that are written side by side."""
         folder = Folder(self.spark, root)
-        numbers = {path: number for number, path in enumerate(paths)}
-        if numbers:
-            parts = self._in_parts(numbers, lines_per_part).repartition("file", "part")
-            in_order = parts.sortWithinPartitions("file", "part", "offset").drop("offset")
-            in_order.write.partitionBy("file", "part").text(f"{folder.path}/_parts")
-        for path, number in numbers.items():
-            written = folder.glob(f"_parts/file={number}/*/part-*")
-            if not written:
-                folder.write_text(path, "")
-            for index, name in enumerate(written):
-                folder.rename(name, path if len(written) == 1 else f"{path}/part-{index:05d}")
+        parts = self._in_parts(paths, lines_per_part).repartition("file", "part")
+        in_order = parts.sortWithinPartitions("file", "part", "offset").drop("offset")
+        in_order.write.partitionBy("file", "part").text(f"{folder.path}/_parts")
+        for path in paths:
+            staged = f"_parts/file={hashlib.sha256(path.encode()).hexdigest()}"
+            match folder.names(staged):
+                case []:
+                    folder.write_text(path, "")
+                case [only_part]:
+                    folder.rename(*folder.glob(f"{staged}/{only_part}/part-*"), path)
+                case _:
+                    folder.rename(staged, path)
         return LandingFolder(self.spark, root, {path: self._listing[path] for path in paths})
 
     def _numbered(self, paths: Collection[str]) -> DataFrame:
         return self._lines.where(F.col("file_path").isin(list(paths)))
 
-    def _from_header(self, paths: Collection[str]) -> DataFrame:
-        """The lines with their ``offset`` from the first line of their file."""
-        lines = self._numbered(paths)
-        starts = lines.groupBy("file_path").agg(F.min("line_no").alias("first_line_no"))
+    def _measured(self, paths: Collection[str]) -> DataFrame:
+        """The lines with their ``offset`` from the header, and their file's ``line_count`` and ``span`` of numbers."""
+        lines, number = self._numbered(paths), F.col("line_no")
+        extents = lines.groupBy("file_path").agg(
+            F.min(number).alias("first"), F.max(number).alias("last"), F.count("*").alias("line_count")
+        )
         # One row for each of the paths, which the caller already holds in memory.
-        placed = lines.join(F.broadcast(starts), "file_path")
-        return placed.select("file_path", (F.col("line_no") - F.col("first_line_no")).alias("offset"), "line_text")
-
-    def _in_parts(self, numbers: Mapping[str, int], lines_per_part: int) -> DataFrame:
-        """The lines by ``file`` number and ``part``, with the header repeated at the top of every later part."""
-        lines = self._from_header(numbers).withColumn("part", F.floor(F.col("offset") / lines_per_part))
-        later_parts = lines.where(F.col("part") > 0).select("file_path", "part").distinct()
-        repeated_headers = later_parts.join(self.headers(numbers), "file_path").withColumn("offset", F.lit(0))
-        numbering = self.spark.createDataFrame(pa.table({"file_path": list(numbers), "file": list(numbers.values())}))
-        return lines.unionByName(repeated_headers).join(numbering, "file_path").drop("file_path")
+        return lines.join(F.broadcast(extents), "file_path").withColumns(
+            {"offset": number - F.col("first"), "span": F.col("last") - F.col("first") + 1}
+        )
+
+    def _in_parts(self, paths: Collection[str], lines_per_part: int) -> DataFrame:
+        """The lines by ``file`` and ``part``, with the header at the top of every part."""
+        parts = F.ceil(F.col("line_count") / lines_per_part)
+        own_part = F.floor(F.col("offset") / F.col("span") * parts)
+        part = F.explode(F.when(F.col("offset") == 0, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own_part)))
+        return self._measured(paths).select(
+            F.sha2("file_path", 256).alias("file"), part.alias("part"), "offset", "line_text"
+        )

@@ -7,7 +7,6 @@ the last version intact, and running readers are not disturbed.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -15,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.combine import union_all
 from tillhouse.sources.folder import Folder
@@ -107,14 +107,17 @@ class Table:
         head = self.manifest()
         self._publish(head, Staged(_staging_name(), head.schema), [Folder(self.spark, parquet_path).path], notes or {})
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring rows together by date: a small date in one task, and a large one in as many as it needs."""
+        return rows.hint("rebalance", self.date_column)
+
     def stage(self, rows: DataFrame, clustered: bool = False) -> Staged:
         """Write ``rows`` where no reader sees them. ``clustered`` says that each task holds only a few dates."""
-        name, schema = _staging_name(), ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        name, schema = _staging_name(), ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
         if self.date_column is None:
             rows.write.parquet(f"{self.folder.path}/{name}")
             return Staged(name, schema, [""])
-        # Rebalancing gives a small date one file and spreads a large one over as many tasks as it needs.
-        by_date = rows if clustered else rows.hint("rebalance", self.date_column)
+        by_date = rows if clustered else self.cluster(rows)
         by_date.write.partitionBy(self.date_column).parquet(f"{self.folder.path}/{name}")
         partitions = [entry for entry in self.folder.names(name) if entry.startswith(f"{self.date_column}=")]
         return Staged(name, schema, [f"/{partition}" for partition in partitions])
@@ -148,7 +151,7 @@ class Table:
         scans = []
         if own:
             reader = self.spark.read.schema(manifest.schema).option("basePath", self.folder.path)
-            scans.append(reader.parquet(*own).select(*re.findall("`(.+?)`", manifest.schema)))
+            scans.append(reader.parquet(*own).selectExpr(*StructType.fromDDL(manifest.schema).names))
         if adopted or not own:
             scans.append(self.spark.read.schema(manifest.schema).parquet(*adopted))
         return union_all(scans)
@@ -170,10 +173,10 @@ def distinct_dates(rows: DataFrame, date_column: str) -> set[str | None]:
 
 
 def on_dates(date_column: str, dates: Dates) -> Column:
-    """Whether a row falls in one of the partitions."""
+    """Whether a row falls in one of the partitions; never null."""
     day = F.col(date_column)
     known = day.isin([date.fromisoformat(text) for text in dates if text is not None])
-    return known | day.isNull() if None in dates else known
+    return known | day.isNull() if None in dates else known & day.isNotNull()
 
 
 def _staging_name() -> str:

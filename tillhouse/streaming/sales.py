@@ -7,9 +7,15 @@ from tillhouse.operators.upsert import upsert_by_date
 from tillhouse.plans.gold import MartJob
 from tillhouse.plans.marts import DAILY_SALES
 from tillhouse.plans.silver import to_silver
+from tillhouse.sources.table import Table
 from tillhouse.warehouse import Warehouse
 
 
+def live_sales_table(warehouse: Warehouse) -> Table:
+    """The stream's own copy of the mart, partitioned so that a batch rewrites only its dates."""
+    return warehouse.table(f"gold/live_{DAILY_SALES.name}", date_column=TRANSACTIONS.date_column)
+
+
 def update_daily_sales(warehouse: Warehouse) -> bool:
     """Bring the mart up to date with the pending transaction loads. Tells whether there were any.
 
@@ -22,6 +28,6 @@ def update_daily_sales(warehouse: Warehouse) -> bool:
     def consume(loads: DataFrame, _: str) -> None:
         newest = to_silver(loads, TRANSACTIONS, ("line_id", *DAILY_SALES.fact_columns))
         upsert_by_date(lines, newest, TRANSACTIONS.key)
-        MartJob(warehouse, DAILY_SALES, lines).refresh()
+        MartJob(warehouse, DAILY_SALES, lines, live_sales_table(warehouse)).refresh()
 
     return warehouse.feed(TRANSACTIONS, "daily_sales").drain(consume)
