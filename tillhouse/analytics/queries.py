@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, estimates, history, sales, stock, stores
+from tillhouse.analytics import baskets, estimates, history, productivity, sales, stock, stores
 from tillhouse.datasets import INVENTORY, PRODUCT, STORE, TRANSACTIONS
 from tillhouse.defaults import BATCH_START
 from tillhouse.functions.clock import month_start, week_start
@@ -115,6 +115,20 @@ def month_end_stock_value(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_value(layers.closing_stock(month_start), layers.catalog("division_desc", "unit_cost"))
 
 
+def stock_turn_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """How often each department's stock turned in a month, and the profit that each euro of it earned."""
+    layers = open_layers(spark, root)
+    product = layers.catalog("department_code", "unit_cost")
+    return productivity.stock_turns(layers.stock_rows(), layers.sale_lines("total_cost"), product)
+
+
+def dead_stock(spark: SparkSession, root: str) -> DataFrame:
+    """The positions whose stock has not sold for eight weeks, with the cost that each ties up."""
+    layers = open_layers(spark, root)
+    product = layers.catalog("unit_cost")
+    return productivity.dead_stock(layers.stock_rows(), layers.sale_lines(), product, layers.latest_stock_date())
+
+
 def broken_size_runs(spark: SparkSession, root: str) -> DataFrame:
     """The styles that a store still offers in a colour while some of their sizes are sold out."""
     layers = open_layers(spark, root)

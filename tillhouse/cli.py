@@ -12,12 +12,13 @@ from tillhouse.analytics import queries as analytics
 from tillhouse.datasets import FACTS
 from tillhouse.functions.clock import utc_now
 from tillhouse.models import queries as models
-from tillhouse.operators.combine import union_all
+from tillhouse.operators.combine import labelled, union_all
 from tillhouse.plans import daily, maintenance
 from tillhouse.plans import rehearsals as job_rehearsals
 from tillhouse.plans.silver import merge_pending
 from tillhouse.reports import queries as reports
-from tillhouse.session import session_builder
+from tillhouse.reports.quality import drift
+from tillhouse.session import cached, local_session_builder, session_builder
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.streaming import monitors, sales, stock
 from tillhouse.streaming import rehearsals as stream_rehearsals
@@ -54,7 +55,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = spark or session_builder(f"tillhouse {args.command}").getOrCreate()
+    builder = local_session_builder(args.local, args.memory) if args.local else session_builder()
+    spark = spark or builder.appName(f"tillhouse {args.command}").getOrCreate()
     landing = LandingFolder(spark, args.landing) if getattr(args, "landing", None) else None
     return 0 if args.handle(Warehouse(spark, args.root, landing), args) else 1
 
@@ -115,6 +117,14 @@ def _status(warehouse: Warehouse, _: argparse.Namespace) -> bool:
     return True
 
 
+def _verify(warehouse: Warehouse, _: argparse.Namespace) -> bool:
+    """Check that each Silver fact holds the latest load of every key exactly once."""
+    checks = {fact.name: drift(warehouse.bronze(fact).read(), warehouse.silver(fact).read(), fact) for fact in FACTS}
+    with cached(labelled(checks, "table_name")) as findings:
+        _show(findings)
+        return findings.isEmpty()
+
+
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> bool:
     """List the folders that the three layers no longer need, for a retention policy to remove."""
     for table in maintenance.stored_tables(warehouse).values():
@@ -153,6 +163,8 @@ def _show(rows: DataFrame) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run the jobs and reports of a retail warehouse.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="work on this machine rather than as submitted")
+    parser.add_argument("--memory", default="4g", help="the memory to use with --local (default: 4g)")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, handle: Callable, reads_files: bool = False, timed: bool = False) -> argparse.ArgumentParser:
@@ -177,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream).add_argument("name", choices=_STREAMS)
     command("reset-feed", _reset_feed).add_argument("fact", choices=_FACTS)
     command("status", _status)
+    command("verify", _verify)
     command("unused", _unused)
     for sub, queries in ((command("report", _report), REPORTS), (command("rehearse", _rehearse), REHEARSALS)):
         sub.add_argument("name", choices=queries, metavar="NAME", help=", ".join(queries))

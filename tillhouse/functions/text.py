@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field of a line and the pipe after it.
-_FIELD = r'("(?:[^"]++|"")*+"|[^|]*+)\|'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD_AND_PIPE = rf"({_QUOTED}|[^|]*+)\|"
 
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The source system's timestamps, such as 2025-11-03-14.05.09.120000. A space may stand for a hyphen.
-_SOURCE_TIMESTAMP = r"([0-9]{4})[- ]([0-9]{2})[- ]([0-9]{2})[- ]([0-9]{2})\.([0-9]{2})\.([0-9]{2})\.([0-9]{1,6})"
+_SOURCE_TIMESTAMP = r"[0-9]{4}[- ][0-9]{2}[- ][0-9]{2}[- ][0-9]{2}\.[0-9]{2}\.[0-9]{2}\.[0-9]{1,6}"
 _NOT_YEAR_ZERO = r"(?!0000)"
 
 
@@ -26,13 +26,15 @@ def split_fields(line: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
         return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_FIELD_AND_PIPE), 1)
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, r"\|"))
 
 
 def count_fields(line: Column) -> Column:
-    """How many fields ``split_fields`` would find."""
-    return F.regexp_count(F.concat(line, F.lit("|")), F.lit(_FIELD))
+    """How many fields ``split_fields`` would find, without cutting them out."""
+    led = F.concat(F.lit("|"), line)
+    bare = F.when(line.contains('"'), F.regexp_replace(led, rf"\|{_QUOTED}(?=\||\z)", "|")).otherwise(led)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit("|")))
 
 
 def parse_decimal(text: Column) -> Column:
@@ -42,7 +44,8 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A plain decimal as a bigint, with halves going away from zero."""
-    return F.when(matches(text, _DECIMAL), text.try_cast("decimal(38,0)").try_cast("bigint"))
+    rounded = text.try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(matches(text, "-?[0-9]+"), text.try_cast("bigint")).when(matches(text, _DECIMAL), rounded)
 
 
 def parse_date(text: Column) -> Column:
@@ -52,7 +55,9 @@ def parse_date(text: Column) -> Column:
 
 def parse_source_timestamp(text: Column) -> Column:
     """A real moment in the source system's notation, to the microsecond and without a time zone."""
-    iso = F.regexp_replace(text, _SOURCE_TIMESTAMP, "$1-$2-$3 $4:$5:$6.$7")
+    day = F.concat_ws("-", text.substr(1, 4), text.substr(6, 2), text.substr(9, 2))
+    time = F.concat_ws(":", text.substr(12, 2), text.substr(15, 2), text.substr(18, 9))
+    iso = F.concat_ws(" ", day, time)
     return F.when(matches(text, _NOT_YEAR_ZERO + _SOURCE_TIMESTAMP), iso.try_cast("timestamp_ntz"))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,10 +10,19 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
     """The greatest row of each key by the ``precedence`` columns. Nulls rank lowest and equal each other.
 
     Spark applies the rank filter on both sides of the shuffle, so a key with very many copies sends at most
-    one row per input task. The key's hash leads the sort because it settles nearly every comparison from
-    the eight-byte sort prefix, which halves the time of keys that start alike.
+    one row per input task.
     """
     order = [F.desc_nulls_last(name) for name in precedence if name not in key]
-    copies = Window.partitionBy("_key_hash", *key).orderBy(*order)
-    ranked = rows.withColumn("_key_hash", F.xxhash64(*key)).withColumn("_rank", F.row_number().over(copies))
-    return ranked.where(F.col("_rank") == 1).drop("_key_hash", "_rank")
+    copies = Window.partitionBy("_digest", *key).orderBy(*order)
+    ranked = rows.withColumn("_digest", _digest(rows, key)).withColumn("_rank", F.row_number().over(copies))
+    return ranked.where(F.col("_rank") == 1).drop("_digest", "_rank")
+
+
+def _digest(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Eight bytes of the key to lead the sort. They settle nearly every comparison, even if the keys start alike.
+
+    A date in the key takes the upper half. That keeps each day's rows together, so they compress better in the
+    shuffle and are written faster afterwards.
+    """
+    dates = [name for name, kind in rows.dtypes if kind == "date" and name in key]
+    return F.shiftleft(F.unix_date(dates[0]).cast("bigint"), 32) + F.hash(*key) if dates else F.xxhash64(*key)

@@ -18,3 +18,8 @@ def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
     text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
     size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns))).first()[0]
     return (size or 0) <= limit_bytes
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """The rows, marked for broadcast if they fit. Otherwise the join is left to shuffle them."""
+    return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows

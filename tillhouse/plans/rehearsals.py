@@ -16,11 +16,12 @@ from tillhouse.datasets import DATASETS, DIMENSIONS, FACTS, INVENTORY, PRODUCT,
 from tillhouse.defaults import BATCH_START, FACT_RUNS, FALLBACK_RUN, FIRST_DAY, LAST_DAY, PRIMARY_RUNS, SNAPSHOT_RUNS
 from tillhouse.functions.clock import PRIMARY_TIME, moment, planned_run
 from tillhouse.layers import ExtractLayers
-from tillhouse.operators.combine import union_all
+from tillhouse.operators.combine import labelled, union_all
 from tillhouse.plans import bronze, daily, maintenance, silver
 from tillhouse.plans.gold import gold_table, stage_mart
 from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
 from tillhouse.plans.run_log import PRIMARY
+from tillhouse.reports.landing import load_latency
 from tillhouse.session import concurrently
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layout import daily_pattern, history_pattern
@@ -133,6 +134,15 @@ def bronze_load_inventory(spark: SparkSession, root: str, runs: Sequence[datetim
     return _append_files(spark, root, INVENTORY, runs)
 
 
+def fact_load_latency(spark: SparkSession, root: str, runs: Sequence[datetime] = PRIMARY_RUNS) -> DataFrame:
+    """How long each fact file waits under a schedule of loads, and whether that meets the half-hour goal."""
+    warehouse = clone(spark, root, datasets=FACTS)
+    for run_at in runs:
+        bronze.load_bronze(warehouse, run_at, FACTS)
+    waits = {fact.name: load_latency(warehouse.landing, warehouse.bronze(fact).read()) for fact in FACTS}
+    return labelled(waits, "table_name")
+
+
 def bronze_swap_product(spark: SparkSession, root: str, runs: Sequence[datetime] = SNAPSHOT_RUNS) -> DataFrame:
     """The Bronze catalog after a series of daily swaps, in which a bad day keeps the last good snapshot."""
     return _swap_snapshots(spark, root, PRODUCT, runs)

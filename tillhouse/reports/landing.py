@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, Dataset
-from tillhouse.functions.clock import FALLBACK_TIME, PRIMARY_TIME, business_date, days_between, planned_run
+from tillhouse.functions.clock import (
+    FALLBACK_TIME,
+    PRIMARY_TIME,
+    business_date,
+    days_between,
+    planned_run,
+    whole_seconds_between,
+)
 from tillhouse.functions.text import count_fields
 from tillhouse.operators.combine import union_all
 from tillhouse.plans.run_log import FALLBACK, PRIMARY
@@ -16,6 +23,8 @@ from tillhouse.sources.delimited import fields_by_position, header_names, typed
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.layout import classify, daily_path
 
+LOAD_GOAL_MINUTES = 30
+
 
 def file_catalog(landing: Landing, bronze_tables: Iterable[DataFrame]) -> DataFrame:
     """Every file with the load that would pick it up, its length, and whether Bronze has rows from it."""
@@ -66,6 +75,16 @@ def delivery_check(landing: Landing, first_day: date, last_day: date) -> DataFra
     )
 
 
+def load_latency(landing: Landing, bronze: DataFrame, goal_minutes: int = LOAD_GOAL_MINUTES) -> DataFrame:
+    """How long each file that is still in the landing folder had to wait for its load."""
+    loads = bronze.groupBy(F.col("_source_file").alias("file_path")).agg(
+        F.min("_loaded_at").alias("loaded_at"), F.count("*").alias("row_count")
+    )
+    waited = whole_seconds_between(F.col("arrived_at"), F.col("loaded_at")) / 60
+    timing = {"wait_minutes": waited, "within_goal": waited <= goal_minutes}
+    return landing.files().join(loads, "file_path").withColumns(timing)
+
+
 def header_check(landing: Landing) -> DataFrame:
     """Each loadable file's header against its declared columns. A load by position never looks at it."""
     declared = F.create_map(*[F.lit(part) for dataset in DATASETS for part in (dataset.label, dataset.columns)])

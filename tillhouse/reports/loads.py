@@ -9,7 +9,9 @@ from tillhouse.functions.measures import percent, total
 from tillhouse.functions.retail import any_null
 from tillhouse.functions.text import parse_source_timestamp
 from tillhouse.operators.combine import join_nulls_equal, side_by_side
+from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.plans.marts import STOCK_QUANTITIES
+from tillhouse.session import checkpoint
 
 
 def lineage_totals(bronze: DataFrame) -> DataFrame:
@@ -82,7 +84,10 @@ def tie_conflicts(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """
     key = list(dataset.key)
     keys = bronze.groupBy(*key).agg(F.count("*").alias("copies"), F.max("_loaded_at").alias("_loaded_at"))
-    repeated = keys.where(F.col("copies") > 1).drop("copies")
+    # Keys that came once, which are nearly all, fold into a single row that just counts them.
+    newest = F.when(F.col("copies") > 1, F.struct(*key, "_loaded_at")).alias("newest")
+    tally = checkpoint(keys.groupBy(newest).agg(F.count("*").alias("keys")))
+    repeated = broadcast_if_small(tally.dropna(subset="newest").select("newest.*"))
     values = F.struct(*[name for name in dataset.columns if name not in key])
     files = (
         join_nulls_equal(bronze, repeated, [*key, "_loaded_at"], "left_semi")
@@ -96,7 +101,7 @@ def tie_conflicts(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     }
     ties = files.groupBy(*key).agg(*[finding.alias(name) for name, finding in findings.items()])
     return side_by_side(
-        keys.agg(F.count("*").alias("total_keys")), ties.agg(*[F.count_if(name).alias(name) for name in findings])
+        tally.agg(total("keys").alias("total_keys")), ties.agg(*[F.count_if(name).alias(name) for name in findings])
     )
 
 
@@ -117,3 +122,22 @@ def timestamp_repairs(bronze: DataFrame, dataset: Dataset) -> DataFrame:
         for name in dataset.timestamp_columns
     ]
     return parsed.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def null_spikes(bronze: DataFrame, dataset: Dataset, min_nulls: int = 10, margin_pct: int = 20) -> DataFrame:
+    """The files in which a column is null far more often than in the table's other files.
+
+    A file that lacks a column loads without error and leaves its last column empty, which no quality flag shows.
+    It is reported from ``min_nulls`` nulls on, if their share is more than ``margin_pct`` points above the usual.
+    """
+    nulls = [(F.count("*") - F.count(name)).alias(name) for name in dataset.columns]
+    files = bronze.groupBy("_source_file").agg(F.count("*").alias("row_count"), *nulls)
+    # A column is down to one row per file here.
+    all_files = Window.partitionBy("column_name")
+    elsewhere = [F.sum(name).over(all_files) - F.col(name) for name in ("null_rows", "row_count")]
+    return (
+        files.unpivot(["_source_file", "row_count"], dataset.columns, "column_name", "null_rows")
+        .withColumns({"null_pct": percent("null_rows", "row_count"), "usual_null_pct": percent(*elsewhere)})
+        .where(F.col("null_rows") >= min_nulls)
+        .where(F.round(F.col("null_pct") - F.col("usual_null_pct"), 6) > margin_pct)
+    )

@@ -53,6 +53,33 @@ def freshness(silver: DataFrame, fact: Dataset) -> DataFrame:
     return summary.withColumns({"lag_days": lag, "is_fresh": F.coalesce(lag <= 1, F.lit(False))})
 
 
+def drift(bronze: DataFrame, silver: DataFrame, fact: Dataset) -> DataFrame:
+    """The dates on which a Silver fact does not hold the latest load of each complete key exactly once.
+
+    Merging keeps this empty. Rows appear while loads are pending, and stay if a feed was reset past them. A key
+    counts under the latest date that any of its copies has.
+    """
+    key, day = list(fact.key), fact.date_column
+    loaded, stored = (
+        rows.dropna(subset=key).select(*key, F.col(day).alias("day"), F.col("_loaded_at").alias(side))
+        for side, rows in (("loaded", bronze), ("stored", silver))
+    )
+    findings = {
+        "missing_keys": F.count("stored") == 0,
+        "stale_keys": F.max("stored") != F.max("loaded"),
+        "repeated_keys": F.count("stored") > 1,
+        "unknown_keys": F.count("loaded") == 0,
+    }
+    return (
+        loaded.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.max("day").alias("business_date"), *[finding.alias(name) for name, finding in findings.items()])
+        .groupBy("business_date")
+        .agg(F.count("*").alias("total_keys"), *[F.count_if(name).alias(name) for name in findings])
+        .where(F.greatest(*findings) > 0)
+    )
+
+
 def missing_dates(silver: DataFrame, fact: Dataset) -> DataFrame:
     """The days inside a fact's history on which it has no row."""
     dates = silver.select(F.lit(fact.name).alias("table_name"), F.col(fact.date_column).alias("missing_date"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from tillhouse.plans import alerts, run_log
 from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
 from tillhouse.plans.task_log import silver_task
 from tillhouse.reports import dashboard, landing, loads, quality, runs, stores
+from tillhouse.session import concurrently
 
 _LINE_FIGURES = ("transaction_date", "quantity_sold", "total_extended_line_amount")
 
@@ -48,6 +50,11 @@ def dash_stock_shares(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.stock_shares(open_layers(spark, root).gold(INVENTORY_HEALTH))
 
 
+def dash_task_states(spark: SparkSession, root: str) -> DataFrame:
+    """The operations panel: the latest state of each task, with its failures and its usual duration."""
+    return runs.task_states(open_layers(spark, root).task_runs())
+
+
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """The span of history, fact rows, SKUs, stores by status, revenue and margin."""
     layers = open_layers(spark, root)
@@ -146,7 +153,8 @@ def duplicate_inventory_keys(spark: SparkSession, root: str) -> DataFrame:
 def dedup_tie_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """How many keys of each table have differing rows in their newest load."""
     layers = open_layers(spark, root)
-    return _per_table(DATASETS, lambda dataset: loads.tie_conflicts(layers.bronze(dataset), dataset))
+    audits = concurrently(spark, [partial(loads.tie_conflicts, layers.bronze(each), each) for each in DATASETS])
+    return labelled({dataset.name: audit for dataset, audit in zip(DATASETS, audits)}, "table_name")
 
 
 def timestamp_repair_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -156,6 +164,12 @@ def timestamp_repair_audit(spark: SparkSession, root: str) -> DataFrame:
     return _per_table(stamped, lambda dataset: loads.timestamp_repairs(layers.bronze(dataset), dataset))
 
 
+def file_null_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded files in which a column is null far more often than usual, as a shifted layout makes it."""
+    layers = open_layers(spark, root)
+    return _per_table(DATASETS, lambda dataset: loads.null_spikes(layers.bronze(dataset), dataset))
+
+
 def landing_file_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Each landing file, the load that would pick it up, and whether Bronze has it already."""
     layers = open_layers(spark, root)

@@ -7,6 +7,7 @@ from tillhouse.datasets import DIMENSIONS
 from tillhouse.functions.clock import whole_seconds_between
 from tillhouse.operators.ranking import top
 from tillhouse.plans.run_log import is_success
+from tillhouse.plans.task_log import FAILED, SKIPPED, SUCCEEDED
 
 
 def last_load(log: DataFrame) -> DataFrame:
@@ -49,3 +50,19 @@ def task_durations(task_runs: DataFrame, task_name: str, hours: int = 4) -> Data
     return task_runs.where((F.col("task_name") == task_name) & (F.col("scheduled_time") >= since)).select(
         "task_name", "task_state", "scheduled_time", "completed_time", duration.alias("duration_sec"), "error_message"
     )
+
+
+def task_states(task_runs: DataFrame) -> DataFrame:
+    """Each task's latest run, how often it has failed or been skipped, and how long it takes when it succeeds."""
+    state = F.col("task_state")
+    latest = F.max(F.struct("scheduled_time", "task_state"))
+    seconds = F.when(state == SUCCEEDED, whole_seconds_between(F.col("scheduled_time"), F.col("completed_time")))
+    return task_runs.groupBy("task_name").agg(
+        latest["task_state"].alias("last_state"),
+        latest["scheduled_time"].alias("last_scheduled_time"),
+        F.count("*").alias("runs"),
+        F.count_if(state == FAILED).alias("failed_runs"),
+        F.count_if(state == SKIPPED).alias("skipped_runs"),
+        F.avg(seconds).alias("mean_duration_sec"),
+        F.max(seconds).alias("longest_duration_sec"),
+    )

@@ -32,16 +32,16 @@ TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A stock row compresses to about four bytes, so even a fraction of a megabyte is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
-    # A writing task holds only a few dates, and need not sort its rows if it may keep a file open for each.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # The JVM never compiles a longer method, so a stage over very wide rows is faster when it is not fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # With isolation, every start of a stream gets a class loader of its own and compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
+def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partitions are left to the deployment."""
-    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    return SparkSession.builder.appName("tillhouse").config(map=STARTUP_SETTINGS)
 
 
 def local_session_builder(cores: int, memory: str) -> SparkSession.Builder:

@@ -44,12 +44,11 @@ def fields_by_header(records: DataFrame, headers: DataFrame, dataset: Dataset) -
 def typed(fields: DataFrame, dataset: Dataset) -> DataFrame:
     """Convert the text columns, and add ``unreadable_column``: the first number or date that is not one."""
     values = {name: PARSERS[kind](F.col(name)) for name, kind in dataset.types.items() if kind in PARSERS}
-    unreadable = [F.when(F.col(name).isNotNull() & value.isNull(), name) for name, value in values.items()]
-    judged = fields.replace(NULL_TOKENS, None, dataset.columns).withColumns(
-        values | {"unreadable_column": F.coalesce(*unreadable)}
-    )
+    given = {f"_has_{name}": F.col(name).isNotNull() for name in values}
+    converted = fields.replace(NULL_TOKENS, None, dataset.columns).withColumns(values | given)
+    verdict = F.coalesce(*[F.when(F.col(f"_has_{name}") & F.col(name).isNull(), name) for name in values])
     # A filter on the verdict would be pushed down and convert every value twice. It cannot pass an explode.
-    return judged.withColumn("unreadable_column", F.explode(F.array("unreadable_column")))
+    return converted.withColumn("unreadable_column", F.explode(F.array(verdict))).drop(*given)
 
 
 def accepted(fields: DataFrame, dataset: Dataset) -> DataFrame:
