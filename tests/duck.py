@@ -7,26 +7,22 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "bronze_transactions",
-    "bronze_inventory",
-    "bronze_product",
-    "bronze_store",
-    "landing_files",
-    "landing_lines",
-    "run_log",
-    "task_runs",
-)
+from tests.extracts import SCHEMAS
 
 
 def run_sql(root: str, sql: str) -> pa.Table:
     """The result of a statement over the tables of an extract."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{Path(root) / name}.parquet'")
         return pa.table(connection.sql(sql))
 
 
+def fetch(root: str, sql: str) -> list[tuple]:
+    """The rows of a statement as plain values, in no particular order."""
+    return list(zip(*[column.to_pylist() for column in run_sql(root, sql).columns]))
+
+
 def rows_of(table: pa.Table) -> list[tuple]:
     """The rows in an order that does not depend on the last digits of floating-point values."""
     floating = [pa.types.is_floating(kind) for kind in table.schema.types]

@@ -188,6 +188,6 @@ class ExtractLayers(Layers):
 
 def open_layers(spark: SparkSession, root: str) -> Layers:
     """The layers under ``root``, which holds either a warehouse or an extract."""
-    if Folder(spark, str(root)).exists("bronze"):
+    if {"bronze", "landing"} & set(Folder(spark, str(root)).names()):
         return StoredLayers(Warehouse(spark, root))
     return ExtractLayers(Extract(spark, root))

@@ -37,11 +37,12 @@ class Folder:
         return [self._relative(entry) for entry in found or []]
 
     def walk(self) -> Iterator[tuple[str, datetime]]:
-        """Every file at any depth, with the UTC time at which it was last written."""
+        """Every file at any depth that Spark would not take for hidden, with the UTC time it was last written."""
         files = self._fs.listFiles(self._resolve(""), True)
         while files.hasNext():
             file = files.next()
-            yield self._relative(file), datetime(1970, 1, 1) + timedelta(milliseconds=file.getModificationTime())
+            if not file.getPath().getName().startswith(("_", ".")):
+                yield self._relative(file), datetime(1970, 1, 1) + timedelta(milliseconds=file.getModificationTime())
 
     def _relative(self, entry) -> str:
         return entry.getPath().toString().removeprefix(self.path).lstrip("/")

@@ -41,6 +41,17 @@ class Manifest:
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def dates(self) -> set[str | None]:
+        """The partitions of a table that has a date column."""
+        return set(map(_date_of, self.folders))
+
+    @property
+    def replaced_through(self) -> int:
+        """The last of the early commits that this version has no rows from; zero if it still has the first."""
+        own = [_version_of(name) for name in self.folders if _is_commit(name)]
+        return min(own, default=self.version + 1) - 1
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -67,8 +78,7 @@ class Table:
     @property
     def version(self) -> int:
         """The number of the last commit; zero if there is none."""
-        commits = [name for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
-        return max((int(name.partition("=")[2]) for name in commits), default=0)
+        return max(map(_version_of, filter(_is_commit, self.folder.names())), default=0)
 
     def manifest(self, version: int | None = None) -> Manifest:
         version = self.version if version is None else version
@@ -140,14 +150,20 @@ class Table:
     ) -> None:
         """Replace the given partitions, which must cover ``rows``. One that gets no rows disappears."""
         base = base or self.manifest()
+        staged = self._staged(rows)
+        if strays := set(map(_date_of, staged.subfolders)) - set(dates):
+            raise ValueError(f"Rows of {strays} would be added beside the stored ones instead of replacing them")
         kept = [name for name in base.folders if _date_of(name) not in dates]
-        self._publish(base, rows, kept, base.notes | (notes or {}))
+        self._publish(base, staged, kept, base.notes | (notes or {}))
+
+    def _staged(self, rows: DataFrame | Staged) -> Staged:
+        return rows if isinstance(rows, Staged) else self.stage(rows)
 
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
         if manifest.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.folder.path}")
-        own = [f"{self.folder.path}/{name}" for name in folders if name.startswith(f"{COMMIT}=")]
-        adopted = [name for name in folders if not name.startswith(f"{COMMIT}=")]
+        own = [f"{self.folder.path}/{name}" for name in folders if _is_commit(name)]
+        adopted = [name for name in folders if not _is_commit(name)]
         scans = []
         if own:
             reader = self.spark.read.schema(manifest.schema).option("basePath", self.folder.path)
@@ -157,7 +173,7 @@ class Table:
         return union_all(scans)
 
     def _publish(self, base: Manifest, rows: DataFrame | Staged, kept: list[str], notes: dict) -> None:
-        staged = rows if isinstance(rows, Staged) else self.stage(rows)
+        staged = self._staged(rows)
         commit = _commit_folder(base.version + 1)
         manifest = Manifest(base.version + 1, staged.schema, kept + [commit + sub for sub in staged.subfolders], notes)
         self.folder.write_text(f"{staged.name}/{_MANIFEST}", json.dumps(asdict(manifest)))
@@ -187,6 +203,14 @@ def _commit_folder(version: int) -> str:
     return f"{COMMIT}={version:08d}"
 
 
+def _is_commit(folder: str) -> bool:
+    return folder.startswith(f"{COMMIT}=")
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix(f"{COMMIT}=").partition("/")[0])
+
+
 def _date_of(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else value

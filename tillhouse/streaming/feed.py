@@ -14,7 +14,8 @@ class ChangeFeed:
 
     Rows are delivered by a file stream over the table's commits. A commit appears all at once, so a batch
     always holds whole loads. The stream's checkpoint moves only after the consumer has returned; a batch that
-    failed is delivered again, so consumers must be safe to repeat.
+    failed is delivered again, so consumers must be safe to repeat. If the table is reloaded, the feed starts over
+    with the reloaded rows.
     """
 
     def __init__(self, table: Table, path: str):
@@ -47,8 +48,9 @@ class ChangeFeed:
         ``consume`` gets each batch and a name that is the same when that batch is delivered again. With
         ``aggregate``, the stream keeps that aggregation as its state and a batch holds the groups that changed.
         """
-        head, start = self.table.manifest(), self._last("reset")
-        if head.version <= self.position:
+        head = self.table.manifest()
+        start = max(self._last("reset"), head.replaced_through)
+        if head.version <= max(start, self.position):
             return False
         commits = self.table.spark.readStream.schema(f"{head.schema}, {COMMIT} bigint").parquet(self.table.folder.path)
         rows = commits.where(F.col(COMMIT) > start).drop(COMMIT)
