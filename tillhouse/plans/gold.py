@@ -62,7 +62,7 @@ class MartJob:
         store or product attributes changed. A mart with no such build to go by is rebuilt.
         """
         built_from = self._base.notes.get(_BUILT_FROM, {})
-        if built_from.keys() != self._versions.keys():
+        if not self._can_start_from(built_from):
             self.rebuild()
         elif built_from != self._versions:
             dates = self._facts.dates_changed(built_from[self._facts.folder.path], self._heads[self._facts])
@@ -70,6 +70,10 @@ class MartJob:
                 dates |= self._dates_described_differently(lookup, table.manifest(built_from[table.folder.path]))
             self._restate(dates)
 
+    def _can_start_from(self, built_from: dict[str, int]) -> bool:
+        same_tables = built_from.keys() == self._versions.keys()
+        return same_tables and all(table.has_version(built_from[table.folder.path]) for table in self._heads)
+
     def _restate(self, dates: Dates) -> None:
         notes = {_BUILT_FROM: self._versions}
         if self.target.date_column:

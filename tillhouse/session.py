@@ -28,6 +28,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Even a small shuffle is worth spreading if a file has to be opened for each of its dates.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let a small cached batch shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A stock row compresses to about four bytes, so even a fraction of a megabyte is worth a task.

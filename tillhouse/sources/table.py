@@ -80,6 +80,10 @@ class Table:
         """The number of the last commit; zero if there is none."""
         return max(map(_version_of, filter(_is_commit, self.folder.names())), default=0)
 
+    def has_version(self, version: int) -> bool:
+        """Whether a version is still on record, which it is not once a retention policy has removed its folder."""
+        return version == 0 or self.folder.exists(f"{_commit_folder(version)}/{_MANIFEST}")
+
     def manifest(self, version: int | None = None) -> Manifest:
         version = self.version if version is None else version
         if version == 0:
@@ -93,8 +97,8 @@ class Table:
 
     def added_since(self, version: int) -> DataFrame:
         """The rows that were written after a version and are still part of the table."""
-        head, known = self.manifest(), set(self.manifest(version).folders)
-        return self._scan(head, [name for name in head.folders if name not in known])
+        head = self.manifest()
+        return self._scan(head, [name for name in head.folders if _is_commit(name) and _version_of(name) > version])
 
     def dates_changed(self, since: int, until: Manifest) -> set[str | None]:
         """The partitions that were written or emptied between two versions."""
