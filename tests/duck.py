@@ -1,14 +1,17 @@
 """Comparing a Spark result with DuckDB's, as multisets of typed rows."""
 
-import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tests.extracts import SCHEMAS
 
+# The two engines add floating-point numbers in different orders.
+RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE = 1e-9, 1e-7
+
 
 def run_sql(root: str, sql: str) -> pa.Table:
     """The result of a statement over the tables of an extract."""
@@ -23,28 +26,28 @@ def fetch(root: str, sql: str) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in run_sql(root, sql).columns]))
 
 
-def rows_of(table: pa.Table) -> list[tuple]:
-    """The rows in an order that does not depend on the last digits of floating-point values."""
-    floating = [pa.types.is_floating(kind) for kind in table.schema.types]
-    order = [name for _, name in sorted(zip(floating, table.column_names), key=lambda column: column[0])]
-    ordered = table.sort_by([(name, "ascending") for name in order])
-    return list(zip(*[column.to_pylist() for column in ordered.columns]))
-
-
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
-
-
 def assert_matches_sql(result: DataFrame, root: str, sql: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(root, sql))
 
 
-def _close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
-    return got == wanted
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    shapes = [([(field.name, field.type) for field in table.schema], table.num_rows) for table in (actual, expected)]
+    assert shapes[0] == shapes[1], f"Columns or row counts differ: {shapes[0]} != {shapes[1]}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        row = pc.index(_same(actual[name], expected[name]), False).as_py()
+        assert row == -1, f"{name} differs: {actual.take([row]).to_pylist()} != {expected.take([row]).to_pylist()}"
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    """Floating-point columns sort last, so that their last digits do not decide the order."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
+def _same(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> pa.ChunkedArray:
+    same = pc.equal(got, wanted)
+    if pa.types.is_floating(got.type):
+        allowed = pc.max_element_wise(pc.multiply(pc.abs(wanted), RELATIVE_TOLERANCE), ABSOLUTE_TOLERANCE)
+        same = pc.or_(same, pc.less_equal(pc.abs(pc.subtract(got, wanted)), allowed))
+    return pc.coalesce(same, pc.and_(got.is_null(), wanted.is_null()))

@@ -100,6 +100,7 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path, rows):
     files = sorted(source.iterdir())
     table = Table(spark, str(tmp_path / "table"), SCHEMA)
     table.adopt(str(source))
+    assert table.unused_folders() == []
     table.append(rows((2, "b")))
     assert values(table.read(), "name") == ["a", "b"]
     table.replace(rows((3, "c")))

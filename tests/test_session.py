@@ -9,8 +9,8 @@ from tillhouse.session import checkpoint, concurrently, scratch_folder, shared_f
 def test_checkpoints_and_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
-    assert checkpoint(spark.range(10)).count() == 10
-    assert set(Path(shared).glob("*/rdd-*")) > before
+    rows = checkpoint(spark.range(10))
+    assert set(Path(shared).glob("*/rdd-*")) - before and rows.count() == 10
     assert scratch_folder(spark).startswith(shared) and scratch_folder(spark) != scratch_folder(spark)
 
 

@@ -60,7 +60,8 @@ def fit(offered: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("store_code")
         .agg(((F.sum("units") + PRIOR_UNITS) / (F.sum("usual_units") + PRIOR_UNITS)).alias("pace"))
     )
-    stores = checkpoint(segments.select("store_code", "segment").join(paces, "store_code", "left").fillna({"pace": 1.0}))
+    paced = segments.select("store_code", "segment").join(paces, "store_code", "left")
+    stores = checkpoint(paced.fillna({"pace": 1.0}))
     peers = (
         seen.join(stores, "store_code")
         .groupBy("segment", "style_id")

@@ -37,7 +37,9 @@ def plan_transfers(
     and at least ``keep_units``. ``stock`` needs ``intransit_qty`` and ``product`` its ``unit_retail_price``.
     """
     balances = checkpoint(_balances(cover_days(stock, lines, day), policy))
-    needs = balances.where(F.col("needed_qty") > 0).select("sku_id", F.col("store_id").alias("to_store_id"), "needed_qty")
+    needs = balances.where(F.col("needed_qty") > 0).select(
+        "sku_id", F.col("store_id").alias("to_store_id"), "needed_qty"
+    )
     spares = balances.where(F.col("surplus_qty") > 0).select(
         "sku_id", F.col("store_id").alias("from_store_id"), "surplus_qty"
     )

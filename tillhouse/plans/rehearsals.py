@@ -16,12 +16,13 @@ from tillhouse.datasets import DATASETS, DIMENSIONS, FACTS, INVENTORY, PRODUCT,
 from tillhouse.defaults import BATCH_START, FACT_RUNS, FALLBACK_RUN, FIRST_DAY, LAST_DAY, PRIMARY_RUNS, SNAPSHOT_RUNS
 from tillhouse.functions.clock import PRIMARY_TIME, moment, planned_run
 from tillhouse.layers import ExtractLayers
-from tillhouse.operators.combine import labelled, union_all
+from tillhouse.operators.combine import labelled
 from tillhouse.plans import bronze, daily, maintenance, silver
 from tillhouse.plans.gold import gold_table, stage_mart
 from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
 from tillhouse.plans.run_log import PRIMARY
 from tillhouse.reports.landing import load_latency
+from tillhouse.reports.volumes import VOLUMES_SCHEMA, by_layer, compare_keys
 from tillhouse.session import concurrently
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layout import daily_pattern, history_pattern
@@ -70,7 +71,7 @@ def daily_fallback_run(spark: SparkSession, root: str, run_at: datetime = FALLBA
     """The volumes of all layers after the afternoon retry; no rows if the day did not need one."""
     warehouse = clone(spark, root, run_at)
     if daily.run_fallback(warehouse, run_at) is None:
-        return spark.createDataFrame([], maintenance.VOLUMES_SCHEMA)
+        return spark.createDataFrame([], VOLUMES_SCHEMA)
     return maintenance.volumes(warehouse)
 
 
@@ -104,15 +105,11 @@ def dimension_snapshot_repair(spark: SparkSession, root: str, day: date = FIRST_
     """The rows and keys of both dimensions, in Bronze and Silver, before and after repairing them from one day."""
     warehouse = clone(spark, root, datasets=DIMENSIONS)
     concurrently(spark, [partial(silver.rebuild_silver, warehouse, dimension) for dimension in DIMENSIONS])
-    layers = {"bronze": warehouse.bronze, "silver": warehouse.silver}
-    before = {(layer, dimension): layers[layer](dimension).read() for layer in layers for dimension in DIMENSIONS}
+    tables = maintenance.stored_tables(warehouse)
+    keys = {(layer, dimension.name): dimension.key for layer in ("bronze", "silver") for dimension in DIMENSIONS}
+    before = {label: tables[label].read() for label in keys}
     maintenance.repair_dimensions(warehouse, day, planned_run(day, PRIMARY_TIME))
-    return union_all(
-        maintenance.compare_keys(rows, layers[layer](dimension).read(), *dimension.key).select(
-            F.lit(layer).alias("layer"), F.lit(dimension.name).alias("table_name"), "*"
-        )
-        for (layer, dimension), rows in before.items()
-    )
+    return by_layer({label: compare_keys(before[label], tables[label].read(), *key) for label, key in keys.items()})
 
 
 def bronze_daily_load_log(spark: SparkSession, root: str, runs: Sequence[datetime] = PRIMARY_RUNS) -> DataFrame:
@@ -186,7 +183,10 @@ def silver_transactions_merge(spark: SparkSession, root: str, batch_start: datet
 
 
 def silver_inventory_merge_pruned(spark: SparkSession, root: str, batch_start: datetime = BATCH_START) -> DataFrame:
-    """Silver inventory after the last loads are merged as one batch, which touches only the batch's dates."""
+    """Silver inventory after the last loads are merged as one batch.
+
+    Only the batch's own dates are read and rewritten, so nothing before its earliest one is touched.
+    """
     return _merge_batch(spark, root, INVENTORY, batch_start)
 
 

@@ -11,9 +11,9 @@ from tillhouse.defaults import FIRST_DAY, LAST_DAY
 from tillhouse.layers import open_layers
 from tillhouse.operators.combine import labelled
 from tillhouse.plans import alerts, run_log
-from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
+from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, MARTS, PRODUCT_SALES
 from tillhouse.plans.task_log import silver_task
-from tillhouse.reports import dashboard, landing, loads, quality, runs, stores
+from tillhouse.reports import dashboard, landing, loads, quality, runs, stores, volumes
 from tillhouse.session import concurrently
 
 _LINE_FIGURES = ("transaction_date", "quantity_sold", "total_extended_line_amount")
@@ -55,6 +55,17 @@ def dash_task_states(spark: SparkSession, root: str) -> DataFrame:
     return runs.task_states(open_layers(spark, root).task_runs())
 
 
+def dash_volumes_by_layer(spark: SparkSession, root: str) -> DataFrame:
+    """The volumes panel: the rows, latest business date and units of every table of the three layers."""
+    layers = open_layers(spark, root)
+    tables = {
+        **{("bronze", dataset.name): layers.bronze(dataset) for dataset in DATASETS},
+        **{("silver", dataset.name): layers.silver(dataset) for dataset in DATASETS},
+        **{("gold", mart.name): layers.figures(mart) for mart in MARTS},
+    }
+    return volumes.by_layer({label: volumes.volume(rows) for label, rows in tables.items()})
+
+
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """The span of history, fact rows, SKUs, stores by status, revenue and margin."""
     layers = open_layers(spark, root)

@@ -19,6 +19,7 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -28,18 +29,22 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Even a small shuffle is worth spreading if a file has to be opened for each of its dates.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let a small cached batch shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A stock row compresses to about four bytes, so even a fraction of a megabyte is worth a task.
-    "spark.sql.files.openCostInBytes": "256k",
     # The JVM never compiles a longer method, so a stage over very wide rows is faster when it is not fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # With isolation, every start of a stream gets a class loader of its own and compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# More of them for one machine, where they keep the cores busy. On a cluster they would only make small files.
+LOCAL_TUNING = {
+    # A stock row compresses to about four bytes, so even a fraction of a megabyte is worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Even a small shuffle is worth spreading if a file has to be opened for each of its dates.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partitions are left to the deployment."""
@@ -61,10 +66,10 @@ def local_session_builder(cores: int, memory: str) -> SparkSession.Builder:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``TUNING`` to a session, except for the settings that its owner has made."""
+    """Apply the tuning above to a session, except for the settings that its owner has made."""
     # Spark would otherwise start one task for each date folder that it lists.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (TUNING | listing).items():
+    for name, value in (TUNING | listing | (LOCAL_TUNING if _is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -78,7 +83,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if context.getCheckpointDir() is None:
@@ -115,3 +120,7 @@ def attempt_all(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[F
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """The results of independent steps run side by side. All of them end before the first error is raised."""
     return [step.result() for step in attempt_all(spark, steps)]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

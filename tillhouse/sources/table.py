@@ -8,7 +8,7 @@ the last version intact, and running readers are not disturbed.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -63,17 +63,25 @@ class Staged:
 
 
 class Table:
-    """A stored table, partitioned by ``date_column`` if it has one.
+    """A stored table, partitioned by ``date_column`` if it has one. ``sorted_by`` orders the rows within a date.
 
     With a declared ``schema`` it reads as empty until it is first written. Writers that compute their rows
     from the table pass the manifest they read as ``base``, so that they fail rather than undo another's write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, date_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        date_column: str | None = None,
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.date_column = date_column
         self._declared_schema = schema
+        self._sorted_by = sorted_by
 
     @property
     def version(self) -> int:
@@ -106,7 +114,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data that the last version does not need: replaced rows and unfinished writes. Nothing is removed."""
-        in_use = set(self.manifest().folders)
+        head = self.manifest()
+        in_use = {*head.folders, _commit_folder(head.version)}
         data = self.folder.glob(f"{COMMIT}=*/{self.date_column}=*" if self.date_column else f"{COMMIT}=*")
         return sorted(name for name in data + self.folder.glob(f"{_STAGING}*") if name not in in_use)
 
@@ -132,7 +141,8 @@ class Table:
             rows.write.parquet(f"{self.folder.path}/{name}")
             return Staged(name, schema, [""])
         by_date = rows if clustered else self.cluster(rows)
-        by_date.write.partitionBy(self.date_column).parquet(f"{self.folder.path}/{name}")
+        in_order = by_date.sortWithinPartitions(self.date_column, *self._sorted_by)
+        in_order.write.partitionBy(self.date_column).parquet(f"{self.folder.path}/{name}")
         partitions = [entry for entry in self.folder.names(name) if entry.startswith(f"{self.date_column}=")]
         return Staged(name, schema, [f"/{partition}" for partition in partitions])
 
@@ -143,10 +153,12 @@ class Table:
         return not self.spark.read.schema(staged.schema).parquet(*files).isEmpty()
 
     def append(self, rows: DataFrame | Staged, notes: dict | None = None, base: Manifest | None = None) -> None:
+        """Add rows. The ``notes`` are merged into the earlier ones."""
         base = base or self.manifest()
         self._publish(base, rows, base.folders, base.notes | (notes or {}))
 
     def replace(self, rows: DataFrame | Staged, notes: dict | None = None, base: Manifest | None = None) -> None:
+        """Replace all rows and all notes."""
         self._publish(base or self.manifest(), rows, [], notes or {})
 
     def replace_dates(
