@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": 4,
-        # The inputs are too small for the JVM's optimising compiler to earn back its time.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session_builder(8, "6g").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")

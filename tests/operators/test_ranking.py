@@ -4,7 +4,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from tests.rows import frame, physical_plan, values
-from tillhouse.operators.ranking import running_total, top
+from tillhouse.operators.ranking import running_total, top, with_each_rank
 
 
 def test_running_totals_carry_over_from_range_to_range(spark):
@@ -24,3 +24,11 @@ def test_the_top_rows_are_found_without_sorting_all(spark):
     best = top(spark.range(1000), [F.desc("id")], 3, "rank")
     assert values(best) == [(1, 999), (2, 998), (3, 997)]
     assert "TakeOrderedAndProject" in physical_plan(best)
+
+
+def test_long_ranges_of_ranks_are_whole_and_spread_over_tasks(spark):
+    spans = [(5, 5), (1, 14), (3, 100)]
+    rows = frame(spark, "first bigint, last bigint", spans).coalesce(1)
+    ranks = with_each_rank(rows, F.col("first"), F.col("last"), block_size=7)
+    assert values(ranks) == sorted((first, last, rank) for first, last in spans for rank in range(first, last + 1))
+    assert ranks.select(F.spark_partition_id()).distinct().count() > 1

@@ -5,7 +5,6 @@ import pytest
 from tests.rows import bag, bronze, day, line, product, stock, store, values
 from tillhouse.datasets import INVENTORY, PRODUCT, STORE, TRANSACTIONS
 from tillhouse.plans.gold import MartJob, gold_table
-from tillhouse.plans.maintenance import stored_tables
 from tillhouse.plans.marts import INVENTORY_HEALTH, MARTS, daily_sales_summary, product_sales_performance
 from tillhouse.plans.silver import merge_into_silver, replace_silver, to_silver
 from tillhouse.session import concurrently
@@ -96,7 +95,7 @@ def test_a_refresh_follows_changed_new_and_removed_dimension_rows(built):
 def test_a_refresh_survives_the_removal_of_the_versions_it_was_built_from(built):
     replace(built, INVENTORY, stock("B", on=5))
     replace(built, PRODUCT, product("B", brand="Renamed"))
-    for table in stored_tables(built).values():
+    for table in built.tables():
         for name in table.unused_folders():
             shutil.rmtree(f"{table.folder.path}/{name}".removeprefix("file:"))
     refresh(built)

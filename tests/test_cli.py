@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from tests.rows import deliver, line, load, product, stock, store, values
-from tillhouse.cli import main
+from tillhouse.cli import REHEARSALS, REPORTS, main
 from tillhouse.datasets import INVENTORY, PRODUCT, STORE, TRANSACTIONS
+from tillhouse.plans.maintenance import stored_tables
 from tillhouse.streaming.stock import latest_stock_table
 
 
@@ -26,7 +29,8 @@ def test_a_day_of_operations(spark, warehouse, run, capsys):
     assert "inventory_health" in capsys.readouterr().out
 
     assert run("unused") == 0
-    assert "silver/inventory/commit=00000001/inventory_date=2026-03-01" in capsys.readouterr().out
+    rebuilt = [table for (layer, _), table in stored_tables(warehouse).items() if layer != "bronze"]
+    assert capsys.readouterr().out.splitlines() == sorted(f"{table.folder.path}/commit=00000001" for table in rebuilt)
 
 
 def test_a_job_that_could_not_do_its_work_exits_with_one(warehouse, run):
@@ -38,3 +42,8 @@ def test_reports_take_their_dates_from_the_command_line(run, odd_extract, capsys
     assert run("report", "landing_delivery_check", "--set", "last_day", "2026-03-09", root=odd_extract) == 0
     assert "2026-03-09/Store/Store_20260309.csv" in capsys.readouterr().out
     assert run("report", "landing_delivery_check", "--set", "unknown", "2026-03-09", root=odd_extract) == 1
+
+
+def test_the_readme_names_every_report_and_rehearsal():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in REPORTS | REHEARSALS if f"`{name}`" not in readme] == []

@@ -30,10 +30,12 @@ def stored_root(spark, odd_extract):
         "coverage_summary",
         "dash_stock_shares",
         "dash_top_brands",
+        "dash_volumes_by_layer",
         "dq_quarantine_transactions",
         "file_header_check",
         "gold_revenue_reconciliation",
         "landing_file_catalog",
+        "missing_business_dates",
         "month_end_stock_value",
         "product_price_history",
         "run_gates",
@@ -51,3 +53,7 @@ def test_a_day_whose_rows_are_all_unusable_closes_nothing(spark, tmp_path):
     layers = open_layers(spark, write_extract(tmp_path, bronze_inventory=usable + unusable))
     assert layers.closing_dates(week_start) == [day(1), day(3)]
     assert layers.latest_stock_date() == day(3)
+
+
+def test_an_empty_warehouse_has_no_latest_stock_date(warehouse):
+    assert StoredLayers(warehouse).latest_stock_date() is None

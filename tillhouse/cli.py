@@ -126,8 +126,8 @@ def _verify(warehouse: Warehouse, _: argparse.Namespace) -> bool:
 
 
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> bool:
-    """List the folders that the three layers no longer need, for a retention policy to remove."""
-    for table in maintenance.stored_tables(warehouse).values():
+    """List the folders that no table needs any more, for a retention policy to remove."""
+    for table in warehouse.tables():
         for name in table.unused_folders():
             print(f"{table.folder.path}/{name}")
     return True

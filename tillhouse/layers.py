@@ -63,6 +63,10 @@ class Layers(ABC):
         """The rows of a mart, for a reader that does not need them to be stored."""
         return self.gold(mart)
 
+    def dates(self, fact: Dataset) -> DataFrame:
+        """The dates on which a Silver fact has rows."""
+        return self.silver(fact, fact.date_column).dropna().distinct()
+
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the warehouse table ``name`` with a report's rows, and read them back."""
         table = self.warehouse.table(name)
@@ -95,8 +99,8 @@ class Layers(ABC):
     def closing_dates(self, period: Callable[[str], Column] | None = None) -> list[date]:
         """The last date with stock rows in each period, such as ``week_start``, or in all of history.
 
-        Filtering on these dates lets a report skip the rest of the largest table. They are taken from the
-        date column alone and then confirmed; only if one has no usable row are all stock rows consulted.
+        Filtering on these dates lets a report skip the rest of the largest table. They are taken from its
+        dates alone and then confirmed; only if one has no usable row are all stock rows consulted.
         """
         periods = [period("inventory_date")] if period else []
 
@@ -104,7 +108,7 @@ class Layers(ABC):
             latest = rows.groupBy(*periods).agg(F.max("inventory_date").alias("day"))
             return sorted(row.day for row in latest.dropna().collect())
 
-        likely = last_dates(self.silver(INVENTORY, "inventory_date"))
+        likely = last_dates(self.dates(INVENTORY))
         stock = self.stock_rows()
         confirmed = last_dates(stock.where(F.col("inventory_date").isin(likely)))
         return likely if confirmed == likely else last_dates(stock)
@@ -142,6 +146,11 @@ class StoredLayers(Layers):
     def gold(self, mart: Mart) -> DataFrame:
         return gold_table(self.warehouse, mart).read()
 
+    def dates(self, fact: Dataset) -> DataFrame:
+        """They are the names of its partitions, so no row is read."""
+        partitions = F.lit(sorted(self.warehouse.silver(fact).manifest().dates - {None})).cast("array<date>")
+        return self.warehouse.spark.tvf.explode(partitions).toDF(fact.date_column)
+
 
 class ExtractLayers(Layers):
     """The layers that an extract's Bronze makes. Whatever has to be stored goes to a scratch warehouse."""

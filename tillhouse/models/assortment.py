@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import PRODUCT_ACTIVE, STORE_OPEN
 from tillhouse.functions.retail import store_code
 from tillhouse.models.segments import segment_stores
-from tillhouse.operators.ranking import running_total
+from tillhouse.operators.ranking import running_total, with_each_rank
 from tillhouse.session import checkpoint
 
 WINDOW_DAYS = 56
@@ -110,12 +110,10 @@ def best_not_offered(stores: DataFrame, rates: DataFrame, offered: DataFrame, co
     order = [F.asc("segment"), F.round("rate", 9).desc(), F.asc("style_id")]
     ranking = running_total(rates, order, "peer_units").select(*rates.columns, "rank")
     starts = ranking.groupBy("segment").agg(F.min("rank").alias("start"))
-    places = F.sequence("start", F.col("start") + F.zeroifnull("count") + count - 1)
+    sized = stores.join(offered.groupBy("store_code").count(), "store_code", "left").join(starts, "segment")
     best_first = Window.partitionBy("store_code").orderBy("rank")
     return (
-        stores.join(offered.groupBy("store_code").count(), "store_code", "left")
-        .join(starts, "segment")
-        .withColumn("rank", F.explode(places))
+        with_each_rank(sized, F.col("start"), F.col("start") + F.zeroifnull("count") + count - 1)
         .join(ranking, ["segment", "rank"])
         .join(offered, ["store_code", "style_id"], "left_anti")
         .withColumn("suggestion_rank", F.row_number().over(best_first))

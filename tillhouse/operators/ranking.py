@@ -37,3 +37,14 @@ def running_total(rows: DataFrame, order: Sequence[Column], value: str) -> DataF
         (F.col("_total_before") + F.sum(value).over(so_far)).alias("running_total"),
         F.col("_all").alias("grand_total"),
     )
+
+
+def with_each_rank(rows: DataFrame, first: Column, last: Column, block_size: int = 10_000) -> DataFrame:
+    """Repeat each row for every ``rank`` from ``first`` through ``last``.
+
+    A few rows may stand for very many ranks, so the ranges are cut into blocks and dealt out to all tasks first.
+    """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = rows.withColumn("_block", F.explode(F.sequence(first, last, F.lit(block_size)))).repartition(tasks)
+    ranks = F.sequence("_block", F.least(F.col("_block") + block_size - 1, last))
+    return blocks.withColumn("rank", F.explode(ranks)).drop("_block")

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.sizing import broadcast_if_small, fits_broadcast
 from tillhouse.plans.marts import Lookup, Mart
-from tillhouse.session import concurrently
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.table import Dates, Manifest, Staged, Table, distinct_dates, on_dates
 from tillhouse.warehouse import Warehouse
 
@@ -87,10 +87,11 @@ class MartJob:
         table = self._dimensions[lookup]
         if earlier.version == self._heads[table].version:
             return set()
-        changed = lookup.changed_keys(table.read(earlier), self._read(table))
-        if changed.isEmpty():
-            return set()
-        return distinct_dates(lookup.join(self._read(self._facts), changed, "left_semi"), self._facts.date_column)
+        with cached(lookup.changed_keys(table.read(earlier), self._read(table))) as changed:
+            if changed.isEmpty():
+                return set()
+            affected = lookup.join(self._read(self._facts), broadcast_if_small(changed), "left_semi")
+            return distinct_dates(affected, self._facts.date_column)
 
     def _stage(self, dates: Dates | None = None) -> Staged:
         dimensions = [self._read(table) for table in self._dimensions.values()]

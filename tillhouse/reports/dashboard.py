@@ -28,8 +28,9 @@ def kpis(daily_sales: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def revenue_by_day(daily_sales: DataFrame) -> DataFrame:
-    """The chain's revenue and units on each day with sales."""
-    return daily_sales.dropna(subset="transaction_date").groupBy("transaction_date").agg(*_revenue_and_units())
+    """The chain's revenue and units on each day with sales, in the order of a chart."""
+    days = daily_sales.dropna(subset="transaction_date").groupBy("transaction_date").agg(*_revenue_and_units())
+    return days.orderBy("transaction_date")
 
 
 def top_stores(daily_sales: DataFrame, count: int = TOP_COUNT) -> DataFrame:

@@ -80,11 +80,10 @@ def drift(bronze: DataFrame, silver: DataFrame, fact: Dataset) -> DataFrame:
     )
 
 
-def missing_dates(silver: DataFrame, fact: Dataset) -> DataFrame:
-    """The days inside a fact's history on which it has no row."""
-    dates = silver.select(F.lit(fact.name).alias("table_name"), F.col(fact.date_column).alias("missing_date"))
-    gaps = carry_forward(dates.distinct().dropna(), ["table_name"], "missing_date", gaps_only=True)
-    return gaps.select("missing_date")
+def missing_dates(dates: DataFrame, fact: Dataset) -> DataFrame:
+    """The days that are absent between the first and the last of a fact's distinct ``dates``."""
+    present = dates.select(F.lit(fact.name).alias("table_name"), F.col(fact.date_column).alias("missing_date"))
+    return carry_forward(present, ["table_name"], "missing_date", gaps_only=True).select("missing_date")
 
 
 def orphan_skus(transactions: DataFrame, product: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def dash_volumes_by_layer(spark: SparkSession, root: str) -> DataFrame:
     """The volumes panel: the rows, latest business date and units of every table of the three layers."""
     layers = open_layers(spark, root)
     tables = {
-        **{("bronze", dataset.name): layers.bronze(dataset) for dataset in DATASETS},
-        **{("silver", dataset.name): layers.silver(dataset) for dataset in DATASETS},
+        **{("bronze", each.name): layers.bronze(each) for each in DATASETS},
+        **{("silver", each.name): layers.silver(each, *volumes.measured_columns(each)) for each in DATASETS},
         **{("gold", mart.name): layers.figures(mart) for mart in MARTS},
     }
     return volumes.by_layer({label: volumes.volume(rows) for label, rows in tables.items()})
@@ -100,7 +100,7 @@ def silver_freshness_check(spark: SparkSession, root: str) -> DataFrame:
 def missing_business_dates(spark: SparkSession, root: str) -> DataFrame:
     """The days inside the history on which a fact has no rows."""
     layers = open_layers(spark, root)
-    return _per_table(FACTS, lambda fact: quality.missing_dates(layers.silver(fact, fact.date_column), fact))
+    return _per_table(FACTS, lambda fact: quality.missing_dates(layers.dates(fact), fact))
 
 
 def orphan_skus(spark: SparkSession, root: str) -> DataFrame:

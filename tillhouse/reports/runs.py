@@ -44,10 +44,11 @@ def dimension_growth(log: DataFrame, factor: float = 1.5, lookback: int = 30) ->
 
 
 def task_durations(task_runs: DataFrame, task_name: str, hours: int = 4) -> DataFrame:
-    """The runs of one task in the last hours of the history, with the seconds that each finished one took."""
+    """The runs of one task in the last hours of the history, newest first, with the seconds that each one took."""
     since = task_runs.agg(F.max("scheduled_time") - F.make_dt_interval(hours=F.lit(hours))).scalar()
     duration = whole_seconds_between(F.col("scheduled_time"), F.col("completed_time"))
-    return task_runs.where((F.col("task_name") == task_name) & (F.col("scheduled_time") >= since)).select(
+    recent = task_runs.where((F.col("task_name") == task_name) & (F.col("scheduled_time") >= since))
+    return recent.orderBy(F.desc("scheduled_time")).select(
         "task_name", "task_state", "scheduled_time", "completed_time", duration.alias("duration_sec"), "error_message"
     )
 

@@ -8,11 +8,11 @@ from tillhouse.functions.text import ISO_DATE
 
 
 def store_status_and_perimeter_counts(store: DataFrame) -> DataFrame:
-    """The stores by status and by perimeter. A value that looks like a timestamp betrays a shifted file."""
+    """The stores by status and by perimeter, commonest first. A timestamp among the values betrays a shifted file."""
     values = store.unpivot([], ["store_status", "perimeter"], "attribute", "attribute_value")
     timestamp_like = F.coalesce(F.col("attribute_value").rlike(rf"\A{ISO_DATE}"), F.lit(False))
     counts = values.groupBy("attribute", "attribute_value").agg(F.count("*").alias("stores"))
-    return counts.withColumn("looks_like_timestamp", timestamp_like)
+    return counts.withColumn("looks_like_timestamp", timestamp_like).orderBy("attribute", F.desc("stores"))
 
 
 def store_key_audit(transactions: DataFrame, store: DataFrame) -> DataFrame:

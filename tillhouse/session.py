@@ -27,8 +27,6 @@ STARTUP_SETTINGS = {
 TUNING = {
     # Split a hot join key even where that costs the aggregation after the join another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting once every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let a small cached batch shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles a longer method, so a stage over very wide rows is faster when it is not fused.
@@ -37,12 +35,14 @@ TUNING = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# More of them for one machine, where they keep the cores busy. On a cluster they would only make small files.
+# More of them for the small inputs of one machine. They would do harm on a cluster.
 LOCAL_TUNING = {
     # A stock row compresses to about four bytes, so even a fraction of a megabyte is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     # Even a small shuffle is worth spreading if a file has to be opened for each of its dates.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a date folder on a local disk takes less time than starting a task for it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
 }
 
 
@@ -55,7 +55,7 @@ def local_session_builder(cores: int, memory: str) -> SparkSession.Builder:
     """A builder for working on one machine, with partitions and memory pages sized to suit."""
     settings = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": cores,
         "spark.buffer.pageSize": "4m",
         # Hadoop's default for local files writes a checksum file beside each one, which Parquet does not need.
@@ -67,9 +67,7 @@ def local_session_builder(cores: int, memory: str) -> SparkSession.Builder:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the tuning above to a session, except for the settings that its owner has made."""
-    # Spark would otherwise start one task for each date folder that it lists.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (TUNING | listing | (LOCAL_TUNING if _is_local(spark) else {})).items():
+    for name, value in (TUNING | LOCAL_TUNING if _is_local(spark) else TUNING).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -115,9 +115,10 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Data that the last version does not need: replaced rows and unfinished writes. Nothing is removed."""
         head = self.manifest()
-        in_use = {*head.folders, _commit_folder(head.version)}
-        data = self.folder.glob(f"{COMMIT}=*/{self.date_column}=*" if self.date_column else f"{COMMIT}=*")
-        return sorted(name for name in data + self.folder.glob(f"{_STAGING}*") if name not in in_use)
+        live = {name.partition("/")[0] for name in head.folders} | {_commit_folder(head.version)}
+        whole = {name for name in self.folder.names() if _is_commit(name) or name.startswith(_STAGING)} - live
+        partitions = {name for name in self.folder.glob(f"{COMMIT}=*/*=*") if name.partition("/")[0] in live}
+        return sorted(whole | (partitions - set(head.folders)))
 
     def create(self) -> None:
         """Store the declared schema as an empty table, unless the table exists."""

@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 
 from tillhouse.datasets import DATASETS, RUN_LOG_SCHEMA, TASK_RUNS_SCHEMA, Dataset
 from tillhouse.session import scratch_folder, tune
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.landing import Landing, LandingFolder
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import COMMIT, Table
 from tillhouse.streaming.feed import ChangeFeed
 
 
@@ -31,6 +32,11 @@ class Warehouse:
     def table(self, name: str, schema: str | None = None, date_column: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, date_column)
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written under the root, including those of reports and streams."""
+        commits = Folder(self.spark, self.root).glob(f"*/*/{COMMIT}=*")
+        return [self.table(name) for name in sorted({commit.rpartition("/")[0] for commit in commits})]
+
     def bronze(self, dataset: Dataset) -> Table:
         return self.table(f"bronze/{dataset.name}", dataset.bronze_schema)
 
