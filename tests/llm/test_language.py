@@ -1,11 +1,10 @@
-import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import bag, read_rows, texts_frame
+from tests.llm.corpus import bag, in_fold, read_rows, texts_frame
 from tillhouse.llm import queries
 from tillhouse.llm.language import NgramHasher, train, with_language
 
@@ -19,7 +18,7 @@ def ngrams_by_hand(text):
 def test_every_row_gets_a_learned_language_unless_it_has_no_letter(spark, corpus):
     rows = queries.language_predictions(spark, corpus).collect()
     docs = [
-        (doc_id, doc_id is not None and zlib.crc32(str(doc_id).encode()) % 3 == 1, any(map(str.isalpha, text or "")), lang)
+        (doc_id, in_fold(doc_id, 1, of=3), any(map(str.isalpha, text or "")), lang)
         for doc_id, text, lang in read_rows(corpus, "doc_id", "text", "lang")
     ]
     assert bag((row.doc_id, row.held_out, row.lang_pred != "und") for row in rows) == bag(doc[:3] for doc in docs)

@@ -1,4 +1,3 @@
-import zlib
 from collections import Counter
 from math import log10
 from random import Random
@@ -6,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ascii_lower, read_rows, texts_frame, words_of
+from tests.llm.corpus import ascii_lower, in_fold, read_rows, texts_frame, words_of
 from tillhouse.llm import queries
 from tillhouse.llm.lm_scoring import NgramModel, score_texts
 
@@ -14,7 +13,7 @@ from tillhouse.llm.lm_scoring import NgramModel, score_texts
 def scored_by_hand(docs, model):
     """The textbook recursion over dictionaries of counts, for rows of (id, held out, text)."""
     streams = [["", *words_of(ascii_lower(text)), ""] for _, _, text in docs]
-    grams = [[tuple(tokens[max(end - model.order, 0) : end]) for end in range(2, len(tokens) + 1)] for tokens in streams]
+    grams = [[tuple(own[max(end - model.order, 0) : end]) for end in range(2, len(own) + 1)] for own in streams]
     learned = [gram for doc, own in zip(docs, grams) if not doc[1] for gram in own]
     counts = Counter(gram[start:] for gram in learned for start in range(len(gram)))
     smoothed = len(learned) + 0.1 * (len({gram[-1] for gram in learned}) + 1)
@@ -32,23 +31,22 @@ def scored_by_hand(docs, model):
 
 
 def assert_as_by_hand(scored, docs, model):
-    found, expected = (sorted(rows, key=lambda row: str(row[:5])) for rows in (scored.collect(), scored_by_hand(docs, model)))
+    sides = scored.collect(), scored_by_hand(docs, model)
+    found, expected = (sorted(rows, key=lambda row: str(row[:5])) for rows in sides)
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     assert [row[5:7] for row in found] == [pytest.approx(row[5:7], rel=1e-9) for row in expected]
 
 
 def test_scores_match_the_textbook_recursion(spark, corpus):
-    docs = [
-        (doc_id, doc_id is not None and zlib.crc32(str(doc_id).encode()) % 10 == 0, text)
-        for doc_id, text in read_rows(corpus, "doc_id", "text")
-    ]
+    docs = [(doc_id, in_fold(doc_id, 0, of=10), text) for doc_id, text in read_rows(corpus, "doc_id", "text")]
     assert_as_by_hand(queries.language_model_scores(spark, corpus), docs, NgramModel())
 
 
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_any_order_over_many_small_blocks(spark, order):
     random, model = Random(order), NgramModel(order, block_bytes=3000)
-    texts = [" ".join(random.choices("aaaabbcdef" + chr(256 + at), k=random.choice([0, 1, 2, 9, 400]))) for at in range(60)]
+    lengths = random.choices([0, 1, 2, 9, 400], k=60)
+    texts = [" ".join(random.choices("aaaabbcdef" + chr(256 + at), k=length)) for at, length in enumerate(lengths)]
     scored = score_texts(texts_frame(spark, texts), F.col("doc_id") % 4 == 0, model)
     assert_as_by_hand(scored, [(at, at % 4 == 0, text) for at, text in enumerate(texts)], model)
 

@@ -24,7 +24,8 @@ def targets_by_hand(sizes):
 
 def test_every_source_gets_as_close_to_its_target_as_whole_documents_allow(spark, corpus):
     plan = queries.source_mix(spark, corpus).collect()
-    docs = [(doc_id, source, len(words_of(text))) for doc_id, source, text in read_rows(corpus, "doc_id", "source", "text")]
+    table = read_rows(corpus, "doc_id", "source", "text")
+    docs = [(doc_id, source, len(words_of(text))) for doc_id, source, text in table]
     assert bag((row.doc_id, row.source, row.size) for row in plan) == bag(docs)
     sizes = {source: sum(size for _, own, size in docs if own == source) for _, source, _ in docs}
     for source, target in targets_by_hand(sizes).items():
@@ -60,6 +61,6 @@ def test_identical_rows_are_split_exactly_and_only_the_seed_changes_the_draw(shu
     mix = Mix(weights, budget=1200 / 5001)
     result = bag(mixed(docs, mix))
     assert result[0, "a b", "hot"] == 300 and result.total() == 500
-    planned = Counter((row.doc_id, row.source) for row in plan_mix(docs.repartition(5), mix).where("copies = 1").collect())
+    planned = bag(plan_mix(docs.repartition(5), mix).where("copies = 1").select("doc_id", "source"))
     assert planned == Counter((doc_id, source) for doc_id, _, source in result.elements())
     assert bag(mixed(docs, Mix(weights, mix.budget, seed=1))) != result

@@ -65,7 +65,8 @@ def test_filtering_measures_each_text_once_and_without_python(spark, small_extra
 
 
 def test_the_standard_policy_agrees_with_the_labels(spark, large_extract):
-    kept = dict(queries.quality_verdicts(spark, large_extract).where("NOT base_failed").select("doc_id", "kept").collect())
+    judged = queries.quality_verdicts(spark, large_extract)
+    kept = dict(judged.where("NOT base_failed").select("doc_id", "kept").collect())
     labels = read_rows(large_extract, "doc_id", "quality", table="labels")
     outcomes = Counter((good, kept[doc_id]) for doc_id, good in labels if doc_id in kept)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.05 * outcomes[0, False]

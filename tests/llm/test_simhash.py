@@ -59,6 +59,6 @@ def test_crowded_cells_are_split_without_losing_a_link(shuffling):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    rows = [(3, text, "x"), (2, text.upper() + " more", "y"), (None, text, "z"), (None, other, None), (None, other, None)]
+    rows = [(3, text, "x"), (2, text.upper() + " more", "y"), (None, text, "z"), *[(None, other, None)] * 2]
     kept = keep_one_of_each_group(spark.createDataFrame(rows + rows[1:2], "doc_id long, text string, key string"))
     assert bag(kept) == bag([rows[1], rows[3]])

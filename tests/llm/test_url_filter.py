@@ -39,14 +39,14 @@ def test_a_host_is_blocked_for_its_links_unless_it_is_trusted_more(shuffling):
     }
     rows = [(f"http://{host}/", "".join(f'<a href="//{to}/x">' for to in onward), 1) for host, onward in links.items()]
     pages = shuffling.createDataFrame(rows, "url string, html string, Verdict int")
-    rules = rule_table(shuffling, [(ALLOW, "edu", "/"), (BLOCK, "SPAM.biz", ""), (ALLOW, "spam.biz", ""), (None, "org", "")])
-    judged = filter_urls(pages, rules)
+    rules = [(ALLOW, "edu", "/"), (BLOCK, "SPAM.biz", ""), (ALLOW, "spam.biz", ""), (None, "org", "")]
+    judged = filter_urls(pages, rule_table(shuffling, rules))
     assert judged.columns == ["url", "html", "host", "path", "rule", "verdict", "trust", "distrust"]
     assert {row.host for row in judged.collect() if row.verdict == BLOCK} == {"farm.org", "feeder.org"}
 
 
 def test_edges_come_from_links_and_addresses_of_other_hosts(spark):
-    html = """<a HREF='https://B.org/x'> <a href="/local"> <a href=http://a.org> <a href="//b.org?q"> me@c.org. @d.org"""
+    html = """<a HREF='https://B.org/x'> <a href="/x"> <a href=http://a.org> <a href="//b.org?q"> me@c.org. @d.org"""
     pages = spark.createDataFrame([("http://a.org/", html)] * 2 + [(None, html)], "url string, html string")
     assert bag(host_edges(pages)) == bag([("a.org", "b.org"), ("a.org", "c.org")])
 

@@ -27,7 +27,7 @@ class Ngrams(NamedTuple):
 
 
 def ngrams_of(tokens: np.ndarray, word_keys: np.ndarray, order: int) -> list[Ngrams]:
-    """The n-grams of each length up to ``order``, in a stream of texts that begins with ``END``. None spans two texts."""
+    """The n-grams of each length up to ``order``, in a stream that begins with ``END``. None spans two texts."""
     keys, place = np.unique(word_keys, return_inverse=True)
     levels = [Ngrams(keys, place.astype(np.int32)[tokens])]
     for length in range(2, order + 1):

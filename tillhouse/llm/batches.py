@@ -50,9 +50,9 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts with A-Z in lower case, and how many of them each text has."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, as ASCII white space separates them, and how many of them each text has."""
+    pieces = pc.ascii_split_whitespace(texts)
     words = pieces.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     return words.filter(filled), np.diff(offsets_of(filled)[pieces.offsets.to_numpy()])

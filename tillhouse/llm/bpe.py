@@ -16,12 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import joined_bytes, lists_of, run_openings, structs_of, text_udf
+from tillhouse.llm.batches import joined_bytes, lists_of, run_openings, split_words, structs_of, text_udf
 from tillhouse.llm.frames import text_of
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -76,7 +75,7 @@ class WordTokenizer:
             raise ValueError(f"{tokenizer_file} is not a byte-level BPE with word ends")
         published = Tokenizer.from_str(source)
         self._normalizer, self._splitter = published.normalizer, published.pre_tokenizer[0]
-        self._word = regex.compile(steps[0]["pattern"]["Regex"])
+        self._word_pattern = steps[0]["pattern"]["Regex"]
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile("(" + ("|".join(map(re.escape, longest_first)) or r"\b\B") + ")")
@@ -106,15 +105,10 @@ class WordTokenizer:
         the file's own normaliser and splitter, whose tables may be older or newer than Python's.
         """
         latin = pc.match_substring_regex(chunks, "^[!-~¡-ÿ]*$")
-        plain = pc.and_not(latin, pc.match_substring_regex(chunks, self._special.pattern)).to_pylist()
-        words = [
-            self._latin_words(chunk) if is_plain else self._any_words(chunk)
-            for chunk, is_plain in zip(chunks.to_numpy(zero_copy_only=False), plain)
-        ]
-        return pa.array(words, pa.list_(pa.string()))
-
-    def _latin_words(self, chunk: str) -> tuple[str, ...]:
-        return (chunk.lower(),) if chunk.isalpha() else tuple(self._word.findall(chunk.lower()))
+        unusual = pc.or_(pc.invert(latin), pc.match_substring_regex(chunks, self._special.pattern))
+        spaced = pc.replace_substring_regex(pc.utf8_lower(chunks), self._word_pattern, r"\0 ")
+        respaced = [" ".join(self._any_words(chunk)) for chunk in chunks.filter(unusual).to_pylist()]
+        return lists_of(*split_words(pc.replace_with_mask(spaced, unusual, pa.array(respaced, spaced.type))))
 
     def _any_words(self, chunk: str) -> list[str]:
         words = []

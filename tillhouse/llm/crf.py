@@ -16,7 +16,7 @@ _LEARNING_RATE = 0.3
 
 @dataclass(frozen=True)
 class Crf:
-    """``weights`` say how much each feature favours BEGIN and INSIDE over OUTSIDE; ``transitions`` go from row to column."""
+    """``weights``: how much each feature favours BEGIN and INSIDE over OUTSIDE. ``transitions``: from row to column."""
 
     weights: np.ndarray
     transitions: np.ndarray

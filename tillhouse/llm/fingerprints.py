@@ -7,13 +7,14 @@ tell how much of one text the other contains, without the texts. Rows are indepe
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.batches import joined_bytes, structs_of, text_udf
+from tillhouse.llm.batches import joined_bytes, run_openings, structs_of, text_udf
 from tillhouse.llm.frames import text_of
 
 # The hash has 16 bits and shifts by one for each byte, so it depends on the last 16 bytes.
@@ -38,15 +39,17 @@ class Chunker:
     def chunk_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct chunks of each text, each a digest with its length in the last byte."""
         data, offsets = joined_bytes(texts)
-        raw, size_at, sets = data.tobytes(), self._sizes(data).tobytes(), []
-        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            chunks = set()
+        raw, size_at, cuts = data.tobytes(), self._sizes(data).tobytes(), []
+        for start, end in pairwise(offsets.tolist()):
             while start < end:
-                size = min(size_at[start], end - start)
-                chunks.add(xxh3_64_intdigest(raw[start : start + size]) & ~_LENGTH_MASK | size)
-                start += size
-            sets.append(np.sort(np.fromiter(chunks, np.uint64, len(chunks))))
-        return sets
+                cuts.append(start)
+                start += size_at[start]
+        cuts.append(len(raw))
+        digests = np.array([xxh3_64_intdigest(raw[start:end]) for start, end in pairwise(cuts)], np.uint64)
+        cuts = np.array(cuts)
+        chunks = digests & ~np.uint64(_LENGTH_MASK) | np.diff(cuts).astype(np.uint64)
+        in_order = (np.sort(chunks[first:last]) for first, last in pairwise(cuts.searchsorted(offsets).tolist()))
+        return [own[run_openings(own)] for own in in_order]
 
     def _sizes(self, data: np.ndarray) -> np.ndarray:
         """The size of the chunk that would start at each byte."""

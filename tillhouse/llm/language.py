@@ -28,7 +28,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class NgramHasher:
-    """Counts the 1- to ``longest``-grams of texts in 2 ** ``bits`` buckets. Case is folded and non-letters are blanks."""
+    """Counts the 1- to ``longest``-grams of texts in 2 ** ``bits`` buckets. Case is folded; non-letters are blanks."""
 
     def __init__(self, longest: int = 4, bits: int = 18):
         self.longest, self.bits = longest, bits

@@ -4,7 +4,7 @@
 2. Every block sends its distinct n-grams, with their training counts, to *shards* that each own a range of hashes.
    However common an n-gram is, a shard gets it once per block.
 3. A shard adds the counts up and answers each block with the totals of the n-grams that it sent. Nothing is pruned.
-4. From the answers a block builds the part of the backoff automaton that its texts can reach, and walks them through it.
+4. From the answers a block builds the part of the backoff automaton that its texts can reach, and traverses it.
 
 Words and n-grams are told apart by 64-bit hashes. They travel as compressed arrays, one row per block and shard,
 because a row for each would be several times as large as the text.
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.automaton import END, BackoffAutomaton, Ngrams, ngrams_of
-from tillhouse.llm.batches import bounded_slices, lists_of, lower_words, offsets_of, row_bytes, run_openings
+from tillhouse.llm.batches import bounded_slices, lists_of, offsets_of, row_bytes, run_openings, split_words
 from tillhouse.llm.frames import stored, text_of
 from tillhouse.operators.combine import union_all
 
 _KEYS_PER_SHARD = 1 << 20
+_BLOCKS = "block long, ids array<{}>, held_out array<boolean>, sizes array<long>, tokens binary, words binary"
 _REQUESTS = "shard long, block long, keys binary, counts binary"
 _ANSWERS = "shard long, block long, counts binary, n_seen long"
 
@@ -66,7 +68,7 @@ def score_texts(
     """
     rows = docs.select(id_column, F.coalesce(held_out, F.lit(False)), text_of(text_column))
     id_type = rows.schema[0].dataType.simpleString()
-    layout = f"block long, ids array<{id_type}>, held_out array<boolean>, sizes array<long>, tokens binary, words binary"
+    layout = _BLOCKS.format(id_type)
     blocks = stored(rows.toDF("id", "held_out", "text").mapInArrow(lambda part: _blocks(part, model), layout))
 
     texts = blocks.select(F.inline(F.arrays_zip("sizes", "held_out")))
@@ -99,7 +101,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for rows in bounded_slices(row_bytes(batch["text"]), model.block_bytes):
-            words, word_counts = lower_words(batch["text"][rows])
+            words, word_counts = split_words(pc.ascii_lower(batch["text"][rows]))
             words = words.dictionary_encode()
             tokens = np.insert(words.indices.to_numpy() + 1, offsets_of(word_counts), END)
             # No word is empty, so the empty string can stand for the end.
@@ -176,10 +178,10 @@ def _per_text(block: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Unsigned numbers, compressed with all first bytes together, then all second ones, so that small ones cost little."""
+    """Unsigned numbers, compressed with all first bytes together, then all second ones: small ones cost little."""
     compressor = zstandard.ZstdCompressor(level=1).compressobj(8 * len(numbers))
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    parts = [compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.copy()
+    parts = [compressor.compress(plane) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([*parts, compressor.flush()])
 
 

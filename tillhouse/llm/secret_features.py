@@ -114,7 +114,7 @@ class Tokens:
 
 
 def _announcement(word: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """What comes shortly before each string on its line: the kind of the nearest cue, and whether ``=`` or ``:`` does."""
+    """What comes shortly before each string on its line: the nearest cue's kind, and whether ``=`` or ``:`` does."""
     kinds = np.zeros(_FIRST_CUE + len(_CUES), np.int8)
     kinds[_FIRST_CUE:] = np.repeat([1, 2, 0], [len(SECRET_CUES), len(HARMLESS_CUES), len(OTHER_CUES)])
     kinds[ord("\n")] = 3

@@ -20,15 +20,13 @@ from tillhouse.llm.frames import text_of
 from tillhouse.llm.secret_examples import ExampleMaker, Span
 from tillhouse.llm.secret_features import TEMPLATE_SIZE, Tokens
 
-# Per kind: a pattern whose last group is the secret, and the fewest characters that a secret has.
+# The pattern of each kind of secret. Its last group is the secret, if that has at least ``MIN_CHARS`` characters.
 PATTERNS = {
-    "assign": (
-        re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
-        6,
-    ),
-    "access": (re.compile("(AKIA[A-Z0-9]+)"), 20),
-    "hex": (re.compile("([0-9a-f]+)"), 24),
+    "assign": re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""),
+    "access": re.compile("(AKIA[A-Z0-9]{16,})"),
+    "hex": re.compile("([0-9a-f]{24,})"),
 }
+MIN_CHARS = 6
 TAGGED = "tagged"
 PLACEHOLDER = "[REDACTED]"
 
@@ -57,7 +55,7 @@ def train_tagger(
 
 
 def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> Crf:
-    """A tagger fitted on texts with the spans of their secrets, in code points. Of overlapping spans the last counts."""
+    """A tagger fitted on texts with the spans of their secrets, in code points. Where spans overlap, the last wins."""
     tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
     tags = np.full(len(tokens.starts), OUTSIDE)
     for (text, spans), offset in zip(examples, tokens.offsets):
@@ -109,9 +107,9 @@ def find_secrets(texts: pa.Array, tagger: Crf) -> list[list[Secret]]:
 def _matches(text: str) -> list[Secret]:
     return [
         (kind, *match.span(pattern.groups))
-        for kind, (pattern, fewest) in PATTERNS.items()
+        for kind, pattern in PATTERNS.items()
         for match in pattern.finditer(text)
-        if len(match[pattern.groups]) >= fewest
+        if len(match[pattern.groups]) >= MIN_CHARS
     ]
 
 

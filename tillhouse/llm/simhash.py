@@ -10,7 +10,6 @@ that any two near ones meet in some cell. A task reports only which fingerprints
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.batches import bounded_slices, joined_bytes, lower_words, offsets_of, ranges, run_openings, text_udf
+from tillhouse.llm.batches import bounded_slices, joined_bytes, offsets_of, ranges, run_openings, split_words, text_udf
 from tillhouse.llm.frames import distinct_rows, look_up, row_key, stored, text_of
 from tillhouse.operators.combine import union_all
 from tillhouse.operators.graph import connected_components
@@ -102,14 +101,14 @@ def _groups(docs: DataFrame, simhash: SimHash, id_column: str, text_column: str)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    words, word_counts = lower_words(texts)
+    words, word_counts = split_words(pc.ascii_lower(texts))
     data, word_starts = joined_bytes(pc.binary_join_element_wise(words.cast(pa.string()), "", " "))
     widths = np.minimum(word_counts, shingle_words)
     shingle_counts = np.where(word_counts > 0, word_counts - widths + 1, 0)
     first_words = ranges(offsets_of(word_counts)[:-1], shingle_counts)
     starts, ends = word_starts[first_words], word_starts[first_words + np.repeat(widths, shingle_counts)] - 1
-    shingles = map(data.tobytes().__getitem__, map(slice, starts.data, ends.data))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(starts))
+    raw, bounds = data.tobytes(), zip(starts.data, ends.data)
+    hashes = np.fromiter((xxh64_intdigest(raw[start:end], HASH_SEED) for start, end in bounds), "<u8", len(starts))
 
     rows = np.repeat(np.arange(len(texts)) * 256, shingle_counts)
     votes = [

@@ -124,7 +124,7 @@ def _search(pieces: DataFrame, repeats: Repeats, anchor_length: int) -> tuple[Da
 
 
 def _with_bytes(pieces: DataFrame, segments: DataFrame) -> DataFrame:
-    """Cut the segments out of their pieces, as new pieces with a ``bucket``. A piece meets all its segments in one row."""
+    """Cut the segments out of their pieces, as new pieces with a ``bucket``. A piece meets them all in one row."""
     listed = F.collect_list(F.struct("start", "length", "bucket")).alias("wanted")
     pieces = look_up(pieces, stored(segments.groupBy("doc", "origin").agg(listed)), ["doc", "origin"], "inner")
 
