@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder, and count the characters of such texts anew. Other rows stay as they are."""
+    """Replace each secret by a placeholder, and count such a text's characters anew. Other rows stay as they are."""
     docs = docs.select(*COLUMNS, F.col("text").alias("original"))
     redacted = secret_scan.redact(docs, secret_scan.train_tagger(docs))
     n_chars = F.when(F.col("text") != F.col("original"), F.length("text")).otherwise(F.col("n_chars"))
