@@ -33,6 +33,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def group_count(rows: DataFrame, needed: int) -> int:
+    """How many groups to deal work into: as many as its size needs, and enough to fill all partitions evenly."""
+    return max(needed, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def row_key(id_column: str) -> Column:
     """A key that only identical rows share. It is never null, and sorts by id with null ids last."""
     return F.struct(

@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.automaton import END, BackoffAutomaton, Ngrams, ngrams_of
 from tillhouse.llm.batches import bounded_slices, lists_of, offsets_of, row_bytes, run_openings, split_words
-from tillhouse.llm.frames import stored, text_of
+from tillhouse.llm.frames import group_count, stored, text_of
 from tillhouse.operators.combine import union_all
 
 _KEYS_PER_SHARD = 1 << 20
@@ -74,7 +74,7 @@ def score_texts(
     texts = blocks.select(F.inline(F.arrays_zip("sizes", "held_out")))
     totals = texts.agg(F.sum("sizes"), F.sum(F.when(~F.col("held_out"), F.col("sizes")))).first()
     all_tokens, train_tokens = (total or 0 for total in totals)
-    shards = max(all_tokens // _KEYS_PER_SHARD, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = group_count(docs, all_tokens // _KEYS_PER_SHARD)
     word_counts = stored(_corpus_counts(blocks, 1, shards))
     vocabulary = word_counts.agg(F.sum("n_seen")).first()[0] or 0
     longer_counts = [_corpus_counts(blocks, length, shards) for length in range(2, model.order + 1)]

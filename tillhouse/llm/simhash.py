@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillhouse.llm.batches import bounded_slices, joined_bytes, offsets_of, ranges, run_openings, split_words, text_udf
-from tillhouse.llm.frames import distinct_rows, look_up, row_key, stored, text_of
+from tillhouse.llm.frames import distinct_rows, group_count, look_up, row_key, stored, text_of
 from tillhouse.operators.combine import union_all
 from tillhouse.operators.graph import connected_components
 
@@ -81,8 +81,7 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
 def linked_components(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Label each of the distinct values of ``fingerprint`` that has a near one with its ``component``."""
     cells = _cells(fingerprints.select("fingerprint"), simhash)
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(cells.count() // _GROUP_ROWS, 4 * partitions)
+    groups = group_count(cells, cells.count() // _GROUP_ROWS)
     grouped = cells.withColumn("group", F.pmod("cell", F.lit(groups))).groupBy("group")
     links = stored(grouped.applyInArrow(lambda rows: _spanning_links(rows, simhash), "a long, b long").distinct())
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
