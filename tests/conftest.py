@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.extracts import odd_tables, write_extract
-from tillhouse.session import local_session_builder, tune
+from tests.extracts import SCHEMAS, odd_tables, write_extract
+from tests.rows import values
+from tillhouse.session import local_session_builder
 from tillhouse.warehouse import Warehouse
 
 
@@ -17,7 +18,7 @@ def spark(tmp_path_factory):
     }
     session = local_session_builder(8, "6g").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
-    yield tune(session)
+    yield session
     session.stop()
 
 
@@ -28,6 +29,18 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path))
 
 
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Runs a query on an extract of just the given rows, and returns its rows sorted and rounded to six decimals."""
+
+    def run(query, **tables):
+        named = {name if name in SCHEMAS else f"bronze_{name}": rows for name, rows in tables.items()}
+        rows = values(query(spark, write_extract(tmp_path_factory.mktemp("extract"), **named)))
+        return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_extract():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

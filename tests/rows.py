@@ -31,6 +31,10 @@ def day(number: int) -> date:
     return date(2026, 3, number)
 
 
+def february(number: int) -> date:
+    return date(2026, 2, number)
+
+
 def noon_run(number: int) -> datetime:
     """The UTC time of that day's primary run."""
     return datetime.combine(day(number), time(7))

@@ -3,7 +3,16 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillhouse.session import checkpoint, concurrently, scratch_folder, shared_folder, tune
+from tillhouse.plans.rehearsals import store_history_load_by_header
+from tillhouse.session import (
+    LOCAL_SETTINGS,
+    SETTINGS,
+    checkpoint,
+    concurrently,
+    scratch_folder,
+    session_with,
+    shared_folder,
+)
 
 
 def test_checkpoints_and_scratch_tables_go_to_the_folder_that_the_session_names(spark):
@@ -22,12 +31,20 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster)
 
 
-def test_tuning_leaves_the_owners_settings_alone(spark):
+def test_a_query_leaves_the_callers_settings_alone(spark, odd_extract):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", "9m")
-    tune(session)
-    assert session.conf.get("spark.sql.files.openCostInBytes") == "9m"
-    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    for name in filter(session.conf.isModifiable, SETTINGS | LOCAL_SETTINGS):
+        session.conf.unset(name)
+    before = session.conf.getAll
+    store_history_load_by_header(session, odd_extract).count()
+    assert session.conf.getAll == before
+
+
+def test_a_second_session_starts_from_the_callers_runtime_settings(spark):
+    caller = session_with(spark, {"spark.sql.ansi.enabled": "false"})
+    second = session_with(caller, {"spark.sql.shuffle.partitions": 3})
+    assert second.conf.getAll == caller.conf.getAll | {"spark.sql.shuffle.partitions": "3"} != caller.conf.getAll
+    assert second.conf.get("spark.sql.ansi.enabled") == "false"
 
 
 def test_one_failing_step_does_not_cut_the_others_short(spark):

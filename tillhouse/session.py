@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Settings that must be made before a session starts.
-STARTUP_SETTINGS = {
+# The recommended settings. Apart from the time zone in which timestamps are shown, they affect only speed.
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A daily run compiles several hundred classes, and a catch-up needs the same ones for every day.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -21,10 +21,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
-}
-
-# Settings that a running session can still take. None of them changes a result.
-TUNING = {
     # Split a hot join key even where that costs the aggregation after the join another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached batch shrink to a few partitions.
@@ -36,7 +32,7 @@ TUNING = {
 }
 
 # More of them for the small inputs of one machine. They would do harm on a cluster.
-LOCAL_TUNING = {
+LOCAL_SETTINGS = {
     # A stock row compresses to about four bytes, so even a fraction of a megabyte is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     # Even a small shuffle is worth spreading if a file has to be opened for each of its dates.
@@ -48,7 +44,7 @@ LOCAL_TUNING = {
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partitions are left to the deployment."""
-    return SparkSession.builder.appName("tillhouse").config(map=STARTUP_SETTINGS)
+    return SparkSession.builder.appName("tillhouse").config(map=SETTINGS)
 
 
 def local_session_builder(cores: int, memory: str) -> SparkSession.Builder:
@@ -62,15 +58,15 @@ def local_session_builder(cores: int, memory: str) -> SparkSession.Builder:
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
     }
-    return session_builder().master(f"local[{cores}]").config(map=settings)
+    return session_builder().master(f"local[{cores}]").config(map=LOCAL_SETTINGS | settings)
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the tuning above to a session, except for the settings that its owner has made."""
-    for name, value in (TUNING | LOCAL_TUNING if _is_local(spark) else TUNING).items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A second session with all current settings of the first, and these on top. The first is left as it is."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import RUN_LOG_SCHEMA, TASK_RUNS_SCHEMA, Dataset
-from tillhouse.session import tune
 from tillhouse.sources.landing import LandingArchive, LandingFolder
 
 
@@ -14,7 +13,7 @@ class Extract:
     """Read-only access to the ``<name>.parquet`` exports under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.root = str(root).rstrip("/")
 
     def path(self, name: str) -> str:

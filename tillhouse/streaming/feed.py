@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import tune
+from tillhouse.session import session_with
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import COMMIT, Table
 
 # A stream commits one state store per shuffle partition in every batch. Totals per file or load need very few.
-STATE_PARTITIONS = 8
+_FEW_PARTITIONS = {"spark.sql.shuffle.partitions": 8}
 
 
 class ChangeFeed:
@@ -56,7 +56,7 @@ class ChangeFeed:
         start = max(self._last("reset"), head.replaced_through)
         if head.version <= max(start, self.position):
             return False
-        spark = _with_few_partitions(self.table.spark) if aggregate else self.table.spark
+        spark = session_with(self.table.spark, _FEW_PARTITIONS) if aggregate else self.table.spark
         commits = spark.readStream.schema(f"{head.schema}, {COMMIT} bigint").parquet(self.table.folder.path)
         rows = commits.where(F.col(COMMIT) > start).drop(COMMIT)
         writer = aggregate(rows).writeStream.outputMode("update") if aggregate else rows.writeStream
@@ -75,9 +75,3 @@ class ChangeFeed:
 
     def _last(self, marker: str) -> int:
         return max(map(int, self._state.names(marker)), default=0)
-
-
-def _with_few_partitions(spark: SparkSession) -> SparkSession:
-    session = tune(spark.newSession())
-    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-    return session
