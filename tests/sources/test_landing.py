@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.extracts import SCHEMAS
 from tests.rows import bag, day, frame, noon_run, values, write_file
@@ -10,7 +11,9 @@ from tillhouse.sources.layout import classify
 FILES = {
     "a/plain.csv": ["H1|H2", "1|x", "", "1|x", '"2|3"|\\', "#4", "H1|H2"],
     "a/odd [1] {2} 100%+*.csv": ["h", "é"],
-    "b/long.csv": ["H", *map(str, range(2000))],
+    "a/blanks.csv": ["H", "1", "  ", "\t", "2"],
+    "a/empty_header.csv": ["", "1", "2"],
+    "b/long.csv": ["H", *map(str, range(1000)), *[" ", "H", ""] * 400],
     "b/header_only.csv": ["H"],
     "b/empty.csv": [],
 }
@@ -32,6 +35,7 @@ def folder(spark, tmp_path):
     """A real folder, read by a session that cuts the long file into many splits."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    session.conf.set("spark.sql.files.maxPartitionNum", 2)
     for path, lines in FILES.items():
         write_file(tmp_path, path, lines, noon_run(2))
     return LandingFolder(session, str(tmp_path))
@@ -48,9 +52,14 @@ def test_every_kind_of_landing_gives_the_same_lines(request, kind):
     assert values(landing.files()) == [(path, noon_run(2)) for path in sorted(FILES)]
     assert bag(landing.headers(FILES)) == HEADERS
     assert bag(landing.records(FILES)) == RECORDS
+    assert bag(landing.lines(FILES)) == Counter((path, text) for path, lines in FILES.items() for text in lines)
     assert landing.records([]).isEmpty()
 
 
+def test_a_long_file_is_read_by_many_tasks(folder):
+    assert folder.records(["b/long.csv"]).select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_restored_files_have_their_lines_in_order(archive, tmp_path):
     archive.restore(str(tmp_path), FILES)
     assert {path: (tmp_path / path).read_text(encoding="utf-8").splitlines() for path in FILES} == FILES

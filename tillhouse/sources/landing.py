@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions.clock import to_utc
-from tillhouse.sources.delimited import CSV_OPTIONS, fields_by_position, text_schema
+from tillhouse.session import session_with
+from tillhouse.sources.delimited import fields_by_position
 from tillhouse.sources.folder import Folder, escape_glob
 
 # A large delivery may be a folder of part files under the file's name, each part with its own header.
 _PART = r"(?<=\.csv)(?:/part[-=][^/]*)+$"
 LINES_PER_PART = 500_000
+# Spark numbers the rows of each task from a multiple of this.
+_IDS_PER_TASK = 1 << 33
 
 
 class Landing(ABC):
@@ -88,25 +91,36 @@ class LandingFolder(Landing):
         return LandingFolder(self.spark, self.folder.path, self.arrivals())
 
     def lines(self, paths: Collection[str]) -> DataFrame:
-        return self._scan("text", paths).select(self._file_path(), "line_text")
+        return self.headers(paths).union(self._after_headers(paths))
 
     def headers(self, paths: Collection[str]) -> DataFrame:
-        first_blocks = self._scan("text", paths).where(F.col("_metadata.file_block_start") == 0)
-        numbered = first_blocks.select(self._file_path(), "line_text", F.monotonically_increasing_id().alias("order"))
-        return numbered.groupBy("file_path").agg(F.min_by("line_text", "order").alias("line_text"))
+        of_each_part = self._scan(paths).where("is_first")
+        return of_each_part.groupBy("file_path").agg(F.min_by("line_text", "part").alias("line_text"))
 
     def records(self, paths: Collection[str]) -> DataFrame:
-        # The CSV reader drops headers and blank lines even when a file is split over many tasks. With no
-        # separator and no quote it leaves each line whole, so a rejected line can be kept as it was sent.
-        whole_lines = self._scan("csv", paths, header=True, sep="\uffff", quote="")
-        return whole_lines.select(self._file_path(), "line_text")
+        return self._after_headers(paths).where(F.col("line_text") != "")
 
-    def fields(self, paths: Collection[str], dataset: Dataset) -> DataFrame:
-        return self._scan("csv", paths, text_schema(dataset), header=True, **CSV_OPTIONS).select(self._file_path(), "*")
+    def _after_headers(self, paths: Collection[str]) -> DataFrame:
+        return self._scan(paths).where(~F.col("is_first")).select("file_path", "line_text")
+
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        """Every line, and whether it ``is_first`` in its physical file.
 
-    def _scan(self, source: str, paths: Collection[str], schema: str = "line_text string", **options) -> DataFrame:
+        Files are read as text, because Spark's CSV reader drops lines of blanks and takes the first other line for
+        the header. With one split per task, a header is the first row of a task that starts at byte 0.
+        """
         literal_paths = [escape_glob(f"{self.folder.path}/{path}") for path in paths]
-        return self.spark.read.load(literal_paths, source, schema, recursiveFileLookup=True, **options)
+        lines = self._one_split_per_task.read.load(literal_paths, "text", "line_text string", recursiveFileLookup=True)
+        opens_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+        is_first = (opens_task & (F.col("_metadata.file_block_start") == 0)).alias("is_first")
+        return lines.select(self._file_path(), "line_text", is_first, F.col("_metadata.file_path").alias("part"))
+
+    @cached_property
+    def _one_split_per_task(self) -> SparkSession:
+        """A session that splits large files as usual, but finds a task full once it has opened one split."""
+        whole_task = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
+        settings = {"spark.sql.files.openCostInBytes": whole_task, "spark.sql.files.maxPartitionNum": 2**31 - 1}
+        return session_with(self.spark, settings)
 
     def _file_path(self) -> Column:
         # Spark reports a URI. Unlike in a URL query, a plus sign in it is just a plus sign.
