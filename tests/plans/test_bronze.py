@@ -50,6 +50,14 @@ def test_a_snapshot_is_replaced_only_by_a_usable_file_of_the_day(warehouse):
     assert [stores_after(number) for number in range(1, 8)] == [[1, 2]] * 6 + [[None, 7, 7]]
 
 
+def test_an_adopted_snapshot_is_not_replaced_by_an_older_one(spark, warehouse, tmp_path):
+    bronze(spark, STORE, store(3, load=3)).write.parquet(str(tmp_path / "export"))
+    adopt_bronze(warehouse.bronze(STORE), STORE, str(tmp_path / "export"))
+    deliver(warehouse, STORE, 2, store(2))
+    load_bronze(warehouse, noon_run(2), [STORE])
+    assert values(warehouse.bronze(STORE).read(), "store_id") == [3]
+
+
 def test_the_snapshot_of_an_evening_run_is_that_of_the_next_business_day(warehouse):
     deliver(warehouse, STORE, 1, store(1))
     deliver(warehouse, STORE, 2, store(2), at=afternoon_run(1))

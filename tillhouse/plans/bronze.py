@@ -6,9 +6,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, FACTS, Dataset
-from tillhouse.functions.clock import business_day, moment
+from tillhouse.functions.clock import business_date, business_day, moment
+from tillhouse.functions.retail import snapshot_date
+from tillhouse.functions.text import ISO_DATE
 from tillhouse.session import attempt_all
 from tillhouse.sources.delimited import accepted, fields_by_header
 from tillhouse.sources.landing import Landing
@@ -18,6 +21,8 @@ from tillhouse.warehouse import Warehouse
 
 # The note under which a fact table lists the files it holds. It is committed together with their rows.
 LOADED_FILES = "loaded_files"
+# The note under which a dimension names the day of its snapshot, so that an older one never takes its place.
+SNAPSHOT_DAY = "snapshot_day"
 
 # Makes rows that were written aside part of their table.
 _Commit = Callable[[], None]
@@ -27,7 +32,7 @@ def load_bronze(warehouse: Warehouse, run_at: datetime, datasets: Sequence[Datas
     """Load what has arrived by ``run_at``.
 
     A fact gains every daily file that was never loaded, however late it is. A dimension is replaced by the file
-    of the business day; if that is missing, late or has no readable line, the previous snapshot stays.
+    of the business day. The stored snapshot stays if it is newer, or if that file is missing, late or unreadable.
 
     The datasets are read side by side but take effect in the order given. An error therefore keeps the tables
     before it and leaves its own and all later ones as they were.
@@ -45,7 +50,9 @@ def load_bronze(warehouse: Warehouse, run_at: datetime, datasets: Sequence[Datas
 
 def reload_files(table: Table, landing: Landing, dataset: Dataset, paths: list[str], run_at: datetime) -> None:
     """Replace a table with the given files, loaded before or not. Its load history starts over with them."""
-    table.replace(read_files(landing, dataset, paths, run_at), {LOADED_FILES: paths})
+    days = [day[0] for path in paths if (day := re.match(ISO_DATE, path))]
+    notes = {LOADED_FILES: paths} if dataset in FACTS else {SNAPSHOT_DAY: max(days, default=None)}
+    table.replace(read_files(landing, dataset, paths, run_at), notes)
 
 
 def adopt_bronze(table: Table, dataset: Dataset, parquet_path: str) -> None:
@@ -53,10 +60,12 @@ def adopt_bronze(table: Table, dataset: Dataset, parquet_path: str) -> None:
 
     No change feed delivers adopted rows, so Silver must be rebuilt once afterwards.
     """
-    notes = {}
+    rows = table.spark.read.schema(dataset.bronze_schema).parquet(parquet_path)
     if dataset in FACTS:
-        rows = table.spark.read.schema(dataset.bronze_schema).parquet(parquet_path)
-        notes[LOADED_FILES] = sorted(file for (file,) in rows.select("_source_file").distinct().collect())
+        notes = {LOADED_FILES: sorted(file for (file,) in rows.select("_source_file").distinct().collect())}
+    else:
+        dated = rows.where(snapshot_date() <= business_date(F.col("_loaded_at")))
+        notes = {SNAPSHOT_DAY: dated.agg(F.max(snapshot_date()).cast("string")).first()[0]}
     table.adopt(parquet_path, notes)
 
 
@@ -81,8 +90,9 @@ def _stage_new_files(table: Table, landing: Landing, fact: Dataset, run_at: date
 
 
 def _stage_snapshot(table: Table, landing: Landing, dimension: Dataset, run_at: datetime) -> _Commit | None:
-    due = landing.find(re.escape(daily_path(dimension, business_day(run_at))), run_at)
-    if not due:
+    base, day = table.manifest(), business_day(run_at)
+    due = landing.find(re.escape(daily_path(dimension, day)), run_at)
+    if not due or day.isoformat() < (base.notes.get(SNAPSHOT_DAY) or ""):
         return None
     staged = table.stage(read_files(landing, dimension, due, run_at))
-    return partial(table.replace, staged) if table.has_rows(staged) else None
+    return partial(table.replace, staged, {SNAPSHOT_DAY: day.isoformat()}, base) if table.has_rows(staged) else None
