@@ -1,9 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import bag, day, frame, physical_plan
-from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.dedup import latest_per_key, latest_per_key_by_date, latest_per_key_clustered
 
 SCHEMA = "name string, day date, load bigint, value string"
 
@@ -27,3 +28,23 @@ def test_copies_are_thinned_out_before_the_only_shuffle(spark):
     plan = physical_plan(latest_per_key(spark.range(100).selectExpr("id % 2 AS name", "id"), ["name"], ["id"]))
     after_shuffle, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in after_shuffle and "WindowGroupLimit" in before_shuffle
+
+
+@pytest.fixture
+def skewed(spark):
+    """A third of the rows are copies of one key, and a third have no date."""
+    kind = F.col("id") % 3
+    name = F.when(kind > 0, F.col("id") % 3000)
+    dated = F.when(kind < 2, F.date_add(F.lit(day(1)), F.zeroifnull(name).cast("int") % 40))
+    return spark.range(0, 30_000, 1, 8).select(name.alias("name"), dated.alias("day"), "id")
+
+
+def test_clustered_forms_give_the_same_rows_and_spread_a_hot_date(spark, skewed):
+    key, expected = ["name", "day"], bag(latest_per_key(skewed, ["name", "day"], ["id"]))
+    assert bag(latest_per_key_clustered(skewed, key, ["id"], by=["name"], task_rows=1000)) == expected
+    by_date = latest_per_key_by_date(skewed, key, ["id"], "day", task_rows=1000)
+    assert bag(by_date) == expected
+
+    after_shuffle, before_shuffle = physical_plan(by_date).split("REPARTITION_BY_COL")
+    assert "_share" in after_shuffle and "pmod(hash(" in before_shuffle
+    assert "Partial" in before_shuffle and "LeftSemi" in before_shuffle

@@ -92,6 +92,24 @@ def test_a_refresh_follows_changed_new_and_removed_dimension_rows(built):
     refresh(built)
 
 
+@pytest.mark.parametrize(("renamed", "searched", "rewritten"), [("everywhere", 6, 30), ("once", 30, 1)])
+def test_history_is_searched_only_when_that_can_spare_most_of_it(warehouse, monkeypatch, renamed, searched, rewritten):
+    replace(warehouse, INVENTORY, stock("once", on=9), *[stock("everywhere", on=number) for number in range(1, 31)])
+    MartJob(warehouse, INVENTORY_HEALTH).refresh()
+    replace(warehouse, PRODUCT, product(renamed))
+    dates_read, search = [], MartJob._dates_showing
+
+    def recording(job, changes, dates):
+        dates_read.extend(dates)
+        return search(job, changes, dates)
+
+    monkeypatch.setattr(MartJob, "_dates_showing", recording)
+    MartJob(warehouse, INVENTORY_HEALTH).refresh()
+    health = gold_table(warehouse, INVENTORY_HEALTH)
+    assert (len(dates_read), len(health.dates_changed(1, health.manifest()))) == (searched, rewritten)
+    assert values(health.read().dropna(subset="brand"), "sku_id") == [renamed] * rewritten
+
+
 def test_a_refresh_survives_the_removal_of_the_versions_it_was_built_from(built):
     replace(built, INVENTORY, stock("B", on=5))
     replace(built, PRODUCT, product("B", brand="Renamed"))

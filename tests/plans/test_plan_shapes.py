@@ -5,11 +5,15 @@ import re
 import pytest
 
 from tests.rows import bronze, line, load, physical_plan, product, stock, store
+from tillhouse.analytics.queries import lost_sales_estimate, stock_movement_reconciliation
 from tillhouse.datasets import INVENTORY, PRODUCT, STORE, TRANSACTIONS
 from tillhouse.layers import StoredLayers, open_layers
 from tillhouse.plans.maintenance import rebuild
 from tillhouse.plans.silver import merge_into_silver
+from tillhouse.reports.loads import merge_audit
+from tillhouse.session import cached, session_with
 from tillhouse.sources.table import Table
+from tillhouse.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -28,6 +32,17 @@ def plans(warehouse, monkeypatch):
     return seen
 
 
+def shuffles_above(rows, column):
+    """For each file scan that reads the column, the number of shuffles between it and the result."""
+    counts, ancestors = [], []
+    for step in physical_plan(rows).splitlines():
+        depth = len(step) - len(step.lstrip(" :+-"))
+        ancestors = [(level, text) for level, text in ancestors if level < depth] + [(depth, step)]
+        if "FileScan" in step and column in step:
+            counts.append(sum("Exchange" in text for _, text in ancestors))
+    return counts
+
+
 def test_the_stock_mart_needs_no_shuffle_and_sales_are_summed_before_their_join(plans):
     plan, clustered = plans["gold/inventory_health"]
     assert clustered and "Exchange hashpartitioning" not in plan
@@ -51,3 +66,34 @@ def test_the_latest_stock_is_read_from_one_partition(warehouse, plans):
 def test_copies_are_compared_only_up_to_the_last_column_that_is_needed(spark, odd_extract):
     plan = physical_plan(open_layers(spark, odd_extract).stock_rows())
     assert "channel_desc" in plan and "intransit_qty" not in plan
+
+
+def test_the_inventory_is_rebuilt_with_one_shuffle_and_one_sort(plans):
+    plan, clustered = plans["silver/inventory"]
+    assert clustered and plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("query", [lost_sales_estimate, stock_movement_reconciliation])
+def test_stock_meets_its_sales_after_a_single_shuffle(spark, odd_extract, query):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    assert shuffles_above(query(session, odd_extract), "onhand_qty") == [1]
+
+
+def test_the_merge_audit_shuffles_the_keys_once(spark, odd_extract):
+    plan = physical_plan(merge_audit(open_layers(spark, odd_extract).bronze(INVENTORY), INVENTORY))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*sku_id", plan)) == 1
+
+
+def test_the_search_for_moved_lines_can_skip_old_files_even_for_null_ids(spark, warehouse, plans, monkeypatch):
+    searches = []
+
+    def recording(rows):
+        searches.append(physical_plan(rows))
+        return cached(rows)
+
+    monkeypatch.setattr("tillhouse.operators.upsert.cached", recording)
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": 1000})
+    batch = bronze(session, TRANSACTIONS, line("R5", load=3), line(None, load=3))
+    merge_into_silver(Warehouse(session, warehouse.root).silver(TRANSACTIONS), batch, TRANSACTIONS)
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", searches[-1])
+    assert "IsNull(transaction_id),And(GreaterThanOrEqual(_loaded_at,2026-03-03T07:00)" in pushed

@@ -1,8 +1,9 @@
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.rows import deliver, line, load, product, stock, store, values
+from tests.rows import deliver, line, load, product, stock, store, values, write_file
 from tillhouse.cli import REHEARSALS, REPORTS, main
 from tillhouse.datasets import INVENTORY, PRODUCT, STORE, TRANSACTIONS
 from tillhouse.plans.maintenance import stored_tables
@@ -25,11 +26,13 @@ def test_a_day_of_operations(spark, warehouse, run, capsys):
 
     load(warehouse, INVENTORY, stock("skipped by the reset", load=3))
     assert (run("reset-feed", "inventory"), run("stream", "silver"), run("verify")) == (0, 0, 1)
+    assert values(warehouse.table("quality/silver_drift").read(), "table_name", "missing_keys") == [("inventory", 1)]
     assert (run("rebuild"), run("verify")) == (0, 0)
     assert "inventory_health" in capsys.readouterr().out
 
     assert run("unused") == 0
     rebuilt = [table for (layer, _), table in stored_tables(warehouse).items() if layer != "bronze"]
+    rebuilt.append(warehouse.table("quality/silver_drift"))
     assert capsys.readouterr().out.splitlines() == sorted(f"{table.folder.path}/commit=00000001" for table in rebuilt)
 
 
@@ -44,6 +47,16 @@ def test_reports_take_their_dates_from_the_command_line(run, odd_extract, capsys
     assert run("report", "landing_delivery_check", "--set", "unknown", "2026-03-09", root=odd_extract) == 1
 
 
+def test_a_delivery_report_reads_an_outside_folder_and_counts_from_today(spark, warehouse, run, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.layers.utc_now", lambda: datetime(2031, 7, 9, 20))
+    outside, output = str(tmp_path / "outside"), str(tmp_path / "output")
+    write_file(outside, "2031-07-10/Store/Store_20310710.csv", ["header", "one"], datetime(2031, 7, 9, 19))
+    assert run("report", "landing_delivery_check", "--landing", outside, "--output", output) == 0
+    report = spark.read.parquet(output)
+    assert set(values(report, "file_date")) == {date(2031, 7, number) for number in range(6, 11)}
+    assert values(report.where("data_lines > 0"), "file_date", "delivery") == [(date(2031, 7, 10), "PRIMARY")]
+
+
 def test_the_readme_names_every_report_and_rehearsal():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in REPORTS | REHEARSALS if f"`{name}`" not in readme] == []

@@ -35,6 +35,7 @@ def stored_root(spark, odd_extract):
         "file_header_check",
         "gold_revenue_reconciliation",
         "landing_file_catalog",
+        "lost_sales_estimate",
         "missing_business_dates",
         "month_end_stock_value",
         "product_price_history",

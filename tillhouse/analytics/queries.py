@@ -1,12 +1,11 @@
 """The analyses by name. Each takes the root of a warehouse or of an extract and reads what it needs from there."""
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, estimates, history, productivity, sales, stock, stores
 from tillhouse.datasets import INVENTORY, PRODUCT, STORE, TRANSACTIONS
-from tillhouse.defaults import BATCH_START
 from tillhouse.functions.clock import month_start, week_start
 from tillhouse.layers import open_layers
 from tillhouse.operators.combine import union_all
@@ -64,9 +63,11 @@ def fulfilment_flows(spark: SparkSession, root: str) -> DataFrame:
     return stores.fulfilment_flows(open_layers(spark, root).sale_lines("order_fulfillment_method"))
 
 
-def sales_restatements(spark: SparkSession, root: str, reported_at: datetime = BATCH_START) -> DataFrame:
-    """The already reported daily store figures that later loads changed."""
-    return stores.restatements(open_layers(spark, root).bronze(TRANSACTIONS), reported_at)
+def sales_restatements(spark: SparkSession, root: str, reported_at: datetime | None = None) -> DataFrame:
+    """The already reported daily store figures that later loads changed, by default those of the last three days."""
+    layers = open_layers(spark, root)
+    reported_at = reported_at or datetime.combine(layers.today() - timedelta(days=2), time.min)
+    return stores.restatements(layers.bronze(TRANSACTIONS), reported_at)
 
 
 def like_store_chains(spark: SparkSession, root: str) -> DataFrame:
@@ -88,14 +89,14 @@ def stockout_spells(spark: SparkSession, root: str) -> DataFrame:
 def lost_sales_estimate(spark: SparkSession, root: str) -> DataFrame:
     """The units that each position failed to sell on days that it opened without stock."""
     layers = open_layers(spark, root)
-    return stock.lost_sales(layers.stock_rows(), layers.sale_lines(), layers.latest_stock_date())
+    return stock.lost_sales(layers.stock_by_position(), layers.sale_lines(), layers.latest_stock_date())
 
 
 def stock_movement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The changes in stock that receipts and sales do not explain: shrinkage or missing data."""
     layers = open_layers(spark, root)
     columns = ("transaction_date", "channel_id", "sku_id", "store_id_fullfilled", "quantity_sold")
-    return stock.unexplained_movements(layers.stock_rows("receipts_qty"), layers.silver(TRANSACTIONS, *columns))
+    return stock.unexplained_movements(layers.stock_by_position("receipts_qty"), layers.silver(TRANSACTIONS, *columns))
 
 
 def inventory_gap_fill(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import POSITION
+from tillhouse.datasets import POSITION, SOLD_FROM
 from tillhouse.functions.clock import week_start
 from tillhouse.functions.measures import percent, total
 from tillhouse.functions.retail import store_code
@@ -16,9 +16,6 @@ from tillhouse.operators.calendar import carry_forward
 
 COVER_WINDOW_DAYS = 28
 
-# A sale draws on the stock of the store that fulfils it, which it names by code.
-_SOLD_FROM = ["channel_id", "sku_id", "fulfilling_code"]
-
 # Windows sort by their partition columns in this order, and a sort is fastest with the most varied one first.
 _POSITION_ORDER = ("sku_id", "store_id", "channel_id")
 
@@ -27,11 +24,12 @@ def cover_days(stock: DataFrame, lines: DataFrame, day: date | None) -> DataFram
     """The stock rows of ``day``, with the days that each lasts at its rate of sale over the last four weeks."""
     last = F.lit(day).cast("date")
     recent = lines.where(F.col("transaction_date").between(F.date_sub(last, COVER_WINDOW_DAYS - 1), last))
-    sold = recent.groupBy(*_SOLD_FROM).agg(F.sum("units").alias("units_28d"))
+    sold = recent.groupBy(*SOLD_FROM).agg(F.sum("units").alias("units_28d"))
     cover = F.try_divide(F.greatest("onhand_qty", F.lit(0)) * float(COVER_WINDOW_DAYS), "units_28d")
     return (
-        _with_code(stock.where(F.col("inventory_date") == last))
-        .join(sold, _SOLD_FROM, "left")
+        stock.where(F.col("inventory_date") == last)
+        .withColumn("fulfilling_code", store_code("store_id"))
+        .join(sold, SOLD_FROM, "left")
         .fillna({"units_28d": 0})
         .select(*stock.columns, "units_28d", cover.alias("cover_days"))
     )
@@ -62,20 +60,20 @@ def stockout_spells(stock: DataFrame) -> DataFrame:
 def lost_sales(stock: DataFrame, lines: DataFrame, last_day: date | None) -> DataFrame:
     """The units that each position would have sold on days it opened empty, at its rate on days it had stock.
 
-    Stock at the end of one day opens the next; days after ``last_day`` have not happened yet.
+    Stock at the end of one day opens the next; days after ``last_day`` have not happened yet. ``stock`` is expected
+    as ``Layers.stock_by_position`` gives it, and is not shuffled again.
     """
-    openings = _with_code(stock.where(F.col("inventory_date") < F.lit(last_day).cast("date")))
-    sold = lines.groupBy(*_SOLD_FROM, "transaction_date").agg(F.sum("units").alias("units"))
-    stocked = F.col("onhand_qty") > 0
+    openings = stock.where(F.col("inventory_date") < F.lit(last_day).cast("date"))
+    stocked, units = F.col("onhand_qty") > 0, F.col("sold")[F.date_add("inventory_date", 1)]
     return (
-        openings.withColumn("transaction_date", F.date_add("inventory_date", 1))
-        .join(sold, [*_SOLD_FROM, "transaction_date"], "left")
-        .groupBy(*POSITION)
+        openings.join(_sold_by_day(lines, "units"), SOLD_FROM, "left")
+        .groupBy(*POSITION, "fulfilling_code")
         .agg(
             F.count_if(stocked).alias("stocked_days"),
             F.count_if(F.col("onhand_qty") == 0).alias("empty_days"),
-            total(F.when(stocked, F.col("units"))).alias("stocked_units"),
+            total(F.when(stocked, units)).alias("stocked_units"),
         )
+        .drop("fulfilling_code")
         .where((F.col("stocked_days") > 0) & (F.col("empty_days") > 0))
         .withColumn("lost_units", F.try_divide(F.col("stocked_units") * F.col("empty_days"), "stocked_days"))
     )
@@ -84,26 +82,22 @@ def lost_sales(stock: DataFrame, lines: DataFrame, last_day: date | None) -> Dat
 def unexplained_movements(stock: DataFrame, transactions: DataFrame) -> DataFrame:
     """The days on which receipts and net sales do not account for a position's change in stock.
 
-    ``stock`` needs ``receipts_qty``. Every Silver line counts, since returns and faulty lines move stock too.
+    Every Silver line counts, since returns and faulty lines move stock too. ``stock`` is expected with
+    ``receipts_qty`` as ``Layers.stock_by_position`` gives it, and is not shuffled again.
     """
-    yesterday = F.lag(F.struct("inventory_date", "onhand_qty")).over(_days_of_position())
-    sold = transactions.groupBy(
-        "channel_id",
-        "sku_id",
-        store_code("store_id_fullfilled").alias("fulfilling_code"),
-        F.col("transaction_date").alias("inventory_date"),
-    ).agg(F.sum("quantity_sold").alias("net_sold_qty"))
+    days = Window.partitionBy(*SOLD_FROM, "store_id").orderBy("inventory_date")
+    sold = _sold_by_day(transactions.withColumn("fulfilling_code", store_code("store_id_fullfilled")), "quantity_sold")
     unexplained = F.col("closing_qty") - F.col("opening_qty") - F.col("received_qty") + F.col("net_sold_qty")
     return (
-        _with_code(stock.withColumn("yesterday", yesterday))
+        stock.withColumn("yesterday", F.lag(F.struct("inventory_date", "onhand_qty")).over(days))
         .where(F.col("yesterday.inventory_date") == F.date_sub("inventory_date", 1))
-        .join(sold, [*_SOLD_FROM, "inventory_date"], "left")
+        .join(sold, SOLD_FROM, "left")
         .select(
             *POSITION,
             "inventory_date",
             F.col("yesterday.onhand_qty").alias("opening_qty"),
             F.zeroifnull("receipts_qty").alias("received_qty"),
-            F.zeroifnull("net_sold_qty").alias("net_sold_qty"),
+            F.zeroifnull(F.col("sold")[F.col("inventory_date")]).alias("net_sold_qty"),
             F.col("onhand_qty").alias("closing_qty"),
         )
         .withColumn("unexplained_qty", unexplained)
@@ -171,5 +165,8 @@ def _days_of_position() -> WindowSpec:
     return Window.partitionBy(*_POSITION_ORDER).orderBy("inventory_date")
 
 
-def _with_code(stock: DataFrame) -> DataFrame:
-    return stock.withColumn("fulfilling_code", store_code("store_id"))
+def _sold_by_day(lines: DataFrame, quantity: str) -> DataFrame:
+    """One row per place sold from, with a map ``sold`` of its days, so that the date need not be a join key."""
+    days = lines.dropna(subset="transaction_date").groupBy(*SOLD_FROM, "transaction_date")
+    entries = F.collect_list(F.struct("transaction_date", quantity))
+    return days.agg(F.sum(quantity).alias(quantity)).groupBy(*SOLD_FROM).agg(F.map_from_entries(entries).alias("sold"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import queries as analytics
 from tillhouse.datasets import FACTS
 from tillhouse.functions.clock import utc_now
+from tillhouse.layers import StoredLayers
 from tillhouse.models import queries as models
 from tillhouse.operators.combine import labelled, union_all
 from tillhouse.plans import daily, maintenance
@@ -18,7 +19,7 @@ from tillhouse.plans import rehearsals as job_rehearsals
 from tillhouse.plans.silver import merge_pending
 from tillhouse.reports import queries as reports
 from tillhouse.reports.quality import drift
-from tillhouse.session import cached, local_session_builder, session_builder
+from tillhouse.session import local_session_builder, session_builder
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.streaming import monitors, sales, stock
 from tillhouse.streaming import rehearsals as stream_rehearsals
@@ -117,12 +118,12 @@ def _status(warehouse: Warehouse, _: argparse.Namespace) -> bool:
     return True
 
 
-def _verify(warehouse: Warehouse, _: argparse.Namespace) -> bool:
-    """Check that each Silver fact holds the latest load of every key exactly once."""
+def _verify(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Check that each Silver fact holds the latest load of every key once; findings go to quality/silver_drift."""
     checks = {fact.name: drift(warehouse.bronze(fact).read(), warehouse.silver(fact).read(), fact) for fact in FACTS}
-    with cached(labelled(checks, "table_name")) as findings:
-        _show(findings)
-        return findings.isEmpty()
+    findings = StoredLayers(warehouse).keep("quality/silver_drift", labelled(checks, "table_name"))
+    _put_out(findings, args)
+    return findings.isEmpty()
 
 
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> bool:
@@ -144,21 +145,29 @@ def _rehearse(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 
 def _run_query(query: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> bool:
-    kinds = {name: kind for name, kind in inspect.get_annotations(query).items() if kind in (date, datetime)}
+    hints = inspect.get_annotations(query)
+    kinds = {name: kind for name, hint in hints.items() for kind in (date, datetime) if hint in (kind, kind | None)}
     settings = dict(args.set)
     if not settings.keys() <= kinds.keys():
         print(f"{args.name} can be given: {', '.join(kinds) or 'nothing'}")
         return False
-    result = query(spark, args.root, **{name: kinds[name].fromisoformat(text) for name, text in settings.items()})
+    arguments = {name: kinds[name].fromisoformat(text) for name, text in settings.items()}
+    if "landing_path" in hints:
+        arguments["landing_path"] = args.landing
+    _put_out(query(spark, args.root, **arguments), args)
+    return True
+
+
+def _put_out(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        result.write.parquet(args.output)
+        rows.write.parquet(args.output)
     else:
-        _show(result)
-    return True
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(50, truncate=60)
+    """Print the first rows with their values whole. Spark adds a line if there are more."""
+    rows.show(50, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -189,10 +198,12 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream).add_argument("name", choices=_STREAMS)
     command("reset-feed", _reset_feed).add_argument("fact", choices=_FACTS)
     command("status", _status)
-    command("verify", _verify)
+    verify = command("verify", _verify)
     command("unused", _unused)
-    for sub, queries in ((command("report", _report), REPORTS), (command("rehearse", _rehearse), REHEARSALS)):
+    report, rehearse = command("report", _report, reads_files=True), command("rehearse", _rehearse)
+    for sub, queries in ((report, REPORTS), (rehearse, REHEARSALS)):
         sub.add_argument("name", choices=queries, metavar="NAME", help=", ".join(queries))
         sub.add_argument("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "DATE"))
+    for sub in (verify, report, rehearse):
         sub.add_argument("--output", help="a new folder for the whole result as Parquet (default: print its head)")
     return parser

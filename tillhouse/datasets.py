@@ -13,6 +13,8 @@ SOURCE_TIMESTAMPS = ("created_timestamp", "updated_timestamp")
 
 # One SKU in one store on one sales channel: the thing whose stock is counted every day.
 POSITION = ("channel_id", "sku_id", "store_id")
+# A sale draws on the stock of the store that fulfils it, which it names by code.
+SOLD_FROM = ["sku_id", "fulfilling_code", "channel_id"]
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,12 @@
-"""The dates that rehearsals and reports use unless given others. They fit an extract taken on 2026-03-01."""
+"""The dates that are used on an extract unless others are given. Reports on a warehouse count from today instead."""
 
 from datetime import date, datetime
 
 from tillhouse.functions.clock import FALLBACK_TIME, PRIMARY_TIME, days_between, planned_run
 
+# The day of the extract's last load.
+EXTRACT_DAY = date(2026, 3, 1)
+
 # The days whose files were delivered after the extract's last load, and the runs planned for them.
 FIRST_DAY, LAST_DAY = date(2026, 3, 2), date(2026, 3, 6)
 PRIMARY_RUNS = tuple(planned_run(day, PRIMARY_TIME) for day in days_between(FIRST_DAY, LAST_DAY))
@@ -16,6 +19,3 @@ BATCH_START = datetime(2026, 2, 27)
 
 # Loads before this moment are the backlog that a feed reset discards.
 FEED_RESET = datetime(2026, 2, 1)
-
-# The last day that a model may learn from. The week after it is held out to test the model.
-LAST_TRAINING_DAY = date(2026, 2, 21)

@@ -2,21 +2,24 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import DATASETS, INVENTORY, PRODUCT, TRANSACTIONS, Dataset
+from tillhouse.datasets import DATASETS, INVENTORY, PRODUCT, SOLD_FROM, TRANSACTIONS, Dataset
+from tillhouse.defaults import EXTRACT_DAY, FIRST_DAY, LAST_DAY
+from tillhouse.functions.clock import business_day, utc_now
 from tillhouse.functions.retail import any_null, counts_as_sale, store_code
+from tillhouse.operators.dedup import latest_per_key_clustered
 from tillhouse.plans.gold import gold_table, stage_mart
 from tillhouse.plans.marts import Mart
-from tillhouse.plans.silver import STAGED_AT, to_silver
+from tillhouse.plans.silver import STAGED_AT, to_silver, to_silver_by_date
 from tillhouse.session import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.folder import Folder
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.landing import Landing, LandingFolder
 from tillhouse.sources.layout import daily_pattern, history_pattern
 from tillhouse.warehouse import Warehouse
 
@@ -31,6 +34,18 @@ class Layers(ABC):
 
     warehouse: Warehouse
 
+    @abstractmethod
+    def today(self) -> date:
+        """The business day from which reports count their default dates."""
+
+    def delivery_days(self) -> tuple[date, date]:
+        """The first and last of the five days whose deliveries are checked by default."""
+        return self.today() - timedelta(days=4), self.today()
+
+    def last_training_day(self) -> date:
+        """The day up to which models learn by default. Facts reach yesterday, so a whole week is left to test on."""
+        return self.today() - timedelta(days=8)
+
     @abstractmethod
     def landing(self) -> Landing:
         """The delivered files."""
@@ -96,6 +111,10 @@ class Layers(ABC):
         required = (*INVENTORY.key, "onhand_qty")
         return self.silver(INVENTORY, *required, *extra).where(~any_null(*required))
 
+    def stock_by_position(self, *extra: str) -> DataFrame:
+        """The stock rows with their ``fulfilling_code``, partitioned by the columns on which sales meet them."""
+        return self.stock_rows(*extra).withColumn("fulfilling_code", store_code("store_id")).repartition(*SOLD_FROM)
+
     def closing_dates(self, period: Callable[[str], Column] | None = None) -> list[date]:
         """The last date with stock rows in each period, such as ``week_start``, or in all of history.
 
@@ -127,6 +146,9 @@ class StoredLayers(Layers):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    def today(self) -> date:
+        return business_day(utc_now())
+
     def landing(self) -> Landing:
         return self.warehouse.landing.listed()
 
@@ -162,6 +184,12 @@ class ExtractLayers(Layers):
     def warehouse(self) -> Warehouse:
         return Warehouse.scratch(self.extract.spark)
 
+    def today(self) -> date:
+        return EXTRACT_DAY
+
+    def delivery_days(self) -> tuple[date, date]:
+        return FIRST_DAY, LAST_DAY
+
     def landing(self) -> Landing:
         return self.extract.landing()
 
@@ -181,10 +209,22 @@ class ExtractLayers(Layers):
     def silver(self, dataset: Dataset, *columns: str) -> DataFrame:
         return to_silver(self.bronze(dataset), dataset, columns)
 
+    def stock_by_position(self, *extra: str) -> DataFrame:
+        """The current copies are chosen in the same shuffle."""
+        columns = ("onhand_qty", *extra)
+        rows = self.bronze(INVENTORY).dropna(subset=INVENTORY.key).withColumn("fulfilling_code", store_code("store_id"))
+        key = [*SOLD_FROM, "store_id", "inventory_date"]
+        current = latest_per_key_clustered(rows, key, INVENTORY.precedence_for(columns), by=SOLD_FROM)
+        return current.dropna(subset="onhand_qty").select(*INVENTORY.key, *columns, "fulfilling_code")
+
     def gold(self, mart: Mart) -> DataFrame:
         table = gold_table(self.warehouse, mart)
         if table.version == 0:
-            table.replace(stage_mart(table, mart, self.silver(mart.fact, *mart.fact_columns), self.dimensions(mart)))
+            if mart.aggregates:
+                facts = self.silver(mart.fact, *mart.fact_columns)
+            else:
+                facts = to_silver_by_date(self.bronze(mart.fact), mart.fact)
+            table.replace(stage_mart(table, mart, facts, self.dimensions(mart)))
         return table.read()
 
     def figures(self, mart: Mart) -> DataFrame:
@@ -195,8 +235,10 @@ class ExtractLayers(Layers):
         return [self.silver(lookup.dimension, *lookup.columns) for lookup in mart.lookups]
 
 
-def open_layers(spark: SparkSession, root: str) -> Layers:
-    """The layers under ``root``, which holds either a warehouse or an extract."""
+def open_layers(spark: SparkSession, root: str, landing_path: str | None = None) -> Layers:
+    """The layers under ``root``: an extract, or a warehouse, whose files may be delivered to a ``landing_path``."""
+    if landing_path:
+        return StoredLayers(Warehouse(spark, root, LandingFolder(spark, landing_path)))
     if {"bronze", "landing"} & set(Folder(spark, str(root)).names()):
         return StoredLayers(Warehouse(spark, root))
     return ExtractLayers(Extract(spark, root))

@@ -6,25 +6,26 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import STORE
-from tillhouse.defaults import LAST_TRAINING_DAY
 from tillhouse.layers import Layers, open_layers
 from tillhouse.models import assortment, demand, elasticity, segments, stockout_risk, transfers
 
 logger = logging.getLogger(__name__)
 
 
-def sku_demand_forecast(spark: SparkSession, root: str, last_training_day: date = LAST_TRAINING_DAY) -> DataFrame:
+def sku_demand_forecast(spark: SparkSession, root: str, last_training_day: date | None = None) -> DataFrame:
     """Each SKU's forecast units for a held-out week. The errors go to the table ``models/demand_errors``."""
     layers = open_layers(spark, root)
-    forecast = demand.forecast_demand(layers.sale_lines(), last_training_day + timedelta(days=1))
+    test_start = (last_training_day or layers.last_training_day()) + timedelta(days=1)
+    forecast = demand.forecast_demand(layers.sale_lines(), test_start)
     _report(layers, "models/demand_errors", demand.forecast_errors(forecast))
     return forecast
 
 
-def stockout_risk_scores(spark: SparkSession, root: str, scoring_day: date = LAST_TRAINING_DAY) -> DataFrame:
+def stockout_risk_scores(spark: SparkSession, root: str, scoring_day: date | None = None) -> DataFrame:
     """Each position's risk of running out in a held-out week. Its AUC goes to ``models/stockout_ranking``."""
     layers = open_layers(spark, root)
-    scores = stockout_risk.score_stockout_risk(layers.stock_rows(*stockout_risk.STOCK_COLUMNS), scoring_day)
+    stock = layers.stock_rows(*stockout_risk.STOCK_COLUMNS)
+    scores = stockout_risk.score_stockout_risk(stock, scoring_day or layers.last_training_day())
     _report(layers, "models/stockout_ranking", stockout_risk.ranking_quality(scores))
     return scores
 

@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import broadcast_if_small
+from tillhouse.session import checkpoint
+
+ROWS_PER_TASK = 2_000_000
+# Sizes are judged from a sample with so many rows per task. A key that would fill a tenth of a task is hot.
+_SAMPLED_PER_TASK = 200
+_HOT_IN_SAMPLE = _SAMPLED_PER_TASK // 10
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The greatest row of each key by the ``precedence`` columns. Nulls rank lowest and equal each other.
@@ -12,10 +20,57 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
     Spark applies the rank filter on both sides of the shuffle, so a key with very many copies sends at most
     one row per input task.
     """
-    order = [F.desc_nulls_last(name) for name in precedence if name not in key]
-    copies = Window.partitionBy("_digest", *key).orderBy(*order)
-    ranked = rows.withColumn("_digest", _digest(rows, key)).withColumn("_rank", F.row_number().over(copies))
-    return ranked.where(F.col("_rank") == 1).drop("_digest", "_rank")
+    return _greatest(rows.withColumn("_digest", _digest(rows, key)), ["_digest", *key], precedence).drop("_digest")
+
+
+def latest_per_key_clustered(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], by: Sequence[str], task_rows: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The same rows as ``latest_per_key``, but left partitioned ``by`` a part of the key for the next steps."""
+    thinned = _thin_hot_keys(rows, key, precedence, _sampled_copies(rows, key, task_rows))
+    return _greatest(thinned.repartition(*by), key, precedence)
+
+
+def latest_per_key_by_date(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], date_column: str, task_rows: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The same rows as ``latest_per_key``, for a key that includes a date, ready to be written by date in key order.
+
+    One shuffle and one sort serve both ends. A date goes to one task, or by key to as many as its size needs.
+    """
+    sample, is_hot = _sampled_copies(rows, key, task_rows), F.col("count") >= _HOT_IN_SAMPLE
+    day = F.coalesce(F.unix_date(date_column), F.lit(-(2**31)))
+    tasks = F.ceil(F.sum(F.when(is_hot, 1).otherwise(F.col("count"))) / _SAMPLED_PER_TASK)
+    dates = sample.groupBy(day.alias("day")).agg(tasks.alias("tasks"), F.bool_or(is_hot).alias("has_hot")).collect()
+    if any(each.has_hot for each in dates):
+        rows = _thin_hot_keys(rows, key, precedence, sample)
+    # Rounding up to powers of two leaves few cases to test per row, however many dates there are.
+    shares = F.lit(1)
+    for bits in range((max((each.tasks for each in dates), default=1) - 1).bit_length()):
+        shares = F.when(day.isin([each.day for each in dates if each.tasks > 1 << bits]), 2 << bits).otherwise(shares)
+    dealt = rows.withColumn("_share", F.pmod(F.hash(*key), shares)).repartition(date_column, "_share")
+    return _greatest(dealt, [*dict.fromkeys([date_column, *key]), "_share"], precedence).drop("_share")
+
+
+def _greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    copies = Window.partitionBy(*key).orderBy(*[F.desc_nulls_last(name) for name in precedence if name not in key])
+    return rows.withColumn("_rank", F.row_number().over(copies)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def _sampled_copies(rows: DataFrame, key: Sequence[str], task_rows: int) -> DataFrame:
+    """The ``count`` of each key in a sample. It only shapes the plan, and never changes a result."""
+    return rows.select(*key).sample(min(_SAMPLED_PER_TASK / task_rows, 1.0), seed=0).groupBy(*key).count()
+
+
+def _thin_hot_keys(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], sample: DataFrame) -> DataFrame:
+    """The rows, with each hot key cut down to its greatest copy by a shuffle that no other row takes part in."""
+    digest = F.xxhash64(*key).alias("_hot")
+    hot = sample.where(F.col("count") >= _HOT_IN_SAMPLE).select(digest)
+    if hot.isEmpty():
+        return rows
+    hot, marked = broadcast_if_small(checkpoint(hot)), rows.select("*", digest)
+    greatest = latest_per_key(marked.join(hot, "_hot", "left_semi"), key, precedence)
+    return marked.join(hot, "_hot", "left_anti").union(greatest).drop("_hot")
 
 
 def _digest(rows: DataFrame, key: Sequence[str]) -> Column:

@@ -1,6 +1,7 @@
 """Gold: the stored marts, kept in step with stored Silver."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,26 +15,29 @@ from tillhouse.warehouse import Warehouse
 
 # The note under which a mart lists the version of each table that it was built from.
 _BUILT_FROM = "built_from"
+# About so many dates, spread over the history, tell whether a changed dimension row shows nearly everywhere.
+SAMPLED_DATES = 6
 
 
 def gold_table(warehouse: Warehouse, mart: Mart) -> Table:
     return warehouse.table(f"gold/{mart.name}", date_column=mart.fact.date_column if mart.partitioned else None)
 
 
-def stage_mart(
-    target: Table, mart: Mart, facts: DataFrame, dimensions: Sequence[DataFrame], facts_clustered: bool = False
-) -> Staged:
-    """Build a mart and write it aside. ``facts_clustered`` says that each task reads only a few dates.
+def stage_mart(target: Table, mart: Mart, facts: DataFrame, dimensions: Sequence[DataFrame]) -> Staged:
+    """Build a mart and write it aside.
 
-    A row-level mart is much wider than its facts. If its dimensions are measured to fit in memory, the facts are
-    brought together by date while still narrow, or not moved at all, and no wide row is ever shuffled. Larger
-    dimensions are joined by shuffle, where Spark splits the hot keys.
+    A row-level mart is much wider than its facts, which must come with only a few dates in each task. If its
+    dimensions are measured to fit in memory, no row is then shuffled. Larger dimensions are joined by shuffle, where
+    Spark splits the hot keys.
     """
     attributes = [dimension.select(*lookup.columns) for lookup, dimension in zip(mart.lookups, dimensions)]
-    if mart.aggregates or not all(concurrently(target.spark, [partial(fits_broadcast, rows) for rows in attributes])):
+    if mart.aggregates:
         return target.stage(mart.build(facts, *attributes))
-    by_date = facts if facts_clustered else target.cluster(facts)
-    return target.stage(mart.build(by_date, *map(F.broadcast, attributes)), clustered=True)
+    with ExitStack() as caches:
+        attributes = [caches.enter_context(cached(rows)) for rows in attributes]
+        if not all(concurrently(target.spark, [partial(fits_broadcast, rows) for rows in attributes])):
+            return target.stage(mart.build(facts, *attributes))
+        return target.stage(mart.build(facts, *map(F.broadcast, attributes)), clustered=True)
 
 
 class MartJob:
@@ -59,16 +63,16 @@ class MartJob:
         """Reach the result of ``rebuild`` by computing only the dates that would come out differently.
 
         These are the dates on which facts changed since the last build, and those that have a fact whose
-        store or product attributes changed. A mart with no such build to go by is rebuilt.
+        store or product attributes changed. A mart with no such build to go by is rebuilt. So, in effect, is one in
+        which most dates show a changed attribute, since finding the few others would cost more than it saves.
         """
         built_from = self._base.notes.get(_BUILT_FROM, {})
         if not self._can_start_from(built_from):
             self.rebuild()
         elif built_from != self._versions:
-            dates = self._facts.dates_changed(built_from[self._facts.folder.path], self._heads[self._facts])
-            for lookup, table in self._dimensions.items():
-                dates |= self._dates_described_differently(lookup, table.manifest(built_from[table.folder.path]))
-            self._restate(dates)
+            head = self._heads[self._facts]
+            due = self._facts.dates_changed(built_from[self._facts.folder.path], head)
+            self._restate(due | self._dates_described_differently(built_from, head.dates - due))
 
     def _can_start_from(self, built_from: dict[str, int]) -> bool:
         same_tables = built_from.keys() == self._versions.keys()
@@ -83,19 +87,34 @@ class MartJob:
             fresh = self.mart.build(self._read(self._facts, dates), *map(self._read, self._dimensions.values()))
             self.target.replace(unchanged.unionByName(fresh).hint("rebalance"), notes, self._base)
 
-    def _dates_described_differently(self, lookup: Lookup, earlier: Manifest) -> set[str | None]:
-        table = self._dimensions[lookup]
-        if earlier.version == self._heads[table].version:
+    def _dates_described_differently(self, built_from: dict[str, int], dates: set[str | None]) -> set[str | None]:
+        """Those of the dates that show a changed dimension row, or all of them if most of a small sample does."""
+        with ExitStack() as caches:
+            changes = {}
+            for lookup, table in self._dimensions.items():
+                earlier = table.manifest(built_from[table.folder.path])
+                if dates and earlier.version != self._heads[table].version:
+                    keys = caches.enter_context(cached(lookup.changed_keys(table.read(earlier), self._read(table))))
+                    if not keys.isEmpty():
+                        changes[lookup] = broadcast_if_small(keys)
+            sample = set(sorted(dates, key=str)[:: max(len(dates) // SAMPLED_DATES, 1)])
+            found = self._dates_showing(changes, sample)
+            if sample != dates and 2 * len(found) > len(sample):
+                return dates
+            return found | self._dates_showing(changes, dates - sample)
+
+    def _dates_showing(self, changes: Mapping[Lookup, DataFrame], dates: Dates) -> set[str | None]:
+        """Those of the dates that have a fact with a changed key of any dimension, from one scan of the key columns."""
+        if not changes or not dates:
             return set()
-        with cached(lookup.changed_keys(table.read(earlier), self._read(table))) as changed:
-            if changed.isEmpty():
-                return set()
-            affected = lookup.join(self._read(self._facts), broadcast_if_small(changed), "left_semi")
-            return distinct_dates(affected, self._facts.date_column)
+        facts, marks = self._read(self._facts, dates), [f"_{lookup.dimension.name}_changed" for lookup in changes]
+        for mark, (lookup, keys) in zip(marks, changes.items()):
+            facts = lookup.join(facts, keys.withColumn(mark, F.lit(True)))
+        return distinct_dates(facts.where(F.coalesce(*marks)), self._facts.date_column)
 
     def _stage(self, dates: Dates | None = None) -> Staged:
         dimensions = [self._read(table) for table in self._dimensions.values()]
-        return stage_mart(self.target, self.mart, self._read(self._facts, dates), dimensions, facts_clustered=True)
+        return stage_mart(self.target, self.mart, self._read(self._facts, dates), dimensions)
 
     def _read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         return table.read(self._heads[table], dates)

@@ -38,7 +38,7 @@ class Lookup:
         before, after = self.entries(old), self.entries(new)
         signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
         balances = signed.groupBy(*after.columns).agg(F.sum("sign").alias("balance"))
-        return balances.where(F.col("balance") != 0).select("_lookup_key")
+        return balances.where(F.col("balance") != 0).select("_lookup_key").distinct()
 
     def join(self, facts: DataFrame, entries: DataFrame, how: str = "left") -> DataFrame:
         """By default a fact without an entry is kept, with null attributes."""

@@ -18,7 +18,7 @@ from tillhouse.functions.clock import PRIMARY_TIME, moment, planned_run
 from tillhouse.layers import ExtractLayers
 from tillhouse.operators.combine import labelled
 from tillhouse.plans import bronze, daily, maintenance, silver
-from tillhouse.plans.gold import gold_table, stage_mart
+from tillhouse.plans.gold import MartJob, gold_table, stage_mart
 from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
 from tillhouse.plans.run_log import PRIMARY
 from tillhouse.reports.landing import load_latency
@@ -136,7 +136,7 @@ def fact_load_latency(spark: SparkSession, root: str, runs: Sequence[datetime] =
     warehouse = clone(spark, root, datasets=FACTS)
     for run_at in runs:
         bronze.load_bronze(warehouse, run_at, FACTS)
-    waits = {fact.name: load_latency(warehouse.landing, warehouse.bronze(fact).read()) for fact in FACTS}
+    waits = {fact.name: load_latency(warehouse.landing, warehouse.bronze(fact), fact, runs) for fact in FACTS}
     return labelled(waits, "table_name")
 
 
@@ -214,12 +214,29 @@ def gold_inventory_incremental_refresh(
     earlier, batch = split_loads(inventory, batch_start)
     dimensions = layers.dimensions(INVENTORY_HEALTH)
     mart = gold_table(layers.warehouse, INVENTORY_HEALTH)
-    mart.replace(stage_mart(mart, INVENTORY_HEALTH, silver.to_silver(earlier, INVENTORY), dimensions))
+    mart.replace(stage_mart(mart, INVENTORY_HEALTH, silver.to_silver_by_date(earlier, INVENTORY), dimensions))
     touched = distinct_dates(batch, INVENTORY.date_column)
     maintenance.restate_stock_dates(mart, inventory, *dimensions, touched)
     return mart.read(dates=touched)
 
 
+def gold_refresh_after_dimension_change(
+    spark: SparkSession, root: str, run_at: datetime = PRIMARY_RUNS[0]
+) -> DataFrame:
+    """The whole stock mart after a day's catalog and store files replace the old ones, refreshed and not rebuilt."""
+    warehouse = clone(spark, root, run_at, DIMENSIONS)
+    warehouse.bronze(INVENTORY).adopt(Extract(spark, root).bronze_path(INVENTORY))
+
+    def pass_on(*datasets: Dataset) -> None:
+        concurrently(spark, [partial(silver.rebuild_silver, warehouse, dataset) for dataset in datasets])
+        MartJob(warehouse, INVENTORY_HEALTH).refresh()
+
+    pass_on(INVENTORY, *DIMENSIONS)
+    bronze.load_bronze(warehouse, run_at, DIMENSIONS)
+    pass_on(*DIMENSIONS)
+    return gold_table(warehouse, INVENTORY_HEALTH).read()
+
+
 def _deliver(extract: Extract, warehouse: Warehouse, patterns: Iterable[str], until: datetime = datetime.max) -> None:
     warehouse.landing = extract.deliver(f"{warehouse.root}/landing", patterns, until)
 

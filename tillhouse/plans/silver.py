@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions.clock import moment, utc_now
-from tillhouse.functions.retail import any_null
 from tillhouse.functions.text import parse_source_timestamp
-from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.upsert import upsert_by_date
+from tillhouse.operators.dedup import latest_per_key, latest_per_key_by_date
+from tillhouse.operators.upsert import incomplete_key_scope, upsert_by_date
 from tillhouse.sources.table import Table
 from tillhouse.warehouse import Warehouse
 
@@ -32,9 +31,16 @@ def to_silver(bronze: DataFrame, dataset: Dataset, columns: Sequence[str] = ())
     return cleaned(latest_per_key(bronze, dataset.key, dataset.precedence_for(columns)), dataset).select(*columns)
 
 
+def to_silver_by_date(bronze: DataFrame, fact: Dataset) -> DataFrame:
+    """``to_silver`` for a fact whose key includes its date, with each task left holding only a few dates."""
+    return cleaned(latest_per_key_by_date(bronze, fact.key, fact.precedence, fact.date_column), fact)
+
+
 def replace_silver(table: Table, bronze: DataFrame, dataset: Dataset) -> None:
     """Replace a stored Silver table with what the given Bronze rows make."""
-    table.replace(_stamped(to_silver(bronze, dataset)))
+    by_date = dataset.date_column in dataset.key
+    rows = to_silver_by_date(bronze, dataset) if by_date else to_silver(bronze, dataset)
+    table.replace(table.stage(_stamped(rows), clustered=by_date))
 
 
 def merge_into_silver(table: Table, batch: DataFrame, fact: Dataset) -> bool:
@@ -48,7 +54,7 @@ def merge_into_silver(table: Table, batch: DataFrame, fact: Dataset) -> bool:
 
 def merge_loads_into_silver(table: Table, loads: DataFrame, fact: Dataset) -> bool:
     """Upsert any number of whole loads at once, with the result of merging them one after another."""
-    scope = _incomplete_key_scope(fact)
+    scope = incomplete_key_scope(fact.key, "_loaded_at")
     newest = latest_per_key(loads.withColumns(scope), [*fact.key, *scope], fact.precedence)
     return _merge(table, newest.drop(*scope), fact)
 
@@ -69,13 +75,7 @@ def rebuild_silver(warehouse: Warehouse, dataset: Dataset) -> None:
 
 
 def _merge(table: Table, newest: DataFrame, fact: Dataset) -> bool:
-    scope = _incomplete_key_scope(fact)
-    return upsert_by_date(table, _stamped(cleaned(newest, fact)), [*fact.key, *scope], scope)
-
-
-def _incomplete_key_scope(fact: Dataset) -> dict[str, Column]:
-    """An extra key part that confines a key with a null in it to its own load."""
-    return {"_own_load": F.when(any_null(*fact.key), F.col("_loaded_at"))}
+    return upsert_by_date(table, _stamped(cleaned(newest, fact)), fact.key, scope_column="_loaded_at")
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

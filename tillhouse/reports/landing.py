@@ -1,7 +1,7 @@
 """Audits of the landing folder: which files there are, whether they came in time, and whether they can be read."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,15 +13,18 @@ from tillhouse.functions.clock import (
     PRIMARY_TIME,
     business_date,
     days_between,
+    moment,
     planned_run,
     whole_seconds_between,
 )
-from tillhouse.functions.text import count_fields
+from tillhouse.functions.text import count_fields, matches
 from tillhouse.operators.combine import union_all
+from tillhouse.plans.bronze import LOADED_FILES
 from tillhouse.plans.run_log import FALLBACK, PRIMARY
 from tillhouse.sources.delimited import fields_by_position, header_names, typed
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.layout import classify, daily_path
+from tillhouse.sources.layout import classify, daily_path, daily_pattern
+from tillhouse.sources.table import Table
 
 LOAD_GOAL_MINUTES = 30
 
@@ -75,14 +78,30 @@ def delivery_check(landing: Landing, first_day: date, last_day: date) -> DataFra
     )
 
 
-def load_latency(landing: Landing, bronze: DataFrame, goal_minutes: int = LOAD_GOAL_MINUTES) -> DataFrame:
-    """How long each file that is still in the landing folder had to wait for its load."""
-    loads = bronze.groupBy(F.col("_source_file").alias("file_path")).agg(
-        F.min("_loaded_at").alias("loaded_at"), F.count("*").alias("row_count")
+def load_latency(
+    landing: Landing, bronze: Table, fact: Dataset, runs: Iterable[datetime], goal_minutes: int = LOAD_GOAL_MINUTES
+) -> DataFrame:
+    """How long each daily file of a fact had to wait for one of the ``runs``.
+
+    Its ``status`` is LOADED, NO ROWS if a run took it but it had no readable line, or WAITING, with no times yet.
+    """
+    loads = bronze.read().groupBy(F.col("_source_file").alias("file_path"))
+    loads = loads.agg(F.min("_loaded_at").alias("loaded_at"), F.count("*").alias("row_count"))
+    was_taken = F.col("file_path").isin(bronze.manifest().notes.get(LOADED_FILES, []))
+    run_times = F.array([moment(at) for at in runs]).cast("array<timestamp_ntz>")
+    first_run = F.array_min(F.filter(run_times, lambda at: at >= F.col("arrived_at")))
+    loaded_at = F.coalesce("loaded_at", F.when(was_taken, first_run))
+    waited = whole_seconds_between(F.col("arrived_at"), loaded_at) / 60
+    files = landing.files().where(matches(F.col("file_path"), daily_pattern(fact)))
+    return files.join(loads, "file_path", "left").withColumns(
+        {
+            "loaded_at": loaded_at,
+            "row_count": F.zeroifnull("row_count"),
+            "wait_minutes": waited,
+            "within_goal": waited <= goal_minutes,
+            "status": F.when(F.col("row_count") > 0, "LOADED").when(was_taken, "NO ROWS").otherwise("WAITING"),
+        }
     )
-    waited = whole_seconds_between(F.col("arrived_at"), F.col("loaded_at")) / 60
-    timing = {"wait_minutes": waited, "within_goal": waited <= goal_minutes}
-    return landing.files().join(loads, "file_path").withColumns(timing)
 
 
 def header_check(landing: Landing) -> DataFrame:

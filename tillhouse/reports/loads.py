@@ -37,24 +37,25 @@ def arrival_delays(bronze: DataFrame, fact: Dataset) -> DataFrame:
 
 def merge_audit(bronze: DataFrame, fact: Dataset) -> DataFrame:
     """What merging each load does to Silver: keys inserted, keys updated, and incomplete keys added."""
-    keys = bronze.groupBy(*fact.key, "_loaded_at").agg(
-        F.count("*").alias("rows"), F.min(fact.date_column).alias("earliest"), F.max(fact.date_column).alias("latest")
+    loads = bronze.groupBy("_loaded_at").agg(
+        F.count("*").alias("bronze_rows"),
+        F.min(fact.date_column).alias("earliest_date"),
+        F.max(fact.date_column).alias("latest_date"),
     )
-    # A key is down to one row per load here, however many copies it had.
-    is_first = F.col("_loaded_at") == F.min("_loaded_at").over(Window.partitionBy(F.xxhash64(*fact.key), *fact.key))
-    incomplete = any_null(*fact.key)
-    return (
-        keys.withColumn("is_first", is_first)
-        .groupBy("_loaded_at")
+    # A key's list has one entry per load at most, however many copies it had.
+    keys = bronze.groupBy(F.xxhash64(*fact.key), *fact.key).agg(F.collect_set("_loaded_at").alias("loads"))
+    incomplete = F.col("incomplete")
+    effects = (
+        keys.select(any_null(*fact.key).alias("incomplete"), F.posexplode(F.sort_array("loads")))
+        .groupBy(F.col("col").alias("_loaded_at"))
         .agg(
-            F.sum("rows").alias("bronze_rows"),
-            F.count_if(~incomplete & F.col("is_first")).alias("inserted_keys"),
-            F.count_if(~incomplete & ~F.col("is_first")).alias("updated_keys"),
+            F.count_if(~incomplete & (F.col("pos") == 0)).alias("inserted_keys"),
+            F.count_if(~incomplete & (F.col("pos") > 0)).alias("updated_keys"),
             F.count_if(incomplete).alias("null_keys"),
-            F.min("earliest").alias("earliest_date"),
-            F.max("latest").alias("latest_date"),
         )
     )
+    audit = join_nulls_equal(loads, effects, ["_loaded_at"], "inner")
+    return audit.select("_loaded_at", "bronze_rows", *effects.columns[1:], "earliest_date", "latest_date")
 
 
 def duplicate_inventory_keys(bronze: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def duplicate_inventory_keys(bronze: DataFrame) -> DataFrame:
     A plain count finds the few repeated keys first, so that only their rows pay for the distinct counts.
     """
     key = INVENTORY.key
-    repeated = bronze.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    repeated = broadcast_if_small(checkpoint(bronze.groupBy(*key).count().where(F.col("count") > 1).select(*key)))
     copies = (
         join_nulls_equal(bronze, repeated, key, "left_semi")
         .groupBy(*key)

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import DATASETS, FACTS, INVENTORY, PRODUCT, STORE, TRANSACTIONS, Dataset
-from tillhouse.defaults import FIRST_DAY, LAST_DAY
 from tillhouse.layers import open_layers
 from tillhouse.operators.combine import labelled
 from tillhouse.plans import alerts, run_log
@@ -181,27 +180,34 @@ def file_null_spikes(spark: SparkSession, root: str) -> DataFrame:
     return _per_table(DATASETS, lambda dataset: loads.null_spikes(layers.bronze(dataset), dataset))
 
 
-def landing_file_catalog(spark: SparkSession, root: str) -> DataFrame:
+def landing_file_catalog(spark: SparkSession, root: str, landing_path: str | None = None) -> DataFrame:
     """Each landing file, the load that would pick it up, and whether Bronze has it already."""
-    layers = open_layers(spark, root)
+    layers = open_layers(spark, root, landing_path)
     return landing.file_catalog(layers.landing(), map(layers.bronze, DATASETS))
 
 
 def landing_delivery_check(
-    spark: SparkSession, root: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    root: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    landing_path: str | None = None,
 ) -> DataFrame:
-    """Whether each day's four files exist, and which run they came in time for."""
-    return landing.delivery_check(open_layers(spark, root).landing(), first_day, last_day)
+    """Whether each day's four files exist, and which run they came in time for. By default it covers five days."""
+    layers = open_layers(spark, root, landing_path)
+    usual_first, usual_last = layers.delivery_days()
+    last_day = last_day or usual_last
+    return landing.delivery_check(layers.landing(), first_day or last_day - (usual_last - usual_first), last_day)
 
 
-def file_header_check(spark: SparkSession, root: str) -> DataFrame:
+def file_header_check(spark: SparkSession, root: str, landing_path: str | None = None) -> DataFrame:
     """The header of each loadable file against its declared schema."""
-    return landing.header_check(open_layers(spark, root).landing())
+    return landing.header_check(open_layers(spark, root, landing_path).landing())
 
 
-def load_reject_report(spark: SparkSession, root: str) -> DataFrame:
+def load_reject_report(spark: SparkSession, root: str, landing_path: str | None = None) -> DataFrame:
     """Every line of every loadable file, counted as loaded or rejected. The rejected ones go to a quarantine."""
-    layers = open_layers(spark, root)
+    layers = open_layers(spark, root, landing_path)
     files = layers.landing_folder()
     return landing.reject_report(files, layers.keep("quality/rejected_lines", landing.rejected_lines(files)))
 
