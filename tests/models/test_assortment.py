@@ -1,9 +1,11 @@
 import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame, values
+from tests.extracts import write_extract
+from tests.rows import day, frame, line, product, stock, store, values
 from tillhouse.layers import open_layers
 from tillhouse.models.assortment import best_not_offered, fit, offers
 from tillhouse.models.queries import store_assortment_recommendations
@@ -57,3 +59,22 @@ def test_only_styles_that_a_store_lacks_are_suggested_best_first(spark, request,
     for _, own in suggestions.groupby("store_code"):
         assert list(own.suggestion_rank) == list(range(1, len(own) + 1)) and len(own) <= 10
         assert own.expected_weekly_units.is_monotonic_decreasing
+
+
+def test_a_new_store_is_offered_what_sold_in_the_chain_however_long_ago(spark, tmp_path):
+    october = date(2025, 10, 1)
+    root = write_extract(
+        tmp_path,
+        bronze_store=[store(7), store(8), store(9, store_status="Chiuso")],
+        bronze_product=[product(sku, department_code="D") for sku in "ABC"],
+        bronze_inventory=[stock("A"), stock("B", inventory_date=october), stock("C")],
+        bronze_transactions=[line("R1"), line("R2", sku_id="B", transaction_date=october, quantity_sold=9)],
+    )
+    suggestions = values(store_assortment_recommendations(spark, root), "store_code", "suggestion_rank", "style_id")
+    assert suggestions == [("007", 1, "SB"), ("008", 1, "SB"), ("008", 2, "SA")]
+
+
+def test_days_in_stock_are_counted_once_over_sizes_and_over_any_span(spark, tmp_path):
+    rows = [stock(sku, inventory_date=day(1) - timedelta(days=age)) for sku in "AB" for age in range(200)]
+    root = write_extract(tmp_path, bronze_inventory=rows, bronze_product=[product(sku, style_id="S") for sku in "AB"])
+    assert values(offers_of(open_layers(spark, root))) == [("007", "S", 200, 0, True)]

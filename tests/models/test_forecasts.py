@@ -1,19 +1,21 @@
 """The two predictive models, each on a week that it has not seen."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.duck import fetch
-from tests.rows import bag
+from tests.rows import bag, frame, line, load, stock, values
 from tillhouse.crosscheck import sql_for
-from tillhouse.defaults import LAST_TRAINING_DAY
+from tillhouse.datasets import FACTS, INVENTORY, TRANSACTIONS
 from tillhouse.layers import open_layers
 from tillhouse.models import queries
 from tillhouse.models.demand import forecast_demand, forecast_errors
 from tillhouse.models.stockout_risk import STOCK_COLUMNS, ranking_quality, score_stockout_risk
+from tillhouse.plans.silver import rebuild_silver
 
+LAST_TRAINING_DAY = date(2026, 2, 21)
 DEMAND_FACTS = f"""
     SELECT
         sku_id,
@@ -68,3 +70,37 @@ def test_positions_that_run_out_score_higher_without_seeing_the_test_week(spark,
 
     blind = score_stockout_risk(stock.where(F.col("inventory_date") <= LAST_TRAINING_DAY), LAST_TRAINING_DAY)
     assert bag(blind.drop("ran_out")) == bag(scores.drop("ran_out"))
+
+
+def weeks_back(count):
+    return LAST_TRAINING_DAY - timedelta(weeks=count)
+
+
+def test_sales_of_long_ago_decide_how_fast_the_forecast_forgets(spark):
+    def forecast(early_units):
+        units = [*early_units, *[50] * 12, 90]
+        weeks = [(weeks_back(age), sold) for age, sold in enumerate(reversed(units))]
+        rows = [("A", on, sold) for on, sold in weeks] + [("B", on, 100 - sold) for on, sold in weeks]
+        lines = frame(spark, "sku_id string, transaction_date date, units bigint", rows)
+        return dict(values(forecast_demand(lines, LAST_TRAINING_DAY + timedelta(days=1)), "sku_id", "forecast_units"))
+
+    # A past of lasting shifts makes the latest jump to 90 believable, and a past of mere noise does not.
+    assert forecast([0, 0, 0, 0, 100, 100, 100, 100])["A"] > 80
+    assert forecast([50, 100, 0, 100, 0, 100, 0, 50])["A"] < 60
+
+
+def test_stock_outs_of_long_ago_teach_the_risk_and_both_models_store_their_quality(spark, warehouse):
+    def counted(sku, onhand, age):
+        return stock(sku, onhand=onhand, inventory_date=weeks_back(age))
+
+    october = [counted("a", 1, 19), counted("a", 0, 18), counted("b", 9, 19), counted("b", 9, 18)]
+    load(warehouse, INVENTORY, *october, counted("low", 1, 0), counted("low", 0, -1), counted("high", 9, 0))
+    load(warehouse, TRANSACTIONS, line(transaction_date=weeks_back(0), quantity_sold=4))
+    for fact in FACTS:
+        rebuild_silver(warehouse, fact)
+
+    risks = dict(values(queries.stockout_risk_scores(spark, warehouse.root, LAST_TRAINING_DAY), "sku_id", "risk"))
+    assert risks["low"] > 0.9 > 0.1 > risks["high"]
+    assert values(warehouse.table("models/stockout_ranking").read()) == [(2, 1, 1.0)]
+    assert values(queries.sku_demand_forecast(spark, warehouse.root, LAST_TRAINING_DAY)) == [("A", 1.0, 0, 4.0)]
+    assert values(warehouse.table("models/demand_errors").read()) == [(1, 4.0, 1.0)]

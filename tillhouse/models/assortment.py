@@ -2,7 +2,8 @@
 
 Stores are alike if they share a segment. Sales are set against the days that a style was in stock, so a style
 is not rewarded for being everywhere, and against each store's pace, so it is not rewarded for being in busy
-stores. A store's expected sales of a style are its own pace times the style's rate among its peers.
+stores. A store's expected sales of a style are its own pace times the style's rate among its peers. Where
+no peer has stocked a style, or a store has sold nothing yet and so has no peers, the chain's rate stands in.
 """
 
 from datetime import date
@@ -11,13 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PRODUCT_ACTIVE, STORE_OPEN
+from tillhouse.functions.measures import total
 from tillhouse.functions.retail import store_code
-from tillhouse.models.segments import segment_stores
+from tillhouse.models.segments import SEGMENTS, segment_stores
 from tillhouse.operators.ranking import running_total, with_each_rank
 from tillhouse.session import checkpoint
 
-WINDOW_DAYS = 56
+# A store carries a style if it listed or sold it within so many days. Rates are learned from all of history.
+CARRIED_DAYS = 56
 SUGGESTIONS = 10
+NO_SEGMENT = -1
 
 # Thin evidence is pulled towards the wider average, which counts for this many days in stock or units sold.
 PRIOR_DAYS = 56
@@ -25,33 +29,35 @@ PRIOR_UNITS = 10
 
 
 def offers(stock: DataFrame, lines: DataFrame, product: DataFrame, day: date | None) -> DataFrame:
-    """Each style that a store listed or sold in the weeks up to ``day``, with its ``days`` in stock and ``units``."""
-    last = F.lit(day).cast("date")
-    first = F.date_sub(last, WINDOW_DAYS - 1)
-    # The window's days fit in the bits of one number, so days in stock are merged over sizes by a bitwise or.
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.datediff(last, "inventory_date"))
-    listed = stock.where(F.col("inventory_date").between(first, last)).select(
-        store_code("store_id").alias("store_code"), "sku_id", F.when(F.col("onhand_qty") > 0, day_bit).alias("days")
+    """Each style that a store ever listed or sold: its ``days`` in stock, ``units``, and if ``carried`` on ``day``."""
+    # Every 64 days fit in the bits of one number, so days in stock are merged over sizes by a bitwise or.
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date("inventory_date"), F.lit(64)))
+    listed = stock.select(
+        store_code("store_id").alias("store_code"),
+        "sku_id",
+        F.col("inventory_date").alias("seen"),
+        F.when(F.col("onhand_qty") > 0, day_bit).alias("days"),
     )
-    sold = lines.where(F.col("transaction_date").between(first, last)).select(
-        F.col("fulfilling_code").alias("store_code"), "sku_id", "units"
+    sold = lines.select(
+        F.col("fulfilling_code").alias("store_code"), "sku_id", F.col("transaction_date").alias("seen"), "units"
     )
-    totals = [F.bit_or("days").alias("days"), F.sum("units").alias("units")]
+    totals = [F.bit_or("days").alias("days"), F.sum("units").alias("units"), F.max("seen").alias("seen")]
+    carried = F.zeroifnull(F.datediff(F.lit(day).cast("date"), F.max("seen"))) < CARRIED_DAYS
     return (
         listed.unionByName(sold, allowMissingColumns=True)
-        .groupBy("store_code", "sku_id")
+        .dropna(subset=["store_code", "seen"])
+        .groupBy("store_code", "sku_id", F.floor(F.unix_date("seen") / 64).alias("period"))
         .agg(*totals)
-        .join(product, "sku_id")
-        .dropna(subset=["store_code", "style_id"])
-        .groupBy("store_code", "style_id")
+        .join(product.dropna(subset="style_id"), "sku_id")
+        .groupBy("store_code", "style_id", "period")
         .agg(*totals)
-        .withColumn("days", F.bit_count("days"))
-        .fillna(0)
+        .groupBy("store_code", "style_id")
+        .agg(total(F.bit_count("days")).alias("days"), total("units").alias("units"), carried.alias("carried"))
     )
 
 
 def fit(offered: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each store's ``segment`` and ``pace``, and each style's daily ``rate`` in each segment that stocked it."""
+    """The ``pace`` of each store in ``segments``, and each stocked style's daily ``rate`` in every segment."""
     seen = offered.where(F.col("days") > 0)
     style = Window.partitionBy("style_id")
     usual_units = F.col("days") * F.sum("units").over(style) / F.sum("days").over(style)
@@ -61,14 +67,16 @@ def fit(offered: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(((F.sum("units") + PRIOR_UNITS) / (F.sum("usual_units") + PRIOR_UNITS)).alias("pace"))
     )
     paced = segments.select("store_code", "segment").join(paces, "store_code", "left")
-    stores = checkpoint(paced.fillna({"pace": 1.0}))
+    stores = checkpoint(paced.fillna({"pace": 1.0, "segment": NO_SEGMENT}))
+    every_segment = F.explode(F.lit([NO_SEGMENT, *range(SEGMENTS)])).alias("segment")
     peers = (
         seen.join(stores, "store_code")
+        .unionByName(seen.select("style_id").distinct().select("*", every_segment), allowMissingColumns=True)
         .groupBy("segment", "style_id")
         .agg(
-            F.count("*").alias("peer_stores"),
-            F.sum("units").alias("peer_units"),
-            F.sum(F.col("days") * F.col("pace")).alias("exposure"),
+            F.count("store_code").alias("peer_stores"),
+            total("units").alias("peer_units"),
+            total(F.col("days") * F.col("pace")).alias("exposure"),
         )
     )
     chain_rate = F.sum("peer_units").over(style) / (F.sum("exposure").over(style) + PRIOR_DAYS)
@@ -81,21 +89,23 @@ def recommend_styles(
 ) -> DataFrame:
     """For each open store, the ``count`` active styles that it lacks and would sell most of.
 
-    ``product`` needs ``style_id``, ``style_desc``, ``department_code`` and ``product_status``.
+    A store without sales has a null ``segment``. ``product`` needs ``style_id``, ``style_desc``, ``department_code``
+    and ``product_status``.
     """
     offered = checkpoint(offers(stock, lines, product, day))
-    stores, rates = fit(offered, segment_stores(lines, product))
     open_codes = store.where(F.col("store_status") == STORE_OPEN).select(store_code("store_id").alias("store_code"))
+    open_codes = open_codes.dropna().distinct()
+    stores, rates = fit(offered, segment_stores(lines, product).join(open_codes, "store_code", "full"))
     active = product.where(F.col("product_status") == PRODUCT_ACTIVE)
     styles = active.groupBy("style_id").agg(F.min("style_desc").alias("style_desc"))
-    candidates = rates.where(F.col("peer_units") > 0).join(styles, "style_id")
-    return best_not_offered(stores.join(open_codes, "store_code", "left_semi"), candidates, offered, count).select(
+    candidates = rates.where(F.col("rate") > 0).join(styles, "style_id")
+    return best_not_offered(stores.join(open_codes, "store_code"), candidates, offered.where("carried"), count).select(
         "store_code",
         "suggestion_rank",
         "style_id",
         "style_desc",
         F.round(F.col("rate") * F.col("pace") * 7, 3).alias("expected_weekly_units"),
-        "segment",
+        F.nullif("segment", F.lit(NO_SEGMENT)).alias("segment"),
         "peer_stores",
         "peer_units",
     )

@@ -3,7 +3,7 @@
 A SKU's share of the chain's sales is smoothed exponentially over past weeks and applied to the chain's latest
 week, so that a sale season is not mistaken for the SKU's own trend. Absolute error is least at the median,
 which for small counts is a whole number somewhat below the mean. How fast to forget and where to cut are
-learned by forecasting earlier weeks. Errors are whole numbers, so the choice never depends on summation order.
+learned by forecasting every past week. Errors are whole numbers, so the choice never depends on summation order.
 """
 
 from dataclasses import dataclass
@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import total
 from tillhouse.session import checkpoint
 
-HISTORY_WEEKS = 8
 BASELINE_WEEKS = 4
-BACKTEST_WEEKS = 4
 DECAYS = (0.2, 0.3, 0.4, 0.5, 0.6, 0.8)
 OFFSETS = (0.1, 0.3, 0.5)
-_WEEKS = range(1 + BACKTEST_WEEKS + HISTORY_WEEKS)
 
 
 @dataclass(frozen=True)
@@ -30,51 +27,53 @@ class Smoother:
     decay: float
     offset: float
 
-    def forecast(self, week: int, chain_units: list[int]) -> Column:
-        """The forecast for a week from those before it. Weeks are counted backwards from the test week, 0."""
-        weights = {week + 1 + age: self.decay**age for age in range(HISTORY_WEEKS)}
-        chain = sum(weight * chain_units[past] for past, weight in weights.items())
-        level = next((chain_units[past] for past in weights if chain_units[past]), 0)
-        terms = [f"week_{past} * {weight * level / (chain or 1)!r}D" for past, weight in weights.items()]
-        return F.expr(f"floor({' + '.join(terms)} + {self.offset}D)")
+    def settings(self, chain_units: list[int]) -> Column:
+        """As a struct, with the ``scales`` that turn a SKU's smoothed units into its mean for each week."""
+        scales, smoothed, level = [0.0], 0.0, 0
+        for units in chain_units:
+            smoothed, level = smoothed * self.decay + units, units or level
+            scales.append(level / smoothed if smoothed > 1e-300 else 0.0)
+        listed = ", ".join(f"{scale!r}D" for scale in scales)
+        return F.expr(f"struct({self.decay}D AS decay, {self.offset}D AS offset, array({listed}) AS scales)")
 
 
 def weekly_units(lines: DataFrame, test_start: date) -> DataFrame:
-    """One row per SKU with its units in the test week (``week_0``) and in each week before (``week_1``, ...)."""
-    week = F.floor((F.datediff(F.lit(test_start), "transaction_date") + 6) / 7)
-    dated = lines.dropna(subset="sku_id").withColumn("week", week).where(F.col("week").between(0, _WEEKS[-1]))
-    sums = [total(F.when(F.col("week") == number, F.col("units"))).alias(f"week_{number}") for number in _WEEKS]
-    return dated.groupBy("sku_id").agg(*sums, F.collect_set("week").alias("weeks_sold"))
+    """The ``units`` of each SKU in every ``week`` that it sold. The test week is 0, and those before it negative."""
+    week = F.floor(F.datediff("transaction_date", F.lit(test_start)) / 7).cast("int")
+    dated = lines.dropna(subset="sku_id").withColumn("week", week).where(F.col("week") <= 0)
+    return dated.groupBy("sku_id", "week").agg(F.sum("units").alias("units"))
 
 
-def fit(weeks: DataFrame, chain_units: list[int]) -> Smoother:
-    """The smoother with the least absolute error over the weeks just before the test week."""
+def fit(histories: DataFrame, chain_units: list[int]) -> Smoother:
+    """The smoother with the least absolute error over all past weeks."""
     candidates = [Smoother(decay, offset) for decay in DECAYS for offset in OFFSETS]
-    backtests = [
-        F.when(
-            _sold_recently(week),
-            F.array(*[F.abs(each.forecast(week, chain_units) - F.col(f"week_{week}")) for each in candidates]),
-        )
-        for week in range(1, 1 + BACKTEST_WEEKS)
-    ]
-    errors = weeks.select(F.explode(F.array(*backtests)).alias("errors")).select(F.posexplode("errors"))
-    best = errors.groupBy("pos").agg(F.sum("col").alias("error")).orderBy("error", "pos").first()
-    return candidates[best.pos if best else len(candidates) // 2]
+    settings = F.array([candidate.settings(chain_units) for candidate in candidates])
+    tried = histories.select("past", F.posexplode(settings).alias("number", "smoother"))
+    best = tried.groupBy("number").agg(F.sum(_replay()["error"]).alias("error")).orderBy("error", "number").first()
+    return candidates[best.number if best else len(candidates) // 2]
 
 
 def forecast_demand(lines: DataFrame, test_start: date) -> DataFrame:
     """The forecast for the week from ``test_start``, beside a four-week average and what was really sold.
 
-    It covers the SKUs sold in those four weeks, and uses nothing dated ``test_start`` or later.
+    It covers the SKUs sold in those four weeks. It learns from every earlier week in which the chain sold anything,
+    and uses nothing dated ``test_start`` or later.
     """
     weeks = checkpoint(weekly_units(lines, test_start))
-    chain_units = list(weeks.agg(*[total(f"week_{number}") for number in _WEEKS]).first())
-    baseline = sum(F.col(f"week_{number}") for number in range(1, 1 + BASELINE_WEEKS)) / BASELINE_WEEKS
-    return weeks.where(_sold_recently(0)).select(
+    chain = dict(sorted(weeks.where(F.col("week") < 0).groupBy("week").agg(F.sum("units")).collect()))
+    chain_units, sold = list(chain.values()), F.map_from_entries(F.collect_list(F.struct("week", "units")))
+    skus = weeks.groupBy("sku_id").agg(
+        (F.sum(F.when(F.col("week").between(-BASELINE_WEEKS, -1), F.col("units"))) / BASELINE_WEEKS).alias("baseline"),
+        sold.alias("sold"),
+    )
+    past = F.transform(F.lit(list(chain)).cast("array<int>"), lambda week: F.col("sold")[week])
+    histories = checkpoint(skus.withColumn("past", past))
+    recent = histories.dropna(subset="baseline")
+    return recent.withColumn("smoother", fit(histories, chain_units).settings(chain_units)).select(
         "sku_id",
-        baseline.alias("baseline_units"),
-        F.col("week_0").alias("actual_units"),
-        fit(weeks, chain_units).forecast(0, chain_units).cast("double").alias("forecast_units"),
+        F.col("baseline").alias("baseline_units"),
+        F.zeroifnull(F.col("sold")[0]).alias("actual_units"),
+        _replay()["forecast"].cast("double").alias("forecast_units"),
     )
 
 
@@ -87,5 +86,28 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     return forecast.agg(F.count("*").alias("skus"), *errors)
 
 
-def _sold_recently(week: int) -> Column:
-    return F.arrays_overlap("weeks_sold", F.lit([week + age for age in range(1, 1 + BASELINE_WEEKS)]))
+def _replay() -> Column:
+    """Run a ``smoother`` through a SKU's ``past`` weeks, oldest first, for its total ``error`` and next ``forecast``.
+
+    As in the test week, an error counts only if the SKU sold in one of the four weeks before.
+    """
+    smoother = F.col("smoother")
+
+    def forecast(state: Column) -> Column:
+        return F.floor(state["smoothed"] * smoother["scales"][state["weeks"]] + smoother["offset"])
+
+    def after(state: Column, sold: Column) -> Column:
+        units = F.zeroifnull(sold)
+        miss = F.when(state["idle_weeks"] < BASELINE_WEEKS, F.abs(forecast(state) - units)).otherwise(0)
+        return F.struct(
+            (state["weeks"] + 1).alias("weeks"),
+            F.when(sold.isNull(), state["idle_weeks"] + 1).otherwise(0).alias("idle_weeks"),
+            (state["smoothed"] * smoother["decay"] + units).alias("smoothed"),
+            (state["error"] + miss).alias("error"),
+        )
+
+    def outcome(state: Column) -> Column:
+        return F.struct(state["error"].alias("error"), forecast(state).alias("forecast"))
+
+    start = F.expr(f"struct(0 AS weeks, {BASELINE_WEEKS} AS idle_weeks, 0D AS smoothed, 0L AS error)")
+    return F.aggregate("past", start, after, outcome)

@@ -1,6 +1,6 @@
 """The chance that a position with stock runs out within a week, by logistic regression.
 
-Stock history is folded into weeks that end on the scoring day. The end of each earlier week is a training
+Stock history is folded into weeks that end on the scoring day. The end of every earlier week is a training
 example whose outcome, the week after it, is over by the scoring day.
 """
 
@@ -16,7 +16,7 @@ from tillhouse.functions.measures import total
 from tillhouse.session import checkpoint
 
 STOCK_COLUMNS = ("intransit_qty", "onorder_qty", "receipts_qty")
-TRAINING_WEEKS = 6
+# The features of a week end describe the four weeks up to it.
 LOOKBACK_WEEKS = 4
 
 # Weights and scores are kept to this many decimals, so that the order of Spark's sums does not show in them.
@@ -28,11 +28,10 @@ def week_ends(stock: DataFrame, scoring_day: date) -> DataFrame:
 
     Week 0 ends on the scoring day, and the weeks before it are negative.
     """
-    first_day = scoring_day - timedelta(weeks=TRAINING_WEEKS + LOOKBACK_WEEKS, days=-1)
     day, onhand = F.col("inventory_date"), F.col("onhand_qty")
     age = F.datediff(day, F.lit(scoring_day))
     weeks = (
-        stock.where(day.between(first_day, scoring_day + timedelta(weeks=1)))
+        stock.where(day <= scoring_day + timedelta(weeks=1))
         .groupBy(*POSITION, F.ceil(age / 7).alias("week"))
         .agg(
             F.count("*").alias("days"),
@@ -64,7 +63,7 @@ def week_ends(stock: DataFrame, scoring_day: date) -> DataFrame:
     )
     ran_out = F.zeroifnull(F.sum("empty_days").over(next_week)) > 0
     examples = weeks.select(*POSITION, "week", onhand, features.alias("features"), ran_out.alias("ran_out"))
-    return examples.where((onhand > 0) & F.col("week").between(-TRAINING_WEEKS, 0))
+    return examples.where((onhand > 0) & (F.col("week") <= 0))
 
 
 def fit(examples: DataFrame) -> Column:
