@@ -1,11 +1,13 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from tests.rows import frame, values
+from tests.rows import frame, physical_plan, values
 from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.session import checkpoint, session_with
 
 
 def memberships(spark, baskets):
@@ -27,6 +29,21 @@ def test_counts_equal_those_of_trying_every_pair(spark, min_baskets, block_size)
     assert values(found) == by_brute_force(baskets, min_baskets)
 
 
+def test_a_share_of_baskets_can_be_required_and_baskets_are_paired_out_only_once(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr("tillhouse.operators.pairs.checkpoint", recording)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    baskets = [[0, 1]] * 3 + [[0, 2]] * 4 + [[0]] * 33 + [[1]] * 5
+    found = frequent_pairs(memberships(session, baskets), min_baskets=3, min_percent=10)
+    assert len(re.findall(r"Join \[basket#\w+, block#", "".join([*plans, physical_plan(found)]))) == 1
+    assert values(found) == [(0, 2, 4, 40, 4)]
+
+
 def test_wholesale_orders_are_counted_without_pairing_all_their_items(spark):
     count = 60_000
     wholesale = spark.range(2 * count).selectExpr("-1 - id % 2 AS basket", "id DIV 2 AS item")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.session import checkpoint
 
 MIN_SHARED_BASKETS = 3
@@ -13,7 +14,7 @@ MIN_LINK_PERCENT = 5
 
 def style_baskets(lines: DataFrame, product: DataFrame) -> DataFrame:
     """The distinct pairs of ``basket`` and ``item``, checkpointed because every analysis reads them often."""
-    styled = lines.select("transaction_id", "sku_id").join(product.dropna(subset="style_id"), "sku_id")
+    styled = lines.join(broadcast_if_small(product.dropna(subset="style_id")), "sku_id")
     return checkpoint(styled.select("transaction_id", "style_id").toDF("basket", "item").distinct())
 
 
@@ -36,8 +37,7 @@ def co_purchase_groups(
     Two styles are linked if their shared baskets are at least ``min_percent`` of each one's own. That keeps a
     style which is in every other basket, such as a carrier bag, from tying all groups together.
     """
-    pairs = frequent_pairs(baskets, min_baskets)
-    links = pairs.where(F.col("baskets_both") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent)
+    links = frequent_pairs(baskets, min_baskets, min_percent=min_percent)
     styles = baskets.select(F.col("item").alias("node")).distinct()
     members = checkpoint(connected_components(styles, links.select("item_a", "item_b")))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))

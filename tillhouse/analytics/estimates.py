@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import month_start, week_start
+from tillhouse.operators.sizing import broadcast_if_small
 
 # 2**13 HyperLogLog buckets: a standard error of 1.2%, and small sets are counted all but exactly.
 HLL_PRECISION = 13
@@ -21,7 +22,7 @@ def receipts_rollup(lines: DataFrame, product: DataFrame) -> DataFrame:
     """Distinct receipts per month and division with all subtotals, which are unions of the finest sketches."""
     cells = (
         lines.dropna(subset="transaction_date")
-        .join(product, "sku_id", "left")
+        .join(broadcast_if_small(product), "sku_id", "left")
         .groupBy(month_start("transaction_date").alias("sales_month"), "division_desc")
         .agg(*_count_and_sketch("transaction_id"))
     )

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import POSITION
+from tillhouse.datasets import POSITION, SOLD_FROM
 from tillhouse.functions.clock import month_start
 from tillhouse.functions.measures import total
 from tillhouse.functions.retail import store_code
@@ -61,24 +61,24 @@ def dead_stock(
 ) -> DataFrame:
     """The positions with stock on ``day`` that have sold nothing for ``idle_days`` or more, and what they tie up.
 
-    A position is idle from its last sale or from its first day with stock, whichever is later, so that new
-    arrivals are left out. ``product`` needs ``unit_cost``.
+    A position is idle from its last sale or from the day since which it has never been out of stock, whichever is
+    later, so that new arrivals and restocks are left out. ``product`` needs ``unit_cost``.
     """
-    last, onhand, sold_from = F.lit(day).cast("date"), F.col("onhand_qty"), ["channel_id", "sku_id", "fulfilling_code"]
+    last, onhand, counted = F.lit(day).cast("date"), F.col("onhand_qty"), F.col("inventory_date")
+    last_empty = F.max(F.when(onhand <= 0, counted)).over(Window.partitionBy(*POSITION))
     held = (
-        stock.where((onhand > 0) & (F.col("inventory_date") <= last))
+        stock.where(counted <= last)
+        .withColumn("in_current_run", F.coalesce(counted > last_empty, F.lit(True)))
+        .where("in_current_run")
         .groupBy(*POSITION)
-        .agg(
-            F.max(F.when(F.col("inventory_date") == last, onhand)).alias("onhand_qty"),
-            F.min("inventory_date").alias("first_stocked"),
-        )
+        .agg(F.max(F.when(counted == last, onhand)).alias("onhand_qty"), F.min(counted).alias("stocked_since"))
     )
     sales = lines.where((F.col("units") > 0) & (F.col("transaction_date") <= last))
     return (
         held.dropna(subset="onhand_qty")
         .withColumn("fulfilling_code", store_code("store_id"))
-        .join(sales.groupBy(*sold_from).agg(F.max("transaction_date").alias("last_sold")), sold_from, "left")
-        .withColumn("idle_days", F.datediff(last, F.greatest("first_stocked", "last_sold")).cast("bigint"))
+        .join(sales.groupBy(*SOLD_FROM).agg(F.max("transaction_date").alias("last_sold")), SOLD_FROM, "left")
+        .withColumn("idle_days", F.datediff(last, F.greatest("stocked_since", "last_sold")).cast("bigint"))
         .where(F.col("idle_days") >= idle_days)
         .join(product, "sku_id", "left")
         .select(*POSITION, onhand, "last_sold", "idle_days", (onhand * F.col("unit_cost")).alias("cost_value"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import month_start
 from tillhouse.functions.measures import percent, to_cents, total
 from tillhouse.operators.ranking import running_total
+from tillhouse.operators.sizing import broadcast_if_small
 
 HIERARCHY = ("division_desc", "department_desc", "class_desc")
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
@@ -24,7 +25,7 @@ def merchandise_rollup(lines: DataFrame, product: DataFrame) -> DataFrame:
     figures = [F.sum(name).alias(name) for name in ("units", "revenue", "cost")]
     receipts = (
         lines.withColumnRenamed("total_cost", "cost")
-        .join(product, "sku_id", "left")
+        .join(broadcast_if_small(product), "sku_id", "left")
         .groupBy(*HIERARCHY, "transaction_id")
         .agg(*figures)
     )

@@ -7,9 +7,10 @@ such pair. And a pair that shares ``min_baskets`` baskets still meets once when
 that were sat out are afterwards looked up for the pairs that met elsewhere, and for no others.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.session import checkpoint
 
 BLOCK_SIZE = 32
@@ -20,13 +21,16 @@ def item_counts(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("item").agg(F.count("*").alias("baskets"))
 
 
-def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    memberships: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE, min_percent: int = 0
+) -> DataFrame:
     """Every pair ``item_a < item_b`` in at least ``min_baskets`` of the distinct (basket, item) rows given.
 
-    The counts are ``baskets_both``, ``baskets_a`` and ``baskets_b``. Baskets above ``block_size`` are large.
+    The counts are ``baskets_both``, ``baskets_a`` and ``baskets_b``, and the first must be at least ``min_percent``
+    of the others. Baskets above ``block_size`` are large.
     """
-    items = item_counts(memberships).where(F.col("baskets") >= min_baskets)
-    usable = memberships.join(items, "item", "left_semi")
+    items = broadcast_if_small(checkpoint(item_counts(memberships).where(F.col("baskets") >= min_baskets)))
+    usable = memberships.join(items, "item")
     sizes = usable.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     sized = checkpoint(usable.join(sizes, "basket"))
 
@@ -34,7 +38,7 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = B
     ranked = sized.where(F.col("size") > block_size).withColumn("rank", F.row_number().over(largest_first))
     sat_out = ranked.where(F.col("rank") < min_baskets).select("basket", "item")
 
-    met = _count_pairs(sized.join(sat_out, ["basket", "item"], "left_anti"), block_size)
+    met = checkpoint(_count_pairs(sized.join(sat_out, ["basket", "item"], "left_anti"), block_size, min_percent))
     pairs = (
         met.unionByName(_meetings_sat_out(met, sat_out, sized))
         .groupBy("item_a", "item_b")
@@ -43,18 +47,26 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = B
     )
     for side in "ab":
         pairs = pairs.join(items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
-    return pairs.select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
+    close = pairs.where(_reaches(F.col("baskets_both"), min_percent))
+    return close.select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
 
 
-def _count_pairs(memberships: DataFrame, block_size: int) -> DataFrame:
-    """Count meetings by a join on basket and block, which spreads a large basket over many tasks."""
+def _reaches(shared: Column, min_percent: int) -> Column:
+    return shared * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent
+
+
+def _count_pairs(memberships: DataFrame, block_size: int, min_percent: int) -> DataFrame:
+    """Count meetings by a join on basket and block, which spreads a large basket over many tasks.
+
+    A pair is dropped inside the join if even all baskets of its rarer item would not reach ``min_percent``.
+    """
     blocks = F.ceil(F.col("size") / block_size)
-    first = memberships.select("basket", F.pmod(F.xxhash64("item"), blocks), "item")
-    second = memberships.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), "item")
+    first = memberships.select("basket", F.pmod(F.xxhash64("item"), blocks), "item", "baskets")
+    second = memberships.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), "item", "baskets")
     return (
-        first.toDF("basket", "block", "item_a")
-        .join(second.toDF("basket", "block", "item_b"), ["basket", "block"])
-        .where(F.col("item_a") < F.col("item_b"))
+        first.toDF("basket", "block", "item_a", "baskets_a")
+        .join(second.toDF("basket", "block", "item_b", "baskets_b"), ["basket", "block"])
+        .where((F.col("item_a") < F.col("item_b")) & _reaches(F.least("baskets_a", "baskets_b"), min_percent))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("baskets_both"))
     )
