@@ -18,8 +18,9 @@ def test_a_hot_key_is_dealt_over_tasks_when_the_table_cannot_be_broadcast(shuffl
 
 def test_rows_are_distinct_by_every_column_and_by_where_their_nulls_are(spark):
     rows = [(1, "a", None, {"k": 1}), (1, None, "a", {"k": 1}), (1, "a", None, {"k": 2}), (None, None, None, None)]
-    docs = spark.createDataFrame(rows * 2, "doc_id long, one string, other string, extra map<string, int>")
-    assert distinct_rows(docs, "doc_id").count() == 4
+    rows.append((1, "a", "null", {"k": 1}))
+    docs = spark.createDataFrame(rows * 2, "doc_id long, key string, `key.id` string, row map<string, int>")
+    assert distinct_rows(docs, "doc_id").select("row.*").count() == 5
 
 
 def test_null_and_broken_texts_become_readable(spark):

@@ -38,18 +38,21 @@ def group_count(rows: DataFrame, needed: int) -> int:
     return max(needed, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def row_key(id_column: str) -> Column:
-    """A key that only identical rows share. It is never null, and sorts by id with null ids last."""
-    return F.struct(
-        F.col(id_column).isNull().alias("unnamed"),
-        F.col(id_column).alias("id"),
-        F.xxhash64(F.struct("*").cast("string")).alias("content"),
-    )
+def ordered_key(id_column: str, *content: Column) -> Column:
+    """A struct of the ``id`` and a hash of the ``content``. It is never null, and sorts by id with null ids last."""
+    name = F.col(id_column)
+    return F.struct(name.isNull().alias("unnamed"), name.alias("id"), F.xxhash64(*content).alias("content"))
+
+
+def row_key(docs: DataFrame, id_column: str) -> Column:
+    """An ``ordered_key`` that only identical rows share. The hash skips nulls, so it is also told where they are."""
+    values = [F.col("`{}`".format(name.replace("`", "``"))).cast("string") for name in docs.columns]
+    return ordered_key(id_column, *values, *[value.isNull() for value in values])
 
 
 def distinct_rows(docs: DataFrame, id_column: str) -> DataFrame:
     """Each distinct row once, as its ``key`` and a struct ``row``. Repeats are thinned out before the shuffle."""
-    keyed = docs.select(row_key(id_column).alias("key"), F.struct("*").alias("row"))
+    keyed = docs.select(row_key(docs, id_column).alias("key"), F.struct("*").alias("row"))
     return keyed.groupBy("key").agg(F.first("row").alias("row"))
 
 

@@ -123,7 +123,7 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
     """Per distinct row: its ``rows``, the ``epochs`` that take them all, and how many are ``drawn`` once more."""
     size = F.regexp_count(text_of("text"), F.lit(WORD)) if mix.size is None else mix.size
     sized = docs.select(
-        row_key(mix.id_column).alias("key"),
+        row_key(docs, mix.id_column).alias("key"),
         _source_key(mix.source_column),
         F.greatest(size, F.lit(0)).cast("bigint").alias("size"),
     )

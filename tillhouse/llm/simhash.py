@@ -91,7 +91,7 @@ def linked_components(fingerprints: DataFrame, simhash: SimHash = SimHash()) ->
 def _groups(docs: DataFrame, simhash: SimHash, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
     """Each row's ``key`` and ``fingerprint``, and for each fingerprint the ``first`` key of its group."""
     signature = fingerprint(text_column, simhash.shingle_words)
-    signed = stored(docs.select(row_key(id_column).alias("key"), signature.alias("fingerprint")))
+    signed = stored(docs.select(row_key(docs, id_column).alias("key"), signature.alias("fingerprint")))
     distinct = stored(signed.groupBy("fingerprint").agg(F.min("key").alias("first")))
     linked = stored(distinct.join(linked_components(distinct, simhash), "fingerprint"))
     firsts = stored(linked.groupBy("component").agg(F.min("first").alias("first")))
