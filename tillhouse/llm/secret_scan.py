@@ -46,9 +46,11 @@ def train_tagger(
     whole table. What the patterns find there is labelled secret too. Random words make up for a small or empty table.
     """
     texts = docs.select(text_of(text_column).alias("text")).withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(1))).cast("int") + 1
-    excerpts = texts.select("draw", F.substring("text", start, excerpt_chars).alias("excerpt"))
-    prose = list(dict.fromkeys(row.excerpt for row in excerpts.orderBy("draw").take(sample_size)))
+    # Thinning out first keeps every task from sending in a whole sample of its own.
+    drawn = texts.where(F.col("draw") % max(texts.count() // (2 * sample_size), 1) == 0)
+    start = F.pmod(F.hash("draw"), F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
+    excerpts = drawn.select("draw", F.substring("text", start, excerpt_chars).alias("excerpt")).distinct()
+    prose = [row.excerpt for row in excerpts.orderBy("draw").take(sample_size)]
     maker = ExampleMaker(seed)
     examples = [maker.example(text) for text in prose + [""] * (sample_size - len(prose))]
     return fit_tagger([(text, [found[1:] for found in _matches(text)] + spans) for text, spans in examples])
