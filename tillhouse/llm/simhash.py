@@ -125,7 +125,8 @@ def _cells(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     on one. Each mask and value becomes a new cell. That is repeated for as long as a cell is crowded, whether by the
     size of the corpus or by one large group of near copies.
     """
-    settled, members = [], fingerprints.withColumn("cell", F.lit(0).cast("bigint"))
+    # The first cell is that of the empty mask. As a constant, Spark would not take it for a join key.
+    settled, members = [], fingerprints.withColumn("cell", F.col("fingerprint").bitwiseAND(0))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     while True:
         sizes = members.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
