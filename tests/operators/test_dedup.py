@@ -45,6 +45,7 @@ def test_clustered_forms_give_the_same_rows_and_spread_a_hot_date(spark, skewed)
     by_date = latest_per_key_by_date(skewed, key, ["id"], "day", task_rows=1000)
     assert bag(by_date) == expected
 
-    after_shuffle, before_shuffle = physical_plan(by_date).split("REPARTITION_BY_COL")
-    assert "_share" in after_shuffle and "pmod(hash(" in before_shuffle
+    tasks = by_date.withColumn("task", F.spark_partition_id()).groupBy("day").agg(F.count_distinct("task"))
+    assert all((count > 1) == (dated is None) for dated, count in tasks.collect())
+    _, before_shuffle = physical_plan(by_date).split("direct_shuffle_partition_id")
     assert "Partial" in before_shuffle and "LeftSemi" in before_shuffle

@@ -1,6 +1,7 @@
 """Choosing one row among the copies of a key."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,17 +40,23 @@ def latest_per_key_by_date(
     One shuffle and one sort serve both ends. A date goes to one task, or by key to as many as its size needs.
     """
     sample, is_hot = _sampled_copies(rows, key, task_rows), F.col("count") >= _HOT_IN_SAMPLE
-    day = F.coalesce(F.unix_date(date_column), F.lit(-(2**31)))
-    tasks = F.ceil(F.sum(F.when(is_hot, 1).otherwise(F.col("count"))) / _SAMPLED_PER_TASK)
+    day = F.coalesce(F.unix_date(date_column).cast("bigint"), F.lit(-(2**31)))
+    tasks = F.sum(F.when(is_hot, 1).otherwise(F.col("count"))) / _SAMPLED_PER_TASK
     dates = sample.groupBy(day.alias("day")).agg(tasks.alias("tasks"), F.bool_or(is_hot).alias("has_hot")).collect()
     if any(each.has_hot for each in dates):
         rows = _thin_hot_keys(rows, key, precedence, sample)
     # Rounding up to powers of two leaves few cases to test per row, however many dates there are.
     shares = F.lit(1)
-    for bits in range((max((each.tasks for each in dates), default=1) - 1).bit_length()):
+    for bits in range((ceil(max((each.tasks for each in dates), default=1)) - 1).bit_length()):
         shares = F.when(day.isin([each.day for each in dates if each.tasks > 1 << bits]), 2 << bits).otherwise(shares)
-    dealt = rows.withColumn("_share", F.pmod(F.hash(*key), shares)).repartition(date_column, "_share")
-    return _greatest(dealt, [*dict.fromkeys([date_column, *key]), "_share"], precedence).drop("_share")
+
+    spark = rows.sparkSession
+    needed = min(ceil(sum(each.tasks for each in dates)), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    # Dates go to the tasks in turn. Hashing so few values would give some tasks half as much again as others.
+    turn = F.pmod(day * shares + F.pmod(F.hash(*key), shares), F.lit(partitions)).cast("int")
+    dealt = rows.withColumn("_task", turn).repartitionById(partitions, "_task")
+    return _greatest(dealt, [*dict.fromkeys([date_column, *key]), "_task"], precedence).drop("_task")
 
 
 def _greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
