@@ -57,7 +57,8 @@ def test_every_kind_of_landing_gives_the_same_lines(request, kind):
 
 
 def test_a_long_file_is_read_by_many_tasks(folder):
-    assert folder.records(["b/long.csv"]).select(F.spark_partition_id()).distinct().count() > 3
+    records = folder.records(["b/long.csv"])
+    assert records.select(F.spark_partition_id()).distinct().count() > 3 and records.sparkSession is folder.spark
 
 
 def test_restored_files_have_their_lines_in_order(archive, tmp_path):

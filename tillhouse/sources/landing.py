@@ -113,7 +113,9 @@ class LandingFolder(Landing):
         lines = self._one_split_per_task.read.load(literal_paths, "text", "line_text string", recursiveFileLookup=True)
         opens_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
         is_first = (opens_task & (F.col("_metadata.file_block_start") == 0)).alias("is_first")
-        return lines.select(self._file_path(), "line_text", is_first, F.col("_metadata.file_path").alias("part"))
+        marked = lines.select(self._file_path(), "line_text", is_first, F.col("_metadata.file_path").alias("part"))
+        # A union belongs to the session of its first side, so only the scan keeps the other session's settings.
+        return self.spark.range(0).limit(0).select().unionByName(marked, allowMissingColumns=True)
 
     @cached_property
     def _one_split_per_task(self) -> SparkSession:
