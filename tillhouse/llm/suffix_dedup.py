@@ -5,8 +5,8 @@ it, so equal windows have equal anchors, and suffixes need sorting only among th
 windows with one anchor form a *segment*.
 
 1. Every text is cut into segments, of which only hashes are kept. An anchor that occurs once cannot be in a repeat.
-2. Equal segments are counted, and the first stands for all, so a passage with a million copies is sorted once.
-3. The bytes of those first ones are dealt into buckets by anchor. Each bucket's suffix array gives its
+2. Equal segments are counted, and the first stands for all, so a million copies of a passage crowd nothing.
+3. Where first ones share an anchor, their bytes are dealt into buckets by it. Each bucket's suffix array gives its
    longest-previous-factor array, and a window whose factor fills it is a later copy.
 4. An anchor with too many different segments, as at the edge of a much-quoted passage, goes through the same steps
    again with a longer anchor. The last anchor is the whole window, which leaves nothing to crowd it.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.batches import joined_bytes, lists_of, ranges, run_openings, structs_of, text_udf, true_runs
-from tillhouse.llm.frames import let, look_up, stored
+from tillhouse.llm.frames import group_count, let, look_up, ordered_key, stored
 from tillhouse.llm.suffix_array import longest_previous_factors
 from tillhouse.operators.combine import union_all
 
@@ -68,9 +68,7 @@ def remove_repeats(
     both. Further columns are ignored.
     """
     data = F.coalesce(text_column, F.lit("")).cast("binary")
-    name = F.col(id_column)
-    doc = F.struct(name.isNull().alias("unnamed"), name.alias("id"), F.xxhash64(data).alias("content"))
-    texts = docs.select(doc.alias("doc"), data.alias("data"))
+    texts = docs.select(ordered_key(id_column, data).alias("doc"), data.alias("data"))
 
     covered, pieces = [], texts.withColumn("origin", F.lit(0))
     for anchor_length in repeats.anchor_lengths():
@@ -99,18 +97,10 @@ def _search(pieces: DataFrame, repeats: Repeats, anchor_length: int) -> tuple[Da
     segments = stored(look_up(segments, stored(uses.where("uses > 1").select("anchor")), ["anchor"], "inner"))
 
     place = F.struct("doc", "origin", "start", "length")
-    variants = segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-    variants = stored(variants)
-    loads = variants.groupBy("anchor").agg(F.sum("first.length").alias("load"))
-    crowded = loads.where((F.col("load") > repeats.anchor_bytes) & F.lit(anchor_length < repeats.min_length))
-    crowded = stored(crowded.select("anchor", F.lit(True).alias("crowded")))
-    variants = look_up(variants, crowded, ["anchor"]).where("crowded IS NULL")
-
-    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max((variants.agg(F.sum("first.length")).first()[0] or 0) // _BUCKET_BYTES, 4 * partitions)
-    to_sort = variants.select("first.*", F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-    to_recut = look_up(segments, crowded, ["anchor"], "inner").select("doc", "origin", "start", "length")
-    fetched = stored(_with_bytes(pieces, to_sort.unionByName(to_recut, allowMissingColumns=True)))
+    summary = [F.count("*").alias("copies"), F.min(place).alias("first"), F.bool_or("periodic").alias("periodic")]
+    variants = stored(segments.groupBy("anchor", "digest").agg(*summary))
+    wanted = look_up(variants, _buckets(variants, repeats, anchor_length), ["anchor"], "inner")
+    fetched = stored(_with_bytes(pieces, wanted.select("first.*", "bucket")))
 
     copied = variants.where("copies > 1").select("anchor", "digest", *["first"] * repeats.keep_first)
     copies = look_up(segments, copied, ["anchor", "digest"], "inner")
@@ -123,6 +113,17 @@ def _search(pieces: DataFrame, repeats: Repeats, anchor_length: int) -> tuple[Da
     return whole.union(partly), fetched.where("bucket IS NULL").drop("bucket")
 
 
+def _buckets(variants: DataFrame, repeats: Repeats, anchor_length: int) -> DataFrame:
+    """The ``bucket`` of each anchor that has different windows to compare. It is null for one that is crowded."""
+    several = (F.count("*") > 1) | F.bool_or("periodic")
+    anchors = variants.groupBy("anchor").agg(F.sum("first.length").alias("load"), several.alias("several"))
+    anchors = stored(anchors.where("several"))
+    fits = (F.col("load") <= repeats.anchor_bytes) | F.lit(anchor_length == repeats.min_length)
+    total_bytes = anchors.where(fits).agg(F.sum("load")).first()[0] or 0
+    buckets = group_count(variants, total_bytes // _BUCKET_BYTES)
+    return anchors.select("anchor", F.when(fits, F.pmod("anchor", F.lit(buckets))).alias("bucket"))
+
+
 def _with_bytes(pieces: DataFrame, segments: DataFrame) -> DataFrame:
     """Cut the segments out of their pieces, as new pieces with a ``bucket``. A piece meets them all in one row."""
     listed = F.collect_list(F.struct("start", "length", "bucket")).alias("wanted")
