@@ -63,8 +63,8 @@ def local_session_builder(cores: int, memory: str) -> SparkSession.Builder:
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A second session with all current settings of the first, and these on top. The first is left as it is."""
-    session = spark.newSession()
-    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 

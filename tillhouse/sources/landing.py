@@ -110,19 +110,21 @@ class LandingFolder(Landing):
         the header. With one split per task, a header is the first row of a task that starts at byte 0.
         """
         literal_paths = [escape_glob(f"{self.folder.path}/{path}") for path in paths]
-        lines = self._one_split_per_task.read.load(literal_paths, "text", "line_text string", recursiveFileLookup=True)
+        reader = self._one_split_per_task(paths).read
+        lines = reader.load(literal_paths, "text", "line_text string", recursiveFileLookup=True)
         opens_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
         is_first = (opens_task & (F.col("_metadata.file_block_start") == 0)).alias("is_first")
         marked = lines.select(self._file_path(), "line_text", is_first, F.col("_metadata.file_path").alias("part"))
         # A union belongs to the session of its first side, so only the scan keeps the other session's settings.
         return self.spark.range(0).limit(0).select().unionByName(marked, allowMissingColumns=True)
 
-    @cached_property
-    def _one_split_per_task(self) -> SparkSession:
-        """A session that splits large files as usual, but finds a task full once it has opened one split."""
-        whole_task = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
-        settings = {"spark.sql.files.openCostInBytes": whole_task, "spark.sql.files.maxPartitionNum": 2**31 - 1}
-        return session_with(self.spark, settings)
+    def _one_split_per_task(self, paths: Collection[str]) -> SparkSession:
+        """A session that splits these files as Spark usually would, but finds a task full once it has one split."""
+        usual = self.spark._jconf
+        per_core = sum(map(self.folder.size, paths)) // self.spark.sparkContext.defaultParallelism
+        split = min(usual.filesMaxPartitionBytes(), max(usual.filesOpenCostInBytes(), per_core, 1))
+        limits = {"maxPartitionBytes": split, "openCostInBytes": split, "maxPartitionNum": 2**31 - 1}
+        return session_with(self.spark, {f"spark.sql.files.{name}": value for name, value in limits.items()})
 
     def _file_path(self) -> Column:
         # Spark reports a URI. Unlike in a URL query, a plus sign in it is just a plus sign.
