@@ -42,9 +42,9 @@ def test_scores_match_the_textbook_recursion(spark, corpus):
     assert_as_by_hand(queries.language_model_scores(spark, corpus), docs, NgramModel())
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_any_order_over_many_small_blocks(spark, order):
-    random, model = Random(order), NgramModel(order, block_bytes=3000)
+@pytest.mark.parametrize(("order", "fan_bits"), [(1, 1), (3, 3), (5, 10)])
+def test_any_order_over_many_small_blocks_with_or_without_relays(spark, order, fan_bits):
+    random, model = Random(order), NgramModel(order, block_bytes=3000, fan_bits=fan_bits)
     lengths = random.choices([0, 1, 2, 9, 400], k=60)
     texts = [" ".join(random.choices("aaaabbcdef" + chr(256 + at), k=length)) for at, length in enumerate(lengths)]
     scored = score_texts(texts_frame(spark, texts), F.col("doc_id") % 4 == 0, model)

@@ -7,11 +7,13 @@
 4. From the answers a block builds the part of the backoff automaton that its texts can reach, and traverses it.
 
 Words and n-grams are told apart by 64-bit hashes. They travel as compressed arrays, one row per block and shard,
-because a row for each would be several times as large as the text.
+because a row for each would be several times as large as the text. Where there are so many shards that those arrays
+would become short, *relays* stand in between, each of which asks on behalf of many blocks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,9 @@ class NgramModel:
 
     Longer n-grams are smoothed in the manner of Witten and Bell: a history leans on the next shorter one in
     proportion to the number of different words that follow it. That number is taken from Heaps' law, as
-    ``variety * count ** growth``, which saves a second exchange of all n-grams. ``block_bytes`` affects only speed.
+    ``variety * count ** growth``, which saves a second exchange of all n-grams.
+
+    No block or relay sends to more than 2 ** ``fan_bits`` others. That and ``block_bytes`` affect only speed.
     """
 
     order: int = 2
@@ -47,6 +51,7 @@ class NgramModel:
     variety: float = 6.0
     growth: float = 0.75
     block_bytes: int = 8 * 1024 * 1024
+    fan_bits: int = 10
 
 
 def score_texts(
@@ -74,15 +79,15 @@ def score_texts(
     texts = blocks.select(F.inline(F.arrays_zip("sizes", "held_out")))
     totals = texts.agg(F.sum("sizes"), F.sum(F.when(~F.col("held_out"), F.col("sizes")))).first()
     all_tokens, train_tokens = (total or 0 for total in totals)
-    shards = group_count(docs, all_tokens // _KEYS_PER_SHARD)
-    word_counts = stored(_corpus_counts(blocks, 1, shards))
+    shard_bits = (group_count(docs, all_tokens // _KEYS_PER_SHARD) - 1).bit_length()
+    counts = [_corpus_counts(blocks, length, shard_bits, model.fan_bits) for length in range(1, model.order + 1)]
+    word_counts = stored(counts[0])
     vocabulary = word_counts.agg(F.sum("n_seen")).first()[0] or 0
-    longer_counts = [_corpus_counts(blocks, length, shards) for length in range(2, model.order + 1)]
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(block, answers, model, train_tokens + model.pseudo_count * (vocabulary + 1))
 
-    answered = blocks.groupBy("block").cogroup(union_all([word_counts, *longer_counts]).groupBy("block"))
+    answered = blocks.groupBy("block").cogroup(union_all([word_counts, *counts[1:]]).groupBy("block"))
     scored = answered.applyInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
@@ -90,10 +95,32 @@ def score_texts(
     return scored.select(F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", total, "base_score", "score")
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
+def _corpus_counts(blocks: DataFrame, length: int, shard_bits: int, fan_bits: int) -> DataFrame:
     """Per block and shard, the training ``counts`` of the block's n-grams of one ``length``, in order of their keys."""
-    requests = blocks.drop("ids").mapInArrow(lambda part: _requests(part, length, shards), _REQUESTS)
-    return requests.groupBy("shard").applyInArrow(_answers, _ANSWERS).withColumn("length", F.lit(length))
+    steps = [*range(fan_bits, shard_bits, fan_bits), shard_bits]
+    requests = blocks.drop("ids").mapInArrow(lambda part: _block_requests(part, length, steps[0]), _REQUESTS)
+    return _answered(requests, steps).withColumn("length", F.lit(length))
+
+
+def _answered(requests: DataFrame, steps: list[int]) -> DataFrame:
+    """Answer requests that are cut by the first ``steps[0]`` bits of their keys, where shards go by ``steps[-1]``.
+
+    While a range of keys is wider than a shard, its senders are dealt to relays. A relay merges what it gets into a
+    request of its own, cut more finely, and later shares out the answer.
+    """
+    bits, *finer = steps
+    if not finer:
+        return requests.groupBy("shard").applyInArrow(_answer_as_shard, _ANSWERS)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        keys, counts, _ = _merged(received)
+        return _requests(received["relay"][0], keys, counts, finer[0])
+
+    relay = F.pmod(F.xxhash64(F.lit(bits), "block"), F.lit(1 << (steps[-1] - bits))).alias("relay")
+    relays = stored(requests.select("*", relay)).groupBy("relay", "shard")
+    answers = _answered(relays.applyInArrow(pass_on, _REQUESTS), finer)
+    answers = stored(answers.withColumn("range", F.shiftright("shard", finer[0] - bits)))
+    return relays.cogroup(answers.groupBy("block", "range")).applyInArrow(_answer_as_relay, _ANSWERS)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
@@ -118,40 +145,59 @@ def _blocks(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa
             number += 1
 
 
-def _requests(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _block_requests(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         keys, at = _ngrams(block, length)[-1]
         learned = np.repeat(~_per_text(block, "held_out"), _per_text(block, "sizes"))
         counts = np.bincount(at[1:][learned & (at[1:] >= 0)], minlength=len(keys))
-        shard = (keys // np.uint64((2**64 - 1) // shards)).astype(np.int64)
-        starts = np.flatnonzero(run_openings(shard))
-        parts = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(keys)])]
-        yield pa.record_batch(
-            {
-                "shard": shard[starts],
-                "block": pa.repeat(block["block"][0], len(parts)),
-                "keys": pa.array([_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
-                "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-            }
-        )
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    """A shard's totals for each request. The first answer also tells how many of its n-grams training has seen."""
-    keys = [np.cumsum(_unpack(packed)) for packed in requests["keys"]]
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, np.concatenate([_unpack(packed) for packed in requests["counts"]]))
-    answers = np.split(totals[place], np.cumsum(list(map(len, keys)))[:-1])
-    seen = np.count_nonzero(totals) * (np.arange(len(keys)) == 0)
+        yield from _requests(block["block"][0], keys, counts, bits).to_batches()
+
+
+def _requests(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+    """Sorted keys and their counts, as one row for each value of the keys' first ``bits``."""
+    shard = (keys >> (64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(run_openings(shard))
+    parts = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
     return pa.table(
-        {"shard": requests["shard"], "block": requests["block"], "counts": list(map(_pack, answers)), "n_seen": seen}
+        {
+            "shard": shard[starts],
+            "block": pa.repeat(sender, len(parts)),
+            "keys": pa.array([_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+            "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
+        }
     )
 
 
+def _merged(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of all requests, their summed counts, and where among them each request's keys are."""
+    asked = [np.cumsum(_unpack(packed)) for packed in requests["keys"]]
+    keys, place = np.unique(np.concatenate(asked), return_inverse=True)
+    return keys, np.bincount(place, _all_counts(requests)), np.split(place, np.cumsum(list(map(len, asked)))[:-1])
+
+
+def _answer_as_shard(requests: pa.Table) -> pa.Table:
+    _, totals, places = _merged(requests)
+    return _answers(requests, [totals[place] for place in places], np.count_nonzero(totals))
+
+
+def _answer_as_relay(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    totals, (*_, places) = _all_counts(answers.sort_by("shard")), _merged(requests)
+    return _answers(requests, [totals[place] for place in places], pc.sum(answers["n_seen"]).as_py())
+
+
+def _answers(requests: pa.Table, totals: list[np.ndarray], seen: int) -> pa.Table:
+    """A row of totals for each request. The first also passes on how many n-grams were ``seen`` in training."""
+    counts, n_seen = list(map(_pack, totals)), seen * (np.arange(len(totals)) == 0)
+    return pa.table({"shard": requests["shard"], "block": requests["block"], "counts": counts, "n_seen": n_seen})
+
+
+def _all_counts(rows: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack(packed) for packed in rows["counts"]], dtype=float)
+
+
 def _score_block(block: pa.Table, answers: pa.Table, model: NgramModel, smoothed_tokens: float) -> pa.Table:
     levels, answers = _ngrams(block, model.order), answers.sort_by([("length", "ascending"), ("shard", "ascending")])
-    counts = np.concatenate([_unpack(packed) for packed in answers["counts"]], dtype=float)
-    counts = np.split(counts, np.cumsum([len(level.keys) for level in levels])[:-1])
+    counts = np.split(_all_counts(answers), np.cumsum([len(level.keys) for level in levels])[:-1])
     word_probabilities = (counts[0] + model.pseudo_count) / smoothed_tokens
     automaton = BackoffAutomaton(levels, counts, word_probabilities, lambda seen: model.variety * seen**model.growth)
 
