@@ -14,19 +14,21 @@ from tillhouse.functions.clock import utc_now
 from tillhouse.layers import StoredLayers
 from tillhouse.models import queries as models
 from tillhouse.operators.combine import labelled, union_all
-from tillhouse.plans import daily, maintenance
+from tillhouse.plans import corrections, daily, maintenance
 from tillhouse.plans import rehearsals as job_rehearsals
-from tillhouse.plans.silver import merge_pending
+from tillhouse.plans.silver import merge_pending, not_withdrawn
+from tillhouse.plans.validation import validate_silver
 from tillhouse.reports import queries as reports
 from tillhouse.reports.quality import drift
 from tillhouse.session import local_session_builder, session_builder
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.streaming import monitors, sales, stock
+from tillhouse.streaming import arrivals, monitors, sales, stock
 from tillhouse.streaming import rehearsals as stream_rehearsals
 from tillhouse.warehouse import Warehouse
 
 _FACTS = {fact.name: fact for fact in FACTS}
 _STREAMS = {
+    "landing": arrivals.follow_landing,
     "silver": lambda warehouse: [merge_pending(warehouse, fact) for fact in FACTS],
     "daily-sales": sales.update_daily_sales,
     "latest-stock": stock.update_latest_stock,
@@ -120,12 +122,32 @@ def _status(warehouse: Warehouse, _: argparse.Namespace) -> bool:
 
 def _verify(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Check that each Silver fact holds the latest load of every key once; findings go to quality/silver_drift."""
-    checks = {fact.name: drift(warehouse.bronze(fact).read(), warehouse.silver(fact).read(), fact) for fact in FACTS}
+    loaded = {fact: not_withdrawn(warehouse, warehouse.bronze(fact).read()) for fact in FACTS}
+    checks = {fact.name: drift(loaded[fact], warehouse.silver(fact).read(), fact) for fact in FACTS}
     findings = StoredLayers(warehouse).keep("quality/silver_drift", labelled(checks, "table_name"))
     _put_out(findings, args)
     return findings.isEmpty()
 
 
+def _validate(warehouse: Warehouse, _: argparse.Namespace) -> bool:
+    """Compare the Silver facts with a rebuild, row by row; findings go to quality/<fact>_findings."""
+    summary = validate_silver(warehouse)
+    _show(summary)
+    return summary.where("NOT passed").isEmpty()
+
+
+def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Take faulty fact files back out of Silver and Gold."""
+    corrections.withdraw_files(warehouse, args.files)
+    return True
+
+
+def _refresh_dimensions(warehouse: Warehouse, _: argparse.Namespace) -> bool:
+    """Make the newest snapshots the Silver dimensions, and rewrite only the mart dates that change."""
+    corrections.adopt_newest_snapshots(warehouse)
+    return True
+
+
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> bool:
     """List the folders that no table needs any more, for a retention policy to remove."""
     for table in warehouse.tables():
@@ -195,8 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild)
     repair = command("repair-dimensions", _repair_dimensions, reads_files=True, timed=True)
     repair.add_argument("day", type=date.fromisoformat)
-    command("stream", _stream).add_argument("name", choices=_STREAMS)
+    command("stream", _stream, reads_files=True).add_argument("name", choices=_STREAMS)
     command("reset-feed", _reset_feed).add_argument("fact", choices=_FACTS)
+    command("withdraw", _withdraw).add_argument("files", nargs="+", help="paths relative to the landing folder")
+    command("refresh-dimensions", _refresh_dimensions)
+    command("validate", _validate)
     command("status", _status)
     verify = command("verify", _verify)
     command("unused", _unused)

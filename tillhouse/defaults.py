@@ -19,3 +19,7 @@ BATCH_START = datetime(2026, 2, 27)
 
 # Loads before this moment are the backlog that a feed reset discards.
 FEED_RESET = datetime(2026, 2, 1)
+
+# The folder of the delivery that is withdrawn as faulty, and the moment from which the dimensions count as changed.
+FAULTY_DELIVERY = date(2026, 1, 14)
+DIMENSION_CHANGE = datetime(2026, 1, 1)

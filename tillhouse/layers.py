@@ -13,6 +13,7 @@ from tillhouse.defaults import EXTRACT_DAY, FIRST_DAY, LAST_DAY
 from tillhouse.functions.clock import business_day, utc_now
 from tillhouse.functions.retail import any_null, counts_as_sale, store_code
 from tillhouse.operators.dedup import latest_per_key_clustered
+from tillhouse.plans.bronze import implied_history
 from tillhouse.plans.gold import gold_table, stage_mart
 from tillhouse.plans.marts import Mart
 from tillhouse.plans.silver import STAGED_AT, to_silver, to_silver_by_date
@@ -74,6 +75,10 @@ class Layers(ABC):
     def gold(self, mart: Mart) -> DataFrame:
         """The stored mart."""
 
+    def load_history(self, dataset: Dataset) -> dict:
+        """What a load goes by to tell which files are due."""
+        return self.warehouse.bronze(dataset).manifest().notes
+
     def figures(self, mart: Mart) -> DataFrame:
         """The rows of a mart, for a reader that does not need them to be stored."""
         return self.gold(mart)
@@ -206,6 +211,9 @@ class ExtractLayers(Layers):
     def bronze(self, dataset: Dataset) -> DataFrame:
         return self.extract.bronze(dataset)
 
+    def load_history(self, dataset: Dataset) -> dict:
+        return implied_history(self.bronze(dataset), dataset)
+
     def silver(self, dataset: Dataset, *columns: str) -> DataFrame:
         return to_silver(self.bronze(dataset), dataset, columns)
 

@@ -61,12 +61,24 @@ def adopt_bronze(table: Table, dataset: Dataset, parquet_path: str) -> None:
     No change feed delivers adopted rows, so Silver must be rebuilt once afterwards.
     """
     rows = table.spark.read.schema(dataset.bronze_schema).parquet(parquet_path)
+    table.adopt(parquet_path, implied_history(rows, dataset))
+
+
+def implied_history(rows: DataFrame, dataset: Dataset) -> dict:
+    """The load history, as a table's notes, that Bronze rows imply by their lineage."""
+    if dataset in FACTS:
+        return {LOADED_FILES: sorted(file for (file,) in rows.select("_source_file").distinct().collect())}
+    dated = rows.where(snapshot_date() <= business_date(F.col("_loaded_at")))
+    return {SNAPSHOT_DAY: dated.agg(F.max(snapshot_date()).cast("string")).first()[0]}
+
+
+def files_due(landing: Landing, dataset: Dataset, history: dict, run_at: datetime) -> list[str]:
+    """The files that a run would read for a table with this load history."""
     if dataset in FACTS:
-        notes = {LOADED_FILES: sorted(file for (file,) in rows.select("_source_file").distinct().collect())}
-    else:
-        dated = rows.where(snapshot_date() <= business_date(F.col("_loaded_at")))
-        notes = {SNAPSHOT_DAY: dated.agg(F.max(snapshot_date()).cast("string")).first()[0]}
-    table.adopt(parquet_path, notes)
+        return sorted(set(landing.find(daily_pattern(dataset), run_at)) - set(history.get(LOADED_FILES, [])))
+    day = business_day(run_at)
+    is_outdated = day.isoformat() < (history.get(SNAPSHOT_DAY) or "")
+    return [] if is_outdated else landing.find(re.escape(daily_path(dataset, day)), run_at)
 
 
 def read_files(landing: Landing, dataset: Dataset, paths: Collection[str], loaded_at: datetime) -> DataFrame:
@@ -82,7 +94,7 @@ def read_files_by_header(landing: Landing, dataset: Dataset, paths: Collection[s
 def _stage_new_files(table: Table, landing: Landing, fact: Dataset, run_at: datetime) -> _Commit | None:
     base = table.manifest()
     loaded = base.notes.get(LOADED_FILES, [])
-    due = sorted(set(landing.find(daily_pattern(fact), run_at)) - set(loaded))
+    due = files_due(landing, fact, base.notes, run_at)
     if not due:
         return None
     staged = table.stage(read_files(landing, fact, due, run_at))
@@ -91,8 +103,8 @@ def _stage_new_files(table: Table, landing: Landing, fact: Dataset, run_at: date
 
 def _stage_snapshot(table: Table, landing: Landing, dimension: Dataset, run_at: datetime) -> _Commit | None:
     base, day = table.manifest(), business_day(run_at)
-    due = landing.find(re.escape(daily_path(dimension, day)), run_at)
-    if not due or day.isoformat() < (base.notes.get(SNAPSHOT_DAY) or ""):
+    due = files_due(landing, dimension, base.notes, run_at)
+    if not due:
         return None
     staged = table.stage(read_files(landing, dimension, due, run_at))
     return partial(table.replace, staged, {SNAPSHOT_DAY: day.isoformat()}, base) if table.has_rows(staged) else None

@@ -59,12 +59,13 @@ class MartJob:
         """Write the whole mart anew."""
         self.target.replace(self._stage(), {_BUILT_FROM: self._versions}, self._base)
 
-    def refresh(self) -> None:
+    def refresh(self, search_all: bool = False) -> None:
         """Reach the result of ``rebuild`` by computing only the dates that would come out differently.
 
         These are the dates on which facts changed since the last build, and those that have a fact whose
         store or product attributes changed. A mart with no such build to go by is rebuilt. So, in effect, is one in
         which most dates show a changed attribute, since finding the few others would cost more than it saves.
+        With ``search_all`` they are found all the same, and left untouched.
         """
         built_from = self._base.notes.get(_BUILT_FROM, {})
         if not self._can_start_from(built_from):
@@ -72,7 +73,7 @@ class MartJob:
         elif built_from != self._versions:
             head = self._heads[self._facts]
             due = self._facts.dates_changed(built_from[self._facts.folder.path], head)
-            self._restate(due | self._dates_described_differently(built_from, head.dates - due))
+            self._restate(due | self._dates_described_differently(built_from, head.dates - due, search_all))
 
     def _can_start_from(self, built_from: dict[str, int]) -> bool:
         same_tables = built_from.keys() == self._versions.keys()
@@ -87,7 +88,7 @@ class MartJob:
             fresh = self.mart.build(self._read(self._facts, dates), *map(self._read, self._dimensions.values()))
             self.target.replace(unchanged.unionByName(fresh).hint("rebalance"), notes, self._base)
 
-    def _dates_described_differently(self, built_from: dict[str, int], dates: set[str | None]) -> set[str | None]:
+    def _dates_described_differently(self, built_from: dict[str, int], dates: set, search_all: bool) -> set:
         """Those of the dates that show a changed dimension row, or all of them if most of a small sample does."""
         with ExitStack() as caches:
             changes = {}
@@ -97,7 +98,7 @@ class MartJob:
                     keys = caches.enter_context(cached(lookup.changed_keys(table.read(earlier), self._read(table))))
                     if not keys.isEmpty():
                         changes[lookup] = broadcast_if_small(keys)
-            sample = set(sorted(dates, key=str)[:: max(len(dates) // SAMPLED_DATES, 1)])
+            sample = dates if search_all else set(sorted(dates, key=str)[:: max(len(dates) // SAMPLED_DATES, 1)])
             found = self._dates_showing(changes, sample)
             if sample != dates and 2 * len(found) > len(sample):
                 return dates
@@ -110,7 +111,7 @@ class MartJob:
         facts, marks = self._read(self._facts, dates), [f"_{lookup.dimension.name}_changed" for lookup in changes]
         for mark, (lookup, keys) in zip(marks, changes.items()):
             facts = lookup.join(facts, keys.withColumn(mark, F.lit(True)))
-        return distinct_dates(facts.where(F.coalesce(*marks)), self._facts.date_column)
+        return distinct_dates(facts.where(F.coalesce(*marks) & self.mart.takes()), self._facts.date_column)
 
     def _stage(self, dates: Dates | None = None) -> Staged:
         dimensions = [self._read(table) for table in self._dimensions.values()]

@@ -37,8 +37,11 @@ class Lookup:
         """The keys whose entries differ between two versions of the dimension, ready to ``join``."""
         before, after = self.entries(old), self.entries(new)
         signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-        balances = signed.groupBy(*after.columns).agg(F.sum("sign").alias("balance"))
-        return balances.where(F.col("balance") != 0).select("_lookup_key").distinct()
+        balances = signed.groupBy(*after.columns).agg(F.sum("sign").alias("balance"), F.count("*").alias("entries"))
+        # A lone entry without any attribute shows just as a missing one does.
+        shows = (F.sum("entries") > 1) | F.bool_or(F.coalesce(*self.attributes).isNotNull())
+        keys = balances.groupBy("_lookup_key").agg((F.bool_or(F.col("balance") != 0) & shows).alias("changed"))
+        return keys.where("changed").select("_lookup_key")
 
     def join(self, facts: DataFrame, entries: DataFrame, how: str = "left") -> DataFrame:
         """By default a fact without an entry is kept, with null attributes."""
@@ -49,6 +52,7 @@ class Lookup:
 class Mart:
     """A Gold table. ``build`` takes the Silver fact and then the Silver dimension of each lookup.
 
+    ``takes`` tells which facts reach the mart.
     A mart is ``partitioned`` by date unless a day of it stays small however much is sold.
     """
 
@@ -57,6 +61,7 @@ class Mart:
     fact: Dataset
     fact_columns: tuple[str, ...]
     lookups: tuple[Lookup, ...]
+    takes: Callable[[], Column]
     aggregates: bool = True
     partitioned: bool = True
 
@@ -111,7 +116,7 @@ def product_sales_performance(transactions: DataFrame, product: DataFrame) -> Da
 
 def inventory_health(inventory: DataFrame, store: DataFrame, product: DataFrame) -> DataFrame:
     """Every stock row that names a SKU and a store, with their attributes, the total available and a status."""
-    stock = inventory.where(passes("dq_sku_id", "dq_store_id"))
+    stock = inventory.where(_is_placed())
     placed = _STOCKING_STORE.join(stock, _STOCKING_STORE.entries(store))
     return _STOCKED_PRODUCT.join(placed, _STOCKED_PRODUCT.entries(product)).select(
         "inventory_date",
@@ -125,6 +130,10 @@ def inventory_health(inventory: DataFrame, store: DataFrame, product: DataFrame)
     )
 
 
+def _is_placed() -> Column:
+    return passes("dq_sku_id", "dq_store_id")
+
+
 def _daily_totals(lines: DataFrame, per: str, averaged: str) -> DataFrame:
     return lines.groupBy("transaction_date", per).agg(
         F.count_distinct("transaction_id").alias("total_transactions"),
@@ -151,10 +160,16 @@ DAILY_SALES = Mart(
     TRANSACTIONS,
     (*_LINE_COLUMNS, "dq_amount", "store_id_origin", "unit_net_selling_price"),
     (_SELLING_STORE,),
+    counts_as_sale,
     partitioned=False,
 )
 PRODUCT_SALES = Mart(
-    "product_sales_performance", product_sales_performance, TRANSACTIONS, (*_LINE_COLUMNS, "sku_id"), (_SOLD_PRODUCT,)
+    "product_sales_performance",
+    product_sales_performance,
+    TRANSACTIONS,
+    (*_LINE_COLUMNS, "sku_id"),
+    (_SOLD_PRODUCT,),
+    counts_as_units,
 )
 INVENTORY_HEALTH = Mart(
     "inventory_health",
@@ -162,6 +177,7 @@ INVENTORY_HEALTH = Mart(
     INVENTORY,
     (*INVENTORY.columns, "dq_sku_id", "dq_store_id"),
     (_STOCKING_STORE, _STOCKED_PRODUCT),
+    _is_placed,
     aggregates=False,
 )
 MARTS = (DAILY_SALES, PRODUCT_SALES, INVENTORY_HEALTH)

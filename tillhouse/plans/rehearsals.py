@@ -11,24 +11,45 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.datasets import DATASETS, DIMENSIONS, FACTS, INVENTORY, PRODUCT, STORE, TRANSACTIONS, Dataset
-from tillhouse.defaults import BATCH_START, FACT_RUNS, FALLBACK_RUN, FIRST_DAY, LAST_DAY, PRIMARY_RUNS, SNAPSHOT_RUNS
+from tillhouse.defaults import (
+    BATCH_START,
+    DIMENSION_CHANGE,
+    FACT_RUNS,
+    FALLBACK_RUN,
+    FAULTY_DELIVERY,
+    FEED_RESET,
+    FIRST_DAY,
+    LAST_DAY,
+    PRIMARY_RUNS,
+    SNAPSHOT_RUNS,
+)
 from tillhouse.functions.clock import PRIMARY_TIME, moment, planned_run
 from tillhouse.layers import ExtractLayers
-from tillhouse.operators.combine import labelled
-from tillhouse.plans import bronze, daily, maintenance, silver
+from tillhouse.operators.combine import labelled, union_all
+from tillhouse.plans import bronze, corrections, daily, maintenance, silver
 from tillhouse.plans.gold import MartJob, gold_table, stage_mart
-from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
+from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, MARTS, PRODUCT_SALES
 from tillhouse.plans.run_log import PRIMARY
+from tillhouse.plans.validation import validate_silver
 from tillhouse.reports.landing import load_latency
-from tillhouse.reports.volumes import VOLUMES_SCHEMA, by_layer, compare_keys
+from tillhouse.reports.volumes import VOLUMES_SCHEMA, by_layer, compare_days, compare_keys, redescribed_days
 from tillhouse.session import concurrently
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.layout import daily_pattern, history_pattern
 from tillhouse.sources.table import distinct_dates
 from tillhouse.warehouse import Warehouse
 
+# The columns in which rows of all three marts are shown together.
+_ANY_MART = """
+    business_date date, store_id string, sku_id string, channel_id string, store_name string, city string,
+    region string, country string, store_type string, style_desc string, division_desc string, department_desc string,
+    class_desc string, brand string, product_status string, color_desc string, size string, units bigint,
+    total_revenue double
+"""
+
 
 def clone(
     spark: SparkSession,
@@ -94,9 +115,7 @@ def history_backfill(spark: SparkSession, root: str, run_at: datetime = PRIMARY_
 
 def silver_gold_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """The volumes of all layers after rebuilding Silver and Gold from Bronze alone."""
-    extract, warehouse = Extract(spark, root), Warehouse.scratch(spark)
-    for dataset in DATASETS:
-        warehouse.bronze(dataset).adopt(extract.bronze_path(dataset))
+    warehouse = _adopted(spark, root)
     maintenance.rebuild(warehouse)
     return maintenance.volumes(warehouse)
 
@@ -221,20 +240,63 @@ def gold_inventory_incremental_refresh(
 
 
 def gold_refresh_after_dimension_change(
-    spark: SparkSession, root: str, run_at: datetime = PRIMARY_RUNS[0]
+    spark: SparkSession, root: str, changed_at: datetime = DIMENSION_CHANGE
 ) -> DataFrame:
-    """The whole stock mart after a day's catalog and store files replace the old ones, refreshed and not rebuilt."""
-    warehouse = clone(spark, root, run_at, DIMENSIONS)
-    warehouse.bronze(INVENTORY).adopt(Extract(spark, root).bronze_path(INVENTORY))
-
-    def pass_on(*datasets: Dataset) -> None:
-        concurrently(spark, [partial(silver.rebuild_silver, warehouse, dataset) for dataset in datasets])
-        MartJob(warehouse, INVENTORY_HEALTH).refresh()
-
-    pass_on(INVENTORY, *DIMENSIONS)
-    bronze.load_bronze(warehouse, run_at, DIMENSIONS)
-    pass_on(*DIMENSIONS)
-    return gold_table(warehouse, INVENTORY_HEALTH).read()
+    """The three marts on the dates that change when the newest snapshots replace the dimensions of an earlier time."""
+    warehouse = _adopted(spark, root)
+
+    def build(dataset: Dataset) -> None:
+        rows = warehouse.bronze(dataset).read()
+        known = rows if dataset in FACTS else split_loads(rows, changed_at)[0]
+        silver.replace_silver(warehouse.silver(dataset), known, dataset)
+
+    concurrently(spark, [partial(build, dataset) for dataset in DATASETS])
+    concurrently(spark, [MartJob(warehouse, mart).rebuild for mart in MARTS])
+    before = {mart: gold_table(warehouse, mart).read() for mart in MARTS}
+    corrections.adopt_newest_snapshots(warehouse)
+    changes = {
+        mart.name: redescribed_days(rows, gold_table(warehouse, mart).read(), mart.fact.date_column)
+        for mart, rows in before.items()
+    }
+    return labelled({name: rows.to(StructType.fromDDL(_ANY_MART)) for name, rows in changes.items()}, "mart")
+
+
+def faulty_delivery_withdrawal(spark: SparkSession, root: str, day: date = FAULTY_DELIVERY) -> DataFrame:
+    """The rows and units per date of the Silver facts and the marts, before and after withdrawing one day's files."""
+    warehouse = _adopted(spark, root)
+    maintenance.rebuild(warehouse)
+    tables = maintenance.stored_tables(warehouse)
+    dates = {("silver", fact.name): fact.date_column for fact in FACTS}
+    dates |= {("gold", mart.name): mart.fact.date_column for mart in MARTS}
+    before = {label: tables[label].read() for label in dates}
+    files = union_all(warehouse.bronze(fact).read().select("_source_file") for fact in FACTS)
+    faulty = files.where(F.col("_source_file").startswith(f"{day}/")).distinct()
+    corrections.withdraw_files(warehouse, [path for (path,) in faulty.collect()])
+    return by_layer({label: compare_days(before[label], tables[label].read(), dates[label]) for label in dates})
+
+
+def silver_merge_validation(spark: SparkSession, root: str, pending_from: datetime = FEED_RESET) -> DataFrame:
+    """The stored Silver facts against a rebuild, before and after the loads from a moment on are merged."""
+    extract, warehouse = Extract(spark, root), Warehouse.scratch(spark)
+
+    def prepare(fact: Dataset) -> None:
+        merged, pending = split_loads(extract.bronze(fact), pending_from)
+        warehouse.bronze(fact).append(merged)
+        silver.rebuild_silver(warehouse, fact)
+        warehouse.bronze(fact).append(pending)
+
+    concurrently(spark, [partial(prepare, fact) for fact in FACTS])
+    before = validate_silver(warehouse)
+    concurrently(spark, [partial(silver.merge_pending, warehouse, fact) for fact in FACTS])
+    stages = labelled({"before": before, "after": validate_silver(warehouse)}, "stage")
+    return stages.select("table_name", "stage", *before.columns[1:])
+
+
+def _adopted(spark: SparkSession, root: str) -> Warehouse:
+    extract, warehouse = Extract(spark, root), Warehouse.scratch(spark)
+    for dataset in DATASETS:
+        warehouse.bronze(dataset).adopt(extract.bronze_path(dataset))
+    return warehouse
 
 
 def _deliver(extract: Extract, warehouse: Warehouse, patterns: Iterable[str], until: datetime = datetime.max) -> None:

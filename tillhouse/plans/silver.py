@@ -1,6 +1,6 @@
 """Silver: the current copy of each Bronze row, with real timestamps and quality flags. Failing rows stay."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import Dataset
 from tillhouse.functions.clock import moment, utc_now
 from tillhouse.functions.text import parse_source_timestamp
+from tillhouse.operators.combine import join_nulls_equal
 from tillhouse.operators.dedup import latest_per_key, latest_per_key_by_date
+from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.operators.upsert import incomplete_key_scope, upsert_by_date
-from tillhouse.sources.table import Table
+from tillhouse.session import checkpoint
+from tillhouse.sources.table import Table, distinct_dates
 from tillhouse.warehouse import Warehouse
 
 STAGED_AT = "_staged_at"
+# The note under which the table of withdrawn files also lists them, so that looking them up takes no job.
+WITHDRAWN = "files"
 
 
 def cleaned(rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -61,19 +66,39 @@ def merge_loads_into_silver(table: Table, loads: DataFrame, fact: Dataset) -> bo
 
 def merge_pending(warehouse: Warehouse, fact: Dataset) -> bool:
     """Merge what the change feed of a fact holds. Tells whether there was anything to do."""
-    table = warehouse.silver(fact)
-    return warehouse.feed(fact).drain(lambda loads, _: merge_loads_into_silver(table, loads, fact))
+    table, feed = warehouse.silver(fact), warehouse.feed(fact)
+    return feed.drain(lambda loads, _: merge_loads_into_silver(table, not_withdrawn(warehouse, loads), fact))
 
 
 def rebuild_silver(warehouse: Warehouse, dataset: Dataset) -> None:
     """Rebuild a Silver table from all of Bronze. A fact's feed then starts after the rows that were read."""
     bronze = warehouse.bronze(dataset)
     read = bronze.manifest()
-    replace_silver(warehouse.silver(dataset), bronze.read(read), dataset)
+    rows = not_withdrawn(warehouse, bronze.read(read)) if dataset.date_column else bronze.read(read)
+    replace_silver(warehouse.silver(dataset), rows, dataset)
     if dataset.date_column:
         warehouse.feed(dataset).reset(read.version)
 
 
+def not_withdrawn(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The fact rows that do not come from a withdrawn file."""
+    files = warehouse.withdrawn_files().manifest().notes.get(WITHDRAWN)
+    return rows.where(~F.col("_source_file").isin(files).eqNullSafe(True)) if files else rows
+
+
+def restore_superseded(warehouse: Warehouse, fact: Dataset, withdrawn: Collection[str]) -> None:
+    """Choose anew the current copy of each key that withdrawn files had. Only the dates of its copies are rewritten."""
+    table, bronze = warehouse.silver(fact), warehouse.bronze(fact).read()
+    base = table.manifest()
+    keys = checkpoint(bronze.where(F.col("_source_file").isin(list(withdrawn))).select(*fact.key).distinct())
+    keys = broadcast_if_small(keys)
+    copies = checkpoint(join_nulls_equal(bronze, keys, fact.key, "left_semi"))
+    if dates := distinct_dates(copies, fact.date_column):
+        others = join_nulls_equal(table.read(base, dates), keys, fact.key, "left_anti")
+        restored = _stamped(to_silver(not_withdrawn(warehouse, copies), fact))
+        table.replace_dates(others.unionByName(restored), dates, base=base)
+
+
 def _merge(table: Table, newest: DataFrame, fact: Dataset) -> bool:
     return upsert_by_date(table, _stamped(cleaned(newest, fact)), fact.key, scope_column="_loaded_at")
 

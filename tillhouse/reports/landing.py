@@ -17,8 +17,9 @@ from tillhouse.functions.clock import (
     planned_run,
     whole_seconds_between,
 )
+from tillhouse.functions.measures import total
 from tillhouse.functions.text import count_fields, matches
-from tillhouse.operators.combine import union_all
+from tillhouse.operators.combine import side_by_side, union_all
 from tillhouse.plans.bronze import LOADED_FILES
 from tillhouse.plans.run_log import FALLBACK, PRIMARY
 from tillhouse.sources.delimited import fields_by_position, header_names, typed
@@ -156,6 +157,26 @@ def reject_report(landing: Landing, rejected: DataFrame) -> DataFrame:
     return _loadable_files(landing).join(counts, "file_path", "left").fillna(0)
 
 
+def load_forecast(
+    due: list[str], headers: DataFrame, lines: DataFrame, bronze: DataFrame, dataset: Dataset
+) -> DataFrame:
+    """One row on what loading the ``due`` files would do, from the header check and the reject report."""
+    is_due, loaded, before = F.col("file_path").isin(due), F.col("loaded_lines"), F.col("rows_before")
+    figures = side_by_side(
+        headers.where(is_due).agg(F.count_if(~F.col("header_matches")).alias("bad_headers")),
+        lines.where(is_due).agg(*[total(name).alias(name) for name in ("loaded_lines", "rejected_lines")]),
+        bronze.agg(F.count("*").alias("rows_before")),
+    )
+    action, after = ("APPEND", before + loaded) if dataset.date_column else ("REPLACE", loaded)
+    return figures.select(
+        F.lit(len(due)).cast("bigint").alias("files_due"),
+        *["bad_headers", "loaded_lines", "rejected_lines"],
+        F.when(loaded == 0, "KEEP").otherwise(action).alias("action"),
+        before,
+        F.when(loaded == 0, before).otherwise(after).alias("rows_after"),
+    )
+
+
 def _loadable_files(landing: Landing) -> DataFrame:
     return classify(landing.files()).select("file_path", "dataset").dropna()
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import INVENTORY, Dataset
 from tillhouse.functions.clock import business_date
 from tillhouse.functions.measures import percent, total
-from tillhouse.functions.retail import any_null
+from tillhouse.functions.retail import any_null, passes
 from tillhouse.functions.text import parse_source_timestamp
 from tillhouse.operators.combine import join_nulls_equal, side_by_side
 from tillhouse.operators.sizing import broadcast_if_small
-from tillhouse.plans.marts import STOCK_QUANTITIES
+from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, STOCK_QUANTITIES
+from tillhouse.plans.run_log import run_date
 from tillhouse.session import checkpoint
 
 
@@ -142,3 +143,23 @@ def null_spikes(bronze: DataFrame, dataset: Dataset, min_nulls: int = 10, margin
         .where(F.col("null_rows") >= min_nulls)
         .where(F.round(F.col("null_pct") - F.col("usual_null_pct"), 6) > margin_pct)
     )
+
+
+def file_trail(bronze: DataFrame, silver: DataFrame, log: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per file and load: the first run logged for it that day, and how many of its rows reach each layer."""
+    delivery = ["_source_file", "_loaded_at"]
+    marts = [mart for mart in (DAILY_SALES, INVENTORY_HEALTH) if mart.fact == dataset]
+    in_mart = F.count_if(marts[0].takes()) if marts else F.lit(None).cast("bigint")
+    survivors = F.count(dataset.flags[0])
+    counts = {
+        "bronze_rows": F.count("*") - survivors,
+        "silver_rows": survivors,
+        "flagged_rows": F.count_if(~passes(*dataset.flags)),
+        "mart_rows": in_mart,
+    }
+    both = bronze.select(*delivery).unionByName(silver, allowMissingColumns=True)
+    files = both.groupBy(*delivery).agg(*[count.alias(name) for name, count in counts.items()])
+    later_that_day = (run_date() == F.col("_loaded_at").cast("date")) & (F.col("run_timestamp") >= F.col("_loaded_at"))
+    first = F.min(F.struct("run_timestamp", "run_id", "run_type", "status")).alias("run")
+    trail = files.join(log, later_that_day, "left").groupBy(*files.columns).agg(first)
+    return trail.select(*delivery, "run.run_id", "run.run_type", "run.status", *counts)

@@ -1,19 +1,24 @@
 """The reports by name. Each takes the root of a warehouse or of an extract and reads what it needs from there."""
 
+import re
 from collections.abc import Callable, Iterable
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, FACTS, INVENTORY, PRODUCT, STORE, TRANSACTIONS, Dataset
+from tillhouse.functions.clock import PRIMARY_TIME, business_day, planned_run, utc_now
 from tillhouse.layers import open_layers
 from tillhouse.operators.combine import labelled
 from tillhouse.plans import alerts, run_log
+from tillhouse.plans.bronze import files_due
 from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, MARTS, PRODUCT_SALES
 from tillhouse.plans.task_log import silver_task
 from tillhouse.reports import dashboard, landing, loads, quality, runs, stores, volumes
 from tillhouse.session import concurrently
+from tillhouse.sources.layout import daily_path
 
 _LINE_FIGURES = ("transaction_date", "quantity_sold", "total_extended_line_amount")
 
@@ -212,6 +217,48 @@ def load_reject_report(spark: SparkSession, root: str, landing_path: str | None
     return landing.reject_report(files, layers.keep("quality/rejected_lines", landing.rejected_lines(files)))
 
 
+def landing_preflight(
+    spark: SparkSession, root: str, run_at: datetime | None = None, landing_path: str | None = None
+) -> DataFrame:
+    """What a load would do to each Bronze table, without loading. The four delivery reports go to ``preflight/``.
+
+    The run is by default the primary one of the day on which the last file arrived. No files give no rows.
+    """
+    layers = open_layers(spark, root, landing_path)
+    listing, files = layers.landing(), layers.landing_folder()
+    run_at = run_at or planned_run(business_day(max(listing.arrivals().values(), default=utc_now())), PRIMARY_TIME)
+    day = business_day(run_at)
+    reports = {
+        "header_check": landing.header_check(files),
+        "reject_report": landing.reject_report(files, landing.rejected_lines(files)),
+        "file_catalog": landing.file_catalog(listing, map(layers.bronze, DATASETS)),
+        "delivery_check": landing.delivery_check(files, day, day),
+    }
+    steps = [partial(layers.keep, f"preflight/{name}", rows) for name, rows in reports.items()]
+    headers = steps[0]()
+    lines, *_ = concurrently(spark, steps[1:])
+
+    def forecast(dataset: Dataset) -> DataFrame:
+        due = files_due(files, dataset, layers.load_history(dataset), run_at)
+        present = bool(files.find(re.escape(daily_path(dataset, day)), run_at))
+        effect = landing.load_forecast(due, headers, lines, layers.bronze(dataset), dataset)
+        return effect.select(F.lit(day).alias("run_date"), F.lit(present).alias("day_file_present"), "*")
+
+    result = labelled({dataset.label: forecast(dataset) for dataset in DATASETS}, "dataset")
+    return result if listing.arrivals() else result.limit(0)
+
+
+def file_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Every loaded file with the run that logged it, and how many of its rows survive, are flagged and reach Gold."""
+    layers = open_layers(spark, root)
+
+    def trail(dataset: Dataset) -> DataFrame:
+        survivors = layers.silver(dataset, "_source_file", "_loaded_at", *dataset.flags)
+        return loads.file_trail(layers.bronze(dataset), survivors, layers.run_log(), dataset)
+
+    return _per_table(DATASETS, trail)
+
+
 def run_gates(spark: SparkSession, root: str) -> DataFrame:
     """For each day, whether the fallback load, the full rebuild and the alert were due."""
     return run_log.run_gates(open_layers(spark, root).run_log())

@@ -51,6 +51,9 @@ class Warehouse:
     def task_runs(self) -> Table:
         return self.table("operations/task_runs", TASK_RUNS_SCHEMA)
 
+    def withdrawn_files(self) -> Table:
+        return self.table("operations/withdrawn_files", "file_path string")
+
     def feed(self, fact: Dataset, consumer: str = "silver") -> ChangeFeed:
         """The rows appended to a Bronze fact. Every consumer has a position of its own."""
         return ChangeFeed(self.bronze(fact), f"{self.root}/feeds/{fact.name}/{consumer}")
