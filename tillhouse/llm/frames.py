@@ -47,7 +47,9 @@ def ordered_key(id_column: str, *content: Column) -> Column:
 def row_key(docs: DataFrame, id_column: str) -> Column:
     """An ``ordered_key`` that only identical rows share. The hash skips nulls, so it is also told where they are."""
     values = [F.col("`{}`".format(name.replace("`", "``"))).cast("string") for name in docs.columns]
-    return ordered_key(id_column, *values, *[value.isNull() for value in values])
+    key = ordered_key(id_column, *values, *[value.isNull() for value in values])
+    # A stored key has nullable fields. Without the same type here, a join with one would cast and shuffle again.
+    return key.cast(docs.select(key).schema[0].dataType.simpleString())
 
 
 def distinct_rows(docs: DataFrame, id_column: str) -> DataFrame:
