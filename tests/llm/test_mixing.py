@@ -7,8 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, read_rows, words_of
+from tests.rows import physical_plan
 from tillhouse.llm import queries
-from tillhouse.llm.mixing import Mix, fit_budget, mixed, plan_mix
+from tillhouse.llm.mixing import Mix, cycled_weights, fit_budget, mixed, plan_mix
 
 
 def targets_by_hand(sizes):
@@ -64,3 +65,12 @@ def test_identical_rows_are_split_exactly_and_only_the_seed_changes_the_draw(shu
     planned = bag(plan_mix(docs.repartition(5), mix).where("copies = 1").select("doc_id", "source"))
     assert planned == Counter((doc_id, source) for doc_id, _, source in result.elements())
     assert bag(mixed(docs, Mix(weights, mix.budget, seed=1))) != result
+
+
+@pytest.mark.parametrize(("repeats", "text_shuffles"), [(3, 1), (30_000, 2)])
+def test_texts_are_shuffled_again_only_to_spread_very_many_copies(shuffling, repeats, text_shuffles):
+    docs = shuffling.range(repeats).selectExpr("id DIV 1000000 AS doc_id", "'a b' AS text", "'only' AS source")
+    result = mixed(docs, Mix(cycled_weights(docs, [1]), budget=4 / 3, max_epochs=2))
+    plan = physical_plan(result)
+    assert plan[: plan.index("Range (")].count("Exchange") == text_shuffles
+    assert result.count() == repeats * 4 // 3

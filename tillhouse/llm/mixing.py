@@ -21,6 +21,8 @@ from tillhouse.operators.ranking import running_total, with_each_rank
 KNAPSACK_TOKENS = 1 << 16
 # Documents of one source and length are ranked in up to 2 ** LOT_BITS separate lots.
 LOT_BITS = 12
+# Only if some row is taken more often than this are the texts dealt out again, to spread the work of copying it.
+COPIES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,9 +65,13 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mixed(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: every row, unchanged, as often as ``plan_mix`` takes it."""
-    copies = _draw(docs, mix).select("key", (F.col("epochs") * F.col("rows") + F.col("drawn")).alias("copies"))
-    taken = distinct_rows(docs, mix.id_column).join(copies.where("copies > 0"), "key")
-    return with_each_rank(taken, F.lit(1).cast("bigint"), F.col("copies")).select("row.*")
+    first, last = F.lit(1).cast("bigint"), F.col("copies")
+    copies = (F.col("epochs") * F.col("rows") + F.col("drawn")).alias("copies")
+    wanted = stored(_draw(docs, mix).select("key", copies).where(last > 0))
+    taken = distinct_rows(docs, mix.id_column).join(wanted, "key")
+    if wanted.where(last > COPIES_PER_TASK).isEmpty():
+        return taken.select("row", F.explode(F.sequence(first, last))).select("row.*")
+    return with_each_rank(taken, first, last, COPIES_PER_TASK).select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
