@@ -24,8 +24,8 @@ from tillhouse.llm.batches import joined_bytes, lists_of, run_openings, split_wo
 from tillhouse.llm.frames import text_of
 
 TOKEN_TYPE = np.dtype("<u4")
-# Each distinct word of a slice is encoded once, so large slices save work.
-_SLICE_BYTES = 8 * 1024 * 1024
+# Each distinct word of a slice is encoded once, so larger slices save work, at some twenty times their size in memory.
+_SLICE_BYTES = 3 * 1024 * 1024
 # Words with more bytes are merged one at a time with a heap, as they would keep a whole batch looping.
 _LONG_WORD = 128
 _NEVER = np.iinfo(np.int32).max
