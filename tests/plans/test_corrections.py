@@ -2,12 +2,16 @@
 
 from datetime import datetime
 
+import pytest
+
+from tests.faults import STOP_POINTS, run_with_stops
 from tests.rows import afternoon_run, day, deliver, line, load, noon_run, product, stock, store, values
-from tillhouse.datasets import INVENTORY, STORE, TRANSACTIONS
+from tillhouse.datasets import INVENTORY, PRODUCT, STORE, TRANSACTIONS
 from tillhouse.plans import rehearsals
-from tillhouse.plans.corrections import withdraw_files
+from tillhouse.plans.corrections import adopt_newest_snapshots, withdraw_files
 from tillhouse.plans.gold import gold_table
-from tillhouse.plans.marts import DAILY_SALES
+from tillhouse.plans.maintenance import rebuild
+from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
 from tillhouse.plans.silver import rebuild_silver
 from tillhouse.reports import queries
 from tillhouse.streaming.arrivals import follow_landing
@@ -80,3 +84,50 @@ def test_arriving_files_reach_the_marts_once_and_an_empty_or_older_snapshot_is_p
     assert values(gold_table(warehouse, DAILY_SALES).read(), "store_name", "total_revenue") == [("Newer", 10.0)]
     assert values(warehouse.bronze(TRANSACTIONS).read(), "_loaded_at") == [afternoon_run(2)]
     assert warehouse.silver(STORE).version == 1
+
+
+@pytest.mark.parametrize("stop_point", STOP_POINTS)
+def test_a_withdrawal_can_be_stopped_at_every_commit(warehouse, stop_point):
+    load(warehouse, TRANSACTIONS, line(on=1), line(on=2, load=3, amount=99.0))
+    load(warehouse, INVENTORY, stock(onhand=5), stock(onhand=99, load=3), stock(on=2, load=3))
+    rebuild(warehouse)
+    assert run_with_stops(lambda: withdraw_files(warehouse, ["2026-03-03/file.csv"]), stop_point) == 6
+    for mart in (DAILY_SALES, PRODUCT_SALES):
+        assert values(gold_table(warehouse, mart).read(), "transaction_date", "total_revenue") == [(day(1), 10.0)]
+    assert values(gold_table(warehouse, INVENTORY_HEALTH).read(), "inventory_date", "onhand_qty") == [(day(1), 5)]
+
+
+@pytest.mark.parametrize("stop_point", STOP_POINTS)
+def test_a_dimension_change_reaches_the_marts_even_if_a_stop_comes_between(warehouse, stop_point):
+    load(warehouse, TRANSACTIONS, line())
+    load(warehouse, INVENTORY, stock("A"), stock("B", on=2))
+    load(warehouse, PRODUCT, product("A"), product("B"))
+    rebuild(warehouse)
+    health = gold_table(warehouse, INVENTORY_HEALTH)
+    built = health.version
+    load(warehouse, PRODUCT, product("A", load=3, brand="Renamed"), product("B", load=3))
+    assert run_with_stops(lambda: adopt_newest_snapshots(warehouse), stop_point) == 5
+    assert values(health.read(), "sku_id", "brand") == [("A", "Renamed"), ("B", "Acme")]
+    assert values(gold_table(warehouse, PRODUCT_SALES).read(), "brand") == ["Renamed"]
+    assert health.dates_changed(built, health.manifest()) == {str(day(1))}
+
+
+def test_a_change_that_a_mart_does_not_show_leaves_its_files_alone(warehouse):
+    load(warehouse, TRANSACTIONS, line("R1"), line("R2", on=2, store_id_origin="008"))
+    load(warehouse, STORE, store(7), store(8))
+    rebuild(warehouse)
+    sales = gold_table(warehouse, DAILY_SALES)
+    files = set(sales.read().inputFiles())
+    load(warehouse, STORE, store(7, load=3, climate="Alpine"), store(8, load=3))
+    adopt_newest_snapshots(warehouse)
+    assert set(sales.read().inputFiles()) == files
+
+
+@pytest.mark.parametrize("stop_point", STOP_POINTS)
+def test_arriving_files_are_neither_lost_nor_repeated_by_a_stop(warehouse, stop_point):
+    deliver(warehouse, TRANSACTIONS, 2, line(), line(None))
+    deliver(warehouse, STORE, 2, store())
+    assert run_with_stops(lambda: follow_landing(warehouse), stop_point) >= 6
+    for table in (warehouse.bronze(TRANSACTIONS), warehouse.silver(TRANSACTIONS)):
+        assert values(table.read(), "transaction_id") == [None, "R1"]
+    assert values(gold_table(warehouse, DAILY_SALES).read(), "store_name", "total_revenue") == [("Store 7", 10.0)]

@@ -81,7 +81,9 @@ class MartJob:
 
     def _restate(self, dates: Dates) -> None:
         notes = {_BUILT_FROM: self._versions}
-        if self.target.date_column:
+        if not dates:
+            self.target.annotate(notes, self._base)
+        elif self.target.date_column:
             self.target.replace_dates(self._stage(dates), dates, notes, self._base)
         else:
             unchanged = self.target.read(self._base).where(~on_dates(self._facts.date_column, dates))

@@ -158,6 +158,10 @@ class Table:
         base = base or self.manifest()
         self._publish(base, rows, base.folders, base.notes | (notes or {}))
 
+    def annotate(self, notes: dict, base: Manifest) -> None:
+        """Merge ``notes`` into the earlier ones, and leave every row where it is."""
+        self._publish(base, Staged(_staging_name(), base.schema), base.folders, base.notes | notes)
+
     def replace(self, rows: DataFrame | Staged, notes: dict | None = None, base: Manifest | None = None) -> None:
         """Replace all rows and all notes."""
         self._publish(base or self.manifest(), rows, [], notes or {})
