@@ -7,15 +7,15 @@ import pytest
 from tests.llm.corpus import bag, read_rows
 from tests.rows import physical_plan
 from tillhouse.llm import queries
-from tillhouse.llm.url_filter import ALLOW, BLOCK, filter_urls, host_edges, propagate, rule_table
+from tillhouse.llm.url_filter import ALLOW, BLOCK, LISTED_RULES, filter_urls, host_edges, propagate, rule_table
 
 
-def ruled_by_hand(url):
+def ruled_by_hand(url, rules=queries.URL_RULES):
     found = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (re.sub("[A-Z]", lambda letter: letter[0].lower(), found[1]), found[2]) if found else ("", "")
     fitting = [
         (domain + start, verdict)
-        for verdict, domain, start in queries.URL_RULES
+        for verdict, domain, start in rules
         if (host == domain or host.endswith("." + domain)) and path.startswith(start)
     ]
     return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, ALLOW))
@@ -28,6 +28,20 @@ def test_rules_match_plain_python(spark, corpus):
     assert "Python" not in physical_plan(judged)
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling"])
+def test_a_domain_with_very_many_rules_is_judged_like_any_other(request, session):
+    spark, random = request.getfixturevalue(session), Random(0)
+    # Made-up sites and rules.
+    rules = [(random.choice([ALLOW, BLOCK]), "big.org", f"/é{number}") for number in range(10 * LISTED_RULES)]
+    rules += [(ALLOW, "org", "/"), (BLOCK, "videos.big.org", "/é1")]
+    hosts = ["big.org", "videos.big.org", "a.b.big.org", "notbig.org"]
+    urls = [f"http://{random.choice(hosts)}/{random.choice('éx')}{random.randrange(2000)}" for _ in range(400)]
+    urls += [None, "http://big.org/", *urls[:20]]
+    pages = spark.createDataFrame([(url, None) for url in urls], "url string, html string")
+    judged = filter_urls(pages, spark.createDataFrame(rules, "verdict string, host string, path string"))
+    assert bag(judged.select("host", "path", "rule", "verdict")) == bag(ruled_by_hand(url, rules) for url in urls)
+
+
 def test_a_host_is_blocked_for_its_links_unless_it_is_trusted_more(shuffling):
     # Made-up sites. The blocked one was never crawled.
     links = {

@@ -15,6 +15,8 @@ from tillhouse.llm.frames import look_up, stored, text_of
 from tillhouse.operators.combine import union_all
 
 ALLOW, BLOCK = "allow", "block"
+# At most so many rules of one domain travel with each of its URLs. It affects only speed.
+LISTED_RULES = 64
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # The ways in which a page points to another host: a link that names one, and an e-mail address.
@@ -42,12 +44,14 @@ def filter_urls(
     # A host that is only linked to is judged by its front page, because blocked sites are seldom crawled.
     crawled = stored(urls.select("host").distinct())
     uncrawled = edges.select(F.col("target").alias("host")).distinct().join(crawled, "host", "left_anti")
-    host_rules = stored(_rules_by_host(crawled.union(uncrawled), rules))
-    judged = look_up(urls.union(uncrawled.withColumn("path", F.lit("/"))), host_rules, ["host"])
+    urls = urls.union(uncrawled.withColumn("path", F.lit("/")))
+    host_rules, url_rules = _fitting_rules(crawled.union(uncrawled), urls, rules)
+    judged = look_up(look_up(urls, host_rules, ["host"]), url_rules, ["host", "path"])
     scores = propagate(edges, _seeds(judged), damping, steps)
 
     hosts = stored(host_rules.join(scores, "host", "full"))
     found = look_up(pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path")), hosts, ["host"])
+    found = look_up(found, url_rules, ["host", "path"])
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     by_links = F.when(distrust - trust >= threshold, BLOCK).otherwise(ALLOW)
     added = {
@@ -109,22 +113,37 @@ def _lower(host: Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each host, the ``rules`` of itself and of its parent domains, strongest first."""
-    domain, path = _lower(F.col("host")), text_of("path")
-    name = F.concat(domain, path)
-    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), path.alias("path"))
-    rules = stored(rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(domain.alias("domain"), rule.alias("rule")))
+def _fitting_rules(hosts: DataFrame, urls: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed ``rules`` of each host and its parents, strongest first, and each URL's strongest ``unlisted`` one.
+
+    A domain's rules are listed unless it has more than ``LISTED_RULES``. A URL under such a domain looks its path up
+    instead, once for every length that those rules have.
+    """
+    domain, prefix = _lower(F.col("host")), text_of("path")
+    name = F.concat(domain, prefix)
+    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), prefix.alias("path"))
+    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy(domain.alias("domain"), prefix.alias("prefix"))
+    rules = stored(rules.agg(F.max(rule).alias("rule")))
+    sizes = rules.groupBy("domain").agg(F.count("*").alias("size"), F.collect_set(F.length("prefix")).alias("lengths"))
+    crowded = stored(sizes.where(F.col("size") > LISTED_RULES))
+
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     depths = F.sequence(F.lit(1), F.lit(most_labels))
     parents = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
-    domains = hosts.select("host", F.explode(F.array_distinct(parents)).alias("domain"))
-    fitting = look_up(domains, rules, ["domain"], "inner")
-    return fitting.groupBy("host").agg(F.sort_array(F.collect_set("rule"), asc=False).alias("rules"))
+    each_domain = F.explode(F.array_distinct(parents)).alias("domain")
+
+    listed = stored(look_up(rules, crowded, ["domain"], "left_anti"))
+    of_hosts = look_up(hosts.select("host", each_domain), listed, ["domain"], "inner")
+    by_host = of_hosts.groupBy("host").agg(F.sort_array(F.collect_list("rule"), asc=False).alias("rules"))
+
+    asking = look_up(urls.select("host", "path", each_domain), crowded, ["domain"], "inner")
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    of_urls = look_up(asking.withColumn("prefix", F.explode(prefixes)), rules, ["domain", "prefix"], "inner")
+    return stored(by_host), stored(of_urls.groupBy("host", "path").agg(F.max("rule").alias("unlisted")))
 
 
 def _winning_rule() -> Column:
-    return F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])), 0)
+    return F.greatest(F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])), 0), "unlisted")
 
 
 def _seeds(judged: DataFrame) -> DataFrame:
