@@ -5,13 +5,18 @@ the last return the columns of ``documents`` and leave any others out. No rows g
 than the text are carried along, and repeated rows count as separate documents.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, mixing, quality, queries, secret_scan, simhash
-from tillhouse.llm.frames import stored
+from tillhouse.session import scratch_folder, session_builder
+from tillhouse.sources.folder import Folder, escape_glob
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+_SOURCE_NOTE = "_made_from"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +58,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder. Each result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a folder. Each result is written as Parquet and read back.
+
+    The results go to ``output``, by default a new place in the shared folder. Each gets its stage's name only once it
+    is whole, so a second run with the same ``output`` goes on after the last finished stage. An ``output`` that was
+    begun from another input folder is refused; a change of the files within the same folder is not noticed.
+    """
+    folder, source = Folder(spark, output or scratch_folder(spark)), Folder(spark, sf_dir).path
+    if not folder.exists(_SOURCE_NOTE):
+        folder.write_text(_SOURCE_NOTE, source)
+    elif (begun_from := folder.read_text(_SOURCE_NOTE)) != source:
+        raise ValueError(f"{folder.path} holds a corpus made from {begun_from}")
+
     docs = queries.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    last_finished = max((place for place, (name, _) in enumerate(STAGES) if folder.exists(name)), default=0)
+    for name, stage in STAGES[last_finished:]:
+        if not folder.exists(name):
+            draft = f"_unfinished/{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}", compression="zstd")
+            folder.rename(draft, name)
+        docs = spark.read.parquet(escape_glob(f"{folder.path}/{name}"))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens. Run it again to resume.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    folders = parser.parse_args()
+    encoded = run(session_builder().getOrCreate(), folders.input, folders.output)
+    documents, tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{documents} documents and {tokens or 0} tokens are in {folders.output}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()
