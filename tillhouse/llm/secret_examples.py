@@ -24,12 +24,26 @@ _ASSIGNMENTS = [
     ("{}='", "'"),
     ('"{}": "', '",'),
     ("export {}=", ""),
+    ("--{} ", ""),
+    ("'{}' => '", "',"),
     ('const {} = "', '";'),
     ('connect({}="', '");'),
     ("https://example.com/api?{}=", "&page=2"),
 ]
-_KEY_CONTEXTS = [("", ""), ("", ""), ("", "."), ("", ","), ('"', '"'), ("(", ")"), ("Authorization: Bearer ", "")]
-_PASSWORD_CONTEXTS = [("the password is ", ""), ("postgres://admin:", "@db.example.com/main")]
+_NEUTRAL_CONTEXTS = [("", ""), ("", ""), ("", "."), ("", ","), ('"', '"'), ("(", ")"), ("('", "');")]
+_KEY_CONTEXTS = [*_NEUTRAL_CONTEXTS, ("Authorization: Bearer ", ""), ("Authorization: Basic ", "")]
+_PASSWORD_CONTEXTS = [
+    ("the password is ", ""),
+    ("das Passwort ist ", ""),
+    ("le mot de passe est ", ""),
+    ("la clave es ", ""),
+    ("password ", ""),
+    ("password '", "'"),
+    ('setPassword("', '");'),
+    ("postgres://admin:", "@db.example.com/main"),
+    ("mysql://app:", "@localhost/shop"),
+]
+_CODE_CONTEXTS = [*_NEUTRAL_CONTEXTS, ("", "(value)"), ("self.", " = 0")]
 
 Span = tuple[int, int]
 
@@ -59,7 +73,7 @@ class ExampleMaker:
         random = self._random
         is_key = random.random() < 0.65
         unnamed = random.choice(_KEY_CONTEXTS if is_key else _PASSWORD_CONTEXTS)
-        before, after = unnamed if random.random() < (0.5 if is_key else 0.2) else self._assignment(_SECRET_NAMES)
+        before, after = unnamed if random.random() < 0.5 else self._assignment(_SECRET_NAMES)
         return before, self._key() if is_key else self._password(), after
 
     def _harmless(self) -> tuple[str, str, str]:
@@ -67,7 +81,10 @@ class ExampleMaker:
         if random.random() < 0.2:
             before, after = random.choice([self._assignment(_SECRET_NAMES), (random.choice(_SECRET_NAMES) + " ", "")])
             return before, random.choice(["", "null", "None", "true", "****", "[REDACTED]", "is", self._word()]), after
-        before, after = self._assignment(_HARMLESS_NAMES) if random.random() < 0.4 else ("", random.choice(["", "."]))
+        if random.random() < 0.25:
+            before, after = random.choice(_CODE_CONTEXTS)
+            return before, self._identifier(), after
+        before, after = self._assignment(_HARMLESS_NAMES) if random.random() < 0.4 else random.choice(_NEUTRAL_CONTEXTS)
         return before, self._look_alike(), after
 
     def _assignment(self, names: list[str]) -> tuple[str, str]:
@@ -115,10 +132,19 @@ class ExampleMaker:
             lambda: "_".join(word().upper() for _ in range(self._random.randint(1, 4))),
             lambda: some(ascii_uppercase, 1, 4) + some("-", 0, 1) + some(digits, 1, 8),
             lambda: word() + some(digits, 1, 3),
+            lambda: "".join(some(ascii_uppercase, 1, 1) + some(digits, 0, 2) for _ in range(4)),
             lambda: self._random.choice([str.lower, str.upper, str.title])(some(ascii_lowercase, 12, 40)),
         ]
         return self._random.choice(makers)()
 
+    def _identifier(self) -> str:
+        """A name from source code or a package index: words, some of them numbered, in one of the usual spellings."""
+        random = self._random
+        numbers = [self._some(digits, 1, 3) if random.random() < 0.35 else "" for _ in range(random.randint(2, 6))]
+        spell, joint = random.choice([*[(str.title, "")] * 3, (str.lower, "_"), (str.lower, "-"), (str.upper, "_")])
+        name = joint.join(spell(self._word()) + number for number in numbers)
+        return name[0].lower() + name[1:] if not joint and random.random() < 0.5 else name
+
     def _word(self) -> str:
         return self._some(ascii_lowercase, 2, 9)
 

@@ -20,7 +20,7 @@ SECRET_CUES = (
     "passwort kennwort passe clave"
 ).split()
 HARMLESS_CUES = "id uuid version order invoice phone date name user host port file path model class example".split()
-OTHER_CUES = "is http https www com org net api access private client export const basic".split()
+OTHER_CUES = "is ist est es http https www com org net api access private client export const basic".split()
 
 # Each template numbers its features from 0 to this bound.
 TEMPLATE_SIZE = 2048
@@ -87,20 +87,42 @@ class Tokens:
         opens = ~glued | separates | np.roll(separates, 1)
         firsts, string = np.flatnonzero(opens), np.cumsum(opens) - 1
         string_classes = np.bitwise_or.reduceat(classes, firsts)
-        string_length = _LENGTH_LEVEL.take(np.add.reduceat(self.ends - self.starts, firsts), mode="clip")
+        string_bytes = np.add.reduceat(self.ends - self.starts, firsts)
+        string_length = _LENGTH_LEVEL.take(string_bytes, mode="clip")
+        wordiness = 8 * np.add.reduceat(self._in_syllables(), self.starts[firsts], dtype=np.int32) // string_bytes
         randomness = _SWITCH_LEVEL.take(np.add.reduceat(switches, firsts), mode="clip")
         announced = _announcement(word, firsts)
         yield 2 * (8 * string_classes + string_length)[string] + opens
         yield 4 * (8 * randomness + string_length)[string] + 2 * is_mark + opens
         yield 2 * (8 * announced + randomness)[string] + opens
         yield (64 * announced + string_classes)[string]
+        yield (8 * (8 * wordiness + randomness) + string_length)[string]
+        yield (8 * wordiness + announced)[string]
         yield 8 * self._file_kind() + randomness[string]
 
+    def _in_syllables(self) -> np.ndarray:
+        """Whether each byte is a third small letter in a row, as is common in a name and rare in a random key."""
+        small = (self._classes & _LOWER) > 0
+        return small & np.roll(small, 1) & np.roll(small, 2)
+
     def _cues(self) -> np.ndarray:
-        """The number of each token's cue word, or the number before the first for any other word."""
+        """The number of each token's cue word, or the number before the first for any other word.
+
+        A name in camel case, such as storePassword, may also go by its last part.
+        """
         eight_bytes = np.ndarray(len(self.data), "<u8", np.pad(self.data | 0x20, (0, 7)), strides=1)
-        heads = eight_bytes[self.starts] & _FIRST_BYTES.take(self.ends - self.starts, mode="clip")
-        return _FIRST_CUE + pd.Index(_CUES, dtype=np.uint64).get_indexer(heads)
+
+        def cue_between(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            heads = eight_bytes[starts] & _FIRST_BYTES.take(ends - starts, mode="clip")
+            return pd.Index(_CUES, dtype=np.uint64).get_indexer(heads)
+
+        cues = cue_between(self.starts, self.ends)
+        capitals = np.flatnonzero(self._classes & _UPPER)
+        humps = capitals[self._classes[capitals - 1] & _LOWER > 0][::-1]
+        tokens, last = np.unique(np.searchsorted(self.starts, humps) - 1, return_index=True)
+        of_last_part = cue_between(humps[last], self.ends[tokens])
+        cues[tokens] = np.where(of_last_part >= 0, of_last_part, cues[tokens])
+        return _FIRST_CUE + cues
 
     def _file_kind(self) -> np.ndarray:
         """How much each token's file looks like settings, and how much like code, on three levels each."""
