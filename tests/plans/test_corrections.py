@@ -14,7 +14,9 @@ from tillhouse.plans.maintenance import rebuild
 from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, PRODUCT_SALES
 from tillhouse.plans.silver import rebuild_silver
 from tillhouse.reports import queries
+from tillhouse.streaming import stock as live_stock
 from tillhouse.streaming.arrivals import follow_landing
+from tillhouse.streaming.sales import live_sales_table, update_daily_sales
 
 OLD = {"_loaded_at": datetime(2025, 12, 1), "_source_file": "2025-12-01/file.csv"}
 
@@ -29,6 +31,17 @@ def test_a_withdrawn_correction_gives_way_to_the_old_row_and_stays_out(warehouse
     assert warehouse.bronze(TRANSACTIONS).version == 1
 
 
+def test_a_stream_that_is_behind_never_takes_in_a_withdrawn_file(warehouse):
+    load(warehouse, TRANSACTIONS, line(load=3, amount=99.0))
+    load(warehouse, INVENTORY, stock(onhand=5), stock(on=2, onhand=0, load=3))
+    withdraw_files(warehouse, ["2026-03-03/file.csv"])
+    for consume in (update_daily_sales, live_stock.update_latest_stock, live_stock.raise_stockout_alerts):
+        assert consume(warehouse)
+    assert live_sales_table(warehouse).read().isEmpty()
+    assert values(live_stock.latest_stock_table(warehouse).read(), "onhand_qty") == [5]
+    assert live_stock.stockout_alert_table(warehouse).read().isEmpty()
+
+
 def test_a_changed_attribute_affects_whole_dates_of_only_the_marts_that_show_it(answer):
     rows = answer(
         rehearsals.gold_refresh_after_dimension_change,

@@ -6,7 +6,7 @@ from tillhouse.datasets import TRANSACTIONS
 from tillhouse.operators.upsert import upsert_by_date
 from tillhouse.plans.gold import MartJob
 from tillhouse.plans.marts import DAILY_SALES
-from tillhouse.plans.silver import to_silver
+from tillhouse.plans.silver import not_withdrawn, to_silver
 from tillhouse.sources.table import Table
 from tillhouse.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def update_daily_sales(warehouse: Warehouse) -> bool:
     lines = warehouse.table("state/sales_lines", date_column=TRANSACTIONS.date_column)
 
     def consume(loads: DataFrame, _: str) -> None:
-        newest = to_silver(loads, TRANSACTIONS, ("line_id", *DAILY_SALES.fact_columns))
+        newest = to_silver(not_withdrawn(warehouse, loads), TRANSACTIONS, ("line_id", *DAILY_SALES.fact_columns))
         upsert_by_date(lines, newest, TRANSACTIONS.key)
         MartJob(warehouse, DAILY_SALES, lines, live_sales_table(warehouse)).refresh()
 

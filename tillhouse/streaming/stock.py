@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import INVENTORY, POSITION
 from tillhouse.functions.retail import any_null, stock_status, total_available
 from tillhouse.operators.dedup import latest_per_key
+from tillhouse.plans.silver import not_withdrawn
 from tillhouse.sources.table import Table
 from tillhouse.warehouse import Warehouse
 
@@ -28,8 +29,8 @@ def stockout_alert_table(warehouse: Warehouse) -> Table:
 
 def update_latest_stock(warehouse: Warehouse) -> bool:
     """Fold the pending inventory loads into the table of latest stock. Tells whether there were any."""
-    table = latest_stock_table(warehouse)
-    return warehouse.feed(INVENTORY, "latest_stock").drain(lambda loads, _: _advance(table, loads))
+    table, feed = latest_stock_table(warehouse), warehouse.feed(INVENTORY, "latest_stock")
+    return feed.drain(lambda loads, _: _advance(table, not_withdrawn(warehouse, loads)))
 
 
 def raise_stockout_alerts(warehouse: Warehouse) -> bool:
@@ -42,7 +43,7 @@ def raise_stockout_alerts(warehouse: Warehouse) -> bool:
     positions = warehouse.table("state/alerted_positions", _LATEST_SCHEMA)
 
     def consume(loads: DataFrame, batch: str) -> None:
-        base = alerts.manifest()
+        base, loads = alerts.manifest(), not_withdrawn(warehouse, loads)
         if base.notes.get("batch") != batch:
             alerts.append(stockouts(positions.read(), loads), {"batch": batch}, base)
         _advance(positions, loads)
