@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag
-from tillhouse.llm.frames import distinct_rows, look_up, stored, text_of
+from tillhouse.llm.frames import distinct_rows, hot_keys, look_up, stored, text_of
 
 
 def test_a_hot_key_is_dealt_over_tasks_when_the_table_cannot_be_broadcast(shuffling):
@@ -16,6 +17,19 @@ def test_a_hot_key_is_dealt_over_tasks_when_the_table_cannot_be_broadcast(shuffl
     assert len({row.task for row in joined if row.k == -1}) == 4
 
 
+@pytest.mark.parametrize(("shares", "salts"), [(1, {}), (10, {-1: 5}), (1000, {-1: 500, -2: 100})])
+def test_a_key_gets_one_salt_for_each_share_of_the_rows_that_it_holds(spark, shares, salts):
+    rows = spark.range(10_000).selectExpr("CASE WHEN id < 5000 THEN -1 WHEN id < 6000 THEN -2 ELSE id DIV 2 END AS k")
+    assert dict(hot_keys(rows, ["k"], shares).collect()) == salts
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_changes_no_kind_of_join(shuffling, how):
+    rows = shuffling.range(0, 900, 1, 6).selectExpr("id", "element_at(array(0, -1, NULL, id), int(id % 4) + 1) AS k")
+    table = stored(shuffling.range(1000).selectExpr("id DIV 2 AS k", "id AS value"))
+    assert bag(look_up(rows, table, ["k"], how)) == bag(rows.join(table, "k", how))
+
+
 def test_rows_are_distinct_by_every_column_and_by_where_their_nulls_are(spark):
     rows = [(1, "a", None, {"k": 1}), (1, None, "a", {"k": 1}), (1, "a", None, {"k": 2}), (None, None, None, None)]
     rows.append((1, "a", "null", {"k": 1}))

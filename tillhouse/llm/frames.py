@@ -12,8 +12,8 @@ from tillhouse.session import scratch_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-HOT_KEYS = 1000
-SALTS = 256
+# A shuffled look-up cuts its rows into at least so many shares, and into more on a cluster with many partitions.
+FEWEST_SHARES = 1000
 
 
 def text_of(column: Column | str) -> Column:
@@ -61,14 +61,23 @@ def distinct_rows(docs: DataFrame, id_column: str) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join rows, of which any share may hold one key, to a stored table with few rows per key.
 
-    The table is measured, and broadcast if it is small. Otherwise the ``HOT_KEYS`` commonest keys are each dealt
-    over ``SALTS`` tasks; no other key can hold more than one in ``HOT_KEYS`` of the rows.
+    The table is measured, and broadcast if it is small. Otherwise each of the ``hot_keys`` is dealt over as many
+    tasks as it has shares of the rows, so the join is as parallel as the cluster, whatever the skew.
     """
     if fits_broadcast(table.select([F.col(name).cast("string") for name in table.columns]), BROADCAST_LIMIT_BYTES):
         return rows.join(F.broadcast(table), on, how)
-    commonest = rows.groupBy(*on).count().where("count > 1").orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = F.broadcast(stored(commonest.select(*on, F.least("count", F.lit(SALTS)).alias("_salts"))))
+    hot = F.broadcast(hot_keys(rows, on, group_count(rows, FEWEST_SHARES)))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, on: list[str], shares: int) -> DataFrame:
+    """The keys that fill more than one of so many equal ``shares`` of the rows, and how many ``_salts`` each needs.
+
+    Only rows whose key repeats are shared out. There are fewer such keys than shares, with under twice as many salts.
+    """
+    repeated = stored(rows.groupBy(*on).count().where("count > 1"))
+    share = max((repeated.agg(F.sum("count")).first()[0] or 0) / shares, 1)
+    return stored(repeated.select(*on, F.ceil(F.col("count") / share).alias("_salts")).where("_salts > 1"))
