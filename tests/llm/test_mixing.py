@@ -74,3 +74,17 @@ def test_texts_are_shuffled_again_only_to_spread_very_many_copies(shuffling, rep
     plan = physical_plan(result)
     assert plan[: plan.index("Range (")].count("Exchange") == text_shuffles
     assert result.count() == repeats * 4 // 3
+
+
+def test_a_source_whose_weight_is_no_positive_number_is_left_out(spark):
+    weights = [("good", 1.0), ("zero", 0.0), ("negative", -1.0), ("null", None), ("nan", np.nan), ("infinite", np.inf)]
+    rows = [(number, "a b", source) for source, _ in weights for number in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = Mix(spark.createDataFrame(weights, "source string, weight double"), budget=0.1)
+    assert Counter(row.source for row in mixed(docs, mix).collect()) == {"good": 6}
+
+
+@pytest.mark.parametrize(("budget", "max_epochs"), [(-1, 1), (np.nan, 1), (np.inf, 1), (1, 0), (1, 1.5)])
+def test_limits_that_whole_documents_cannot_keep_are_refused(spark, budget, max_epochs):
+    with pytest.raises(ValueError, match="A mix needs"):
+        Mix(spark.sql("SELECT 'a' AS source, 1 AS weight"), budget, max_epochs)

@@ -29,8 +29,8 @@ COPIES_PER_TASK = 10_000
 class Mix:
     """The mix is ``budget`` times as large as the corpus, and repeats no document more than ``max_epochs`` times.
 
-    ``weights`` has a ``source`` and its ``weight``; a source without a positive weight is left out. ``size`` counts
-    a document's tokens, by default the words of ``text``.
+    ``weights`` has a ``source`` and its ``weight``; a source without a finite, positive weight is left out. ``size``
+    counts a document's tokens, by default the words of ``text``.
     """
 
     weights: DataFrame
@@ -41,6 +41,10 @@ class Mix:
     id_column: str = "doc_id"
     source_column: str = "source"
 
+    def __post_init__(self):
+        if not 0 <= self.budget < np.inf or self.max_epochs < 1 or self.max_epochs % 1:
+            raise ValueError("A mix needs a finite budget of zero or more, and a whole number of epochs from one up")
+
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """For each row its id, source, ``size``, ``source_size``, the source's ``target``, ``copies`` and tokens ``taken``.
@@ -158,7 +162,9 @@ def _targets(entries: DataFrame, mix: Mix) -> DataFrame:
     weights = mix.weights.groupBy(_source_key("source")).agg(F.sum("weight").cast("double").alias("weight"))
     sizes = entries.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     sources = stored(sizes.join(weights, "source", "left"))
-    weight, most = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(mix.max_epochs)
+    # Spark sorts NaN above infinity, so the upper bound rules out both.
+    weight = F.when((F.col("weight") > 0) & (F.col("weight") < np.inf), F.col("weight")).otherwise(0.0)
+    most = F.col("source_size") * float(mix.max_epochs)
     level = 0.0
     while True:
         full = most <= level * weight
