@@ -63,25 +63,43 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     The results go to ``output``, by default a new place in the shared folder. Each gets its stage's name only once it
     is whole, so a second run with the same ``output`` goes on after the last finished stage. An ``output`` that was
-    begun from another input folder is refused; a change of the files within the same folder is not noticed.
+    begun from another input folder, or before a file of documents was added, removed or rewritten, is refused.
     """
-    folder, source = Folder(spark, output or scratch_folder(spark)), Folder(spark, sf_dir).path
-    if not folder.exists(_SOURCE_NOTE):
-        folder.write_text(_SOURCE_NOTE, source)
-    elif (begun_from := folder.read_text(_SOURCE_NOTE)) != source:
-        raise ValueError(f"{folder.path} holds a corpus made from {begun_from}")
+    folder, docs = Folder(spark, output or scratch_folder(spark)), queries.documents(spark, sf_dir)
+    if output:
+        _claim(folder, f"{Folder(spark, sf_dir).path} with files {_digest_of_files(docs)}")
 
-    docs = queries.documents(spark, sf_dir)
     last_finished = max((place for place, (name, _) in enumerate(STAGES) if folder.exists(name)), default=0)
     for name, stage in STAGES[last_finished:]:
         if not folder.exists(name):
-            draft = f"_unfinished/{name}-{uuid.uuid4().hex}"
+            draft = _draft_of(name)
             stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}", compression="zstd")
             folder.rename(draft, name)
         docs = spark.read.parquet(escape_glob(f"{folder.path}/{name}"))
     return docs
 
 
+def _digest_of_files(docs: DataFrame) -> str:
+    """A hash of the name, size and time of every file that has rows. No column is read."""
+    file = docs.metadataColumn("_metadata")
+    stamps = docs.select(F.xxhash64(file.file_name, file.file_size, file.file_modification_time).alias("stamp"))
+    return stamps.distinct().agg(F.hex(F.bit_xor("stamp"))).first()[0] or "0"
+
+
+def _claim(folder: Folder, source: str) -> None:
+    """Note in a new output folder what it is made from, or make sure that a used one was made from the same."""
+    if not folder.exists(_SOURCE_NOTE):
+        draft = _draft_of(_SOURCE_NOTE)
+        folder.write_text(draft, source)
+        folder.rename(draft, _SOURCE_NOTE)
+    elif (begun_from := folder.read_text(_SOURCE_NOTE)) != source:
+        raise ValueError(f"{folder.path} holds a corpus made from {begun_from}, not from {source}")
+
+
+def _draft_of(name: str) -> str:
+    return f"_unfinished/{name}-{uuid.uuid4().hex}"
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens. Run it again to resume.")
     parser.add_argument("input", help="the folder that holds documents.parquet")
