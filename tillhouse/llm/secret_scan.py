@@ -70,16 +70,18 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> Crf:
     return fit_crf(features, tags, len(features) * TEMPLATE_SIZE)
 
 
-def with_secrets(docs: DataFrame, tagger: Crf, text_column: str = "text") -> DataFrame:
+def with_secrets(docs: DataFrame, tagger: Crf, text_column: str = "text", whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each secret in the whole text.
 
     They are ordered by start, and then by kind as in ``PATTERNS``. Matches of different kinds may overlap. The tagger's
     spans come as kind ``tagged``, unless a match already holds them. A null or empty text has none. Every row is
     scanned, repeated or not, and no rows give no rows. An input column named ``secrets`` is replaced.
+
+    An assignment's span is its value. With ``whole_matches`` it begins at the name that the value is assigned to.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(find_secrets(texts, tagger), pa.list_(_SECRET))
+        return pa.array(find_secrets(texts, tagger, whole_matches), pa.list_(_SECRET))
 
     secrets = text_udf(scan, "array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn("secrets", secrets(text_of(text_column)))
@@ -96,19 +98,19 @@ def redact(docs: DataFrame, tagger: Crf, text_column: str = "text", placeholder:
     return docs.withColumn(text_column, F.coalesce(text_udf(blank_out, "string")(text_of(text_column)), text_column))
 
 
-def find_secrets(texts: pa.Array, tagger: Crf) -> list[list[Secret]]:
+def find_secrets(texts: pa.Array, tagger: Crf, whole_matches: bool = False) -> list[list[Secret]]:
     """The secrets of each text in a batch."""
     found = [[] for _ in range(len(texts))]
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _MAY_MATCH)).to_pylist():
-        found[row] += _matches(texts[row].as_py())
+        found[row] += _matches(texts[row].as_py(), whole_matches)
     for row, start, end in _tagged_spans(texts, tagger):
         found[row].append((TAGGED, start, end))
     return [list(_in_order(secrets)) for secrets in found]
 
 
-def _matches(text: str) -> list[Secret]:
+def _matches(text: str, whole: bool = False) -> list[Secret]:
     return [
-        (kind, *match.span(pattern.groups))
+        (kind, *match.span(0 if whole else pattern.groups))
         for kind, pattern in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= MIN_CHARS
