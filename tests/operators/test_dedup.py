@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bag, day, frame, physical_plan
-from tillhouse.operators.dedup import latest_per_key, latest_per_key_by_date, latest_per_key_clustered
+from tillhouse.operators.dedup import (
+    latest_per_key,
+    latest_per_key_by_date,
+    latest_per_key_clustered,
+    latest_per_key_sifted,
+    sift_repeats,
+)
+from tillhouse.session import session_with
 
 SCHEMA = "name string, day date, load bigint, value string"
 
@@ -49,3 +56,23 @@ def test_clustered_forms_give_the_same_rows_and_spread_a_hot_date(spark, skewed)
     assert all((count > 1) == (dated is None) for dated, count in tasks.collect())
     _, before_shuffle = physical_plan(by_date).split("direct_shuffle_partition_id")
     assert "Partial" in before_shuffle and "LeftSemi" in before_shuffle
+
+
+def test_more_rows_make_more_tasks_whatever_the_number_of_shuffle_partitions(spark):
+    rows = spark.range(30_000).select("id", F.date_add(F.lit(day(1)), (F.col("id") % 40).cast("int")).alias("day"))
+    by_date = latest_per_key_by_date(rows.withColumn("load", F.col("id")), ["id", "day"], ["load"], "day", 1000)
+    assert by_date.rdd.getNumPartitions() >= 25
+
+
+def test_sifting_sets_aside_only_the_copies_of_repeated_keys(spark):
+    rows = spark.range(5000).selectExpr("IF(id < 2, NULL, id % 4990) AS name", "id")
+    alone, others = sift_repeats(rows, ["name"])
+    assert sorted(row.id for row in others.collect()) == [*range(10), *range(4992, 5000)] and alone.count() == 4982
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_sifting_changes_no_row_even_if_the_filter_is_crowded_or_cannot_be_broadcast(spark, monkeypatch, threshold):
+    monkeypatch.setattr("tillhouse.operators.dedup._WORD_INDEX_BITS", 2)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = session.range(2000).selectExpr("IF(id < 3, NULL, id % 1900) AS name", "id")
+    assert bag(latest_per_key_sifted(rows, ["name"], ["id"])) == bag(latest_per_key(rows, ["name"], ["id"]))

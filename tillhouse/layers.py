@@ -28,6 +28,7 @@ _SALE_FLAGS = ("dq_transaction_id", "dq_quantity", "dq_amount")
 _SALE_COLUMNS = ("transaction_id", "transaction_date", "channel_id", "sku_id")
 _SALE_MEASURES = {"quantity_sold": "units", "total_extended_line_amount": "revenue"}
 _SALE_STORES = {"store_id_origin": "store_code", "store_id_fullfilled": "fulfilling_code"}
+_STOCK_COLUMNS = (*INVENTORY.key, "onhand_qty")
 
 
 class Layers(ABC):
@@ -113,8 +114,11 @@ class Layers(ABC):
 
     def stock_rows(self, *extra: str) -> DataFrame:
         """The current inventory rows with a complete key and a known ``onhand_qty``."""
-        required = (*INVENTORY.key, "onhand_qty")
-        return self.silver(INVENTORY, *required, *extra).where(~any_null(*required))
+        return self.silver(INVENTORY, *_STOCK_COLUMNS, *extra).where(~any_null(*_STOCK_COLUMNS))
+
+    def stock_on(self, days: list[date], *extra: str) -> DataFrame:
+        """The stock rows of some dates, for which no other date is read."""
+        return self.stock_rows(*extra).where(F.col("inventory_date").isin(days))
 
     def stock_by_position(self, *extra: str) -> DataFrame:
         """The stock rows with their ``fulfilling_code``, partitioned by the columns on which sales meet them."""
@@ -133,13 +137,12 @@ class Layers(ABC):
             return sorted(row.day for row in latest.dropna().collect())
 
         likely = last_dates(self.dates(INVENTORY))
-        stock = self.stock_rows()
-        confirmed = last_dates(stock.where(F.col("inventory_date").isin(likely)))
-        return likely if confirmed == likely else last_dates(stock)
+        confirmed = last_dates(self.stock_on(likely))
+        return likely if confirmed == likely else last_dates(self.stock_rows())
 
     def closing_stock(self, period: Callable[[str], Column] | None = None, *extra: str) -> DataFrame:
         """The stock rows on the closing dates."""
-        return self.stock_rows(*extra).where(F.col("inventory_date").isin(self.closing_dates(period)))
+        return self.stock_on(self.closing_dates(period), *extra)
 
     def latest_stock_date(self) -> date | None:
         return max(self.closing_dates(), default=None)
@@ -217,6 +220,16 @@ class ExtractLayers(Layers):
     def silver(self, dataset: Dataset, *columns: str) -> DataFrame:
         return to_silver(self.bronze(dataset), dataset, columns)
 
+    def dates(self, fact: Dataset) -> DataFrame:
+        """A date that is part of the key is the same in every copy, so no copy has to be chosen."""
+        if fact.date_column in fact.key:
+            return self.bronze(fact).select(fact.date_column).dropna().distinct()
+        return super().dates(fact)
+
+    def stock_on(self, days: list[date], *extra: str) -> DataFrame:
+        rows = self.bronze(INVENTORY).where(F.col("inventory_date").isin(days))
+        return to_silver(rows, INVENTORY, (*_STOCK_COLUMNS, *extra)).where(~any_null(*_STOCK_COLUMNS))
+
     def stock_by_position(self, *extra: str) -> DataFrame:
         """The current copies are chosen in the same shuffle."""
         columns = ("onhand_qty", *extra)

@@ -9,12 +9,18 @@ from tillhouse.datasets import FACTS, Dataset
 from tillhouse.functions.measures import total
 from tillhouse.functions.retail import any_null
 from tillhouse.operators.combine import labelled, side_by_side
+from tillhouse.operators.compare import uneven_groups
+from tillhouse.operators.dedup import sift_repeats
+from tillhouse.operators.sizing import may_broadcast
 from tillhouse.plans.silver import STAGED_AT, not_withdrawn, to_silver
 from tillhouse.session import concurrently
 from tillhouse.warehouse import Warehouse
 
 REPEATED, MISSING, SURPLUS = "REPEATED KEY", "MISSING ROW", "SURPLUS ROW"
 
+# Rows are first compared in buckets, by date and key. Dates share buckets in a cycle, which bounds their number.
+_DATES_IN_CYCLE, _BUCKETS_PER_DATE = 512, 4096
+
 
 def validate_silver(warehouse: Warehouse) -> DataFrame:
     """One row per fact on its size, backlog and differences. Each difference goes to ``quality/<fact>_findings``.
@@ -51,8 +57,21 @@ def _validate(warehouse: Warehouse, fact: Dataset) -> DataFrame:
 
 def _findings(stored: DataFrame, rebuilt: DataFrame, fact: Dataset) -> DataFrame:
     copies = F.col("copies")
-    signed = stored.withColumn("sign", F.lit(1)).unionByName(rebuilt.withColumn("sign", F.lit(-1)))
+    held, due = _in_uneven_buckets(stored, rebuilt, fact)
+    signed = held.withColumn("sign", F.lit(1)).unionByName(due.withColumn("sign", F.lit(-1)))
     uneven = signed.groupBy(*stored.columns).agg(F.sum("sign").alias("copies")).where(copies != 0)
     differing = uneven.withColumns({"finding": F.when(copies > 0, SURPLUS).otherwise(MISSING), "copies": F.abs(copies)})
-    repeated = stored.groupBy(*fact.key).agg(F.count("*").alias("copies")).where(copies > 1)
+    # A rebuild has each key once, so a key whose copies all share a date can repeat only in an uneven bucket.
+    suspects = held if fact.date_column in fact.key else sift_repeats(stored, fact.key)[1]
+    repeated = suspects.groupBy(*fact.key).agg(F.count("*").alias("copies")).where(copies > 1)
     return differing.unionByName(repeated.withColumn("finding", F.lit(REPEATED)), allowMissingColumns=True)
+
+
+def _in_uneven_buckets(stored: DataFrame, rebuilt: DataFrame, fact: Dataset) -> list[DataFrame]:
+    """Both sides without the buckets in which they agree, so that only rows near a difference are shuffled."""
+    if not may_broadcast(stored):
+        return [stored, rebuilt]
+    day = F.coalesce(F.pmod(F.unix_date(fact.date_column), F.lit(_DATES_IN_CYCLE)), F.lit(_DATES_IN_CYCLE))
+    bucket = day * _BUCKETS_PER_DATE + F.pmod(F.hash(*fact.key), F.lit(_BUCKETS_PER_DATE))
+    uneven = F.broadcast(uneven_groups(stored, rebuilt, bucket))
+    return [rows.join(uneven, bucket == F.col("group"), "left_semi") for rows in (stored, rebuilt)]
