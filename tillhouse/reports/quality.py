@@ -9,6 +9,9 @@ from tillhouse.functions.measures import percent, total
 from tillhouse.functions.retail import counts_as_sale, counts_as_units, passes
 from tillhouse.operators.calendar import carry_forward
 from tillhouse.operators.combine import join_nulls_equal
+from tillhouse.operators.compare import uneven_groups
+from tillhouse.operators.dedup import latest_per_key_sifted
+from tillhouse.sources.table import distinct_dates, on_dates
 
 _AMOUNT = "total_extended_line_amount"
 
@@ -60,6 +63,12 @@ def drift(bronze: DataFrame, silver: DataFrame, fact: Dataset) -> DataFrame:
     counts under the latest date that any of its copies has.
     """
     key, day = list(fact.key), fact.date_column
+    if day in key:
+        # All copies of a key share its date, so only the dates that differ as a whole are compared key by key.
+        copies, held = (rows.dropna(subset=key).select(*key, "_loaded_at") for rows in (bronze, silver))
+        uneven = uneven_groups(latest_per_key_sifted(copies, key, ["_loaded_at"]), held, F.col(day))
+        differs = on_dates(day, distinct_dates(uneven, "group"))
+        bronze, silver = bronze.where(differs), silver.where(differs)
     loaded, stored = (
         rows.dropna(subset=key).select(*key, F.col(day).alias("day"), F.col("_loaded_at").alias(side))
         for side, rows in (("loaded", bronze), ("stored", silver))
