@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import INVENTORY, POSITION
 from tillhouse.functions.retail import any_null, stock_status, total_available
-from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.dedup import latest_per_key_clustered
 from tillhouse.plans.silver import not_withdrawn
 from tillhouse.sources.table import Table
 from tillhouse.warehouse import Warehouse
@@ -55,12 +55,13 @@ def stockouts(known: DataFrame, loads: DataFrame) -> DataFrame:
     """The steps at which ``loads``, taken in order, move a position from some stock to exactly none.
 
     ``known`` has the latest row of each position before them. Each load is first cut down to its best row per
-    position, so a position's window holds no more rows than there are loads.
+    position, so a position's window holds no more rows than there are loads. One shuffle serves both steps.
     """
-    best = latest_per_key(_identified(loads), (*POSITION, "_loaded_at"), _RECENCY)
-    steps = known.select(*best.columns).withColumn("is_new", F.lit(False)).unionByName(
-        best.withColumn("is_new", F.lit(True))
+    rows = known.select(*loads.columns).withColumn("is_new", F.lit(False)).unionByName(
+        _identified(loads).withColumn("is_new", F.lit(True))
     )
+    recency = (INVENTORY.date_column, *INVENTORY.precedence_for(["onhand_qty"]))
+    steps = latest_per_key_clustered(rows, (*POSITION, "is_new", "_loaded_at"), recency, by=POSITION)
     earlier = Window.partitionBy(*POSITION).orderBy("is_new", "_loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     state_before = F.max(F.struct("inventory_date", "_loaded_at", "onhand_qty")).over(earlier)
     takes_over = F.col("inventory_date") >= F.col("before.inventory_date")
@@ -76,7 +77,7 @@ def _advance(table: Table, loads: DataFrame) -> None:
     base = table.manifest()
     rows = table.read(base).select(*loads.columns).unionByName(_identified(loads))
     status = {"total_available_qty": total_available(), "stock_status": stock_status()}
-    table.replace(latest_per_key(rows, POSITION, _RECENCY).withColumns(status), base=base)
+    table.replace(latest_per_key_clustered(rows, POSITION, _RECENCY, by=POSITION).withColumns(status), base=base)
 
 
 def _identified(rows: DataFrame) -> DataFrame:
