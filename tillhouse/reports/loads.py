@@ -9,6 +9,7 @@ from tillhouse.functions.measures import percent, total
 from tillhouse.functions.retail import any_null, passes
 from tillhouse.functions.text import parse_source_timestamp
 from tillhouse.operators.combine import join_nulls_equal, side_by_side
+from tillhouse.operators.dedup import sift_repeats
 from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.plans.marts import DAILY_SALES, INVENTORY_HEALTH, STOCK_QUANTITIES
 from tillhouse.plans.run_log import run_date
@@ -62,18 +63,18 @@ def merge_audit(bronze: DataFrame, fact: Dataset) -> DataFrame:
 def duplicate_inventory_keys(bronze: DataFrame) -> DataFrame:
     """The inventory keys that came more than once, and how many rows merging load by load leaves of each.
 
-    A plain count finds the few repeated keys first, so that only their rows pay for the distinct counts.
+    Rows that are alone with their key are sifted out first, so that only the others pay for the distinct counts.
     """
     key = INVENTORY.key
-    repeated = broadcast_if_small(checkpoint(bronze.groupBy(*key).count().where(F.col("count") > 1).select(*key)))
+    _, suspects = sift_repeats(bronze, key)
     copies = (
-        join_nulls_equal(bronze, repeated, key, "left_semi")
-        .groupBy(*key)
+        suspects.groupBy(*key)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("_loaded_at").alias("loads"),
             F.count_distinct(F.struct(*STOCK_QUANTITIES)).alias("variants"),
         )
+        .where(F.col("copies") > 1)
     )
     return copies.withColumn("silver_copies", F.when(any_null(*key), F.col("loads")).otherwise(1))
 
