@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,9 @@ def test_a_date_filter_and_its_negation_split_the_rows(dated, dates):
     chosen = on_dates("day", dates)
     assert distinct_dates(dated.read().where(chosen), "day") == dates
     assert dated.read().where(~chosen).count() == 4 - len(dates)
+
+
+def test_files_are_compressed_with_zstandard(table, rows, tmp_path):
+    table.replace(rows((1, "a"), (2, "b")).coalesce(1))
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("part-*.parquet")}
+    assert codecs == {"ZSTD"} and values(table.read(), "name") == ["a", "b"]
