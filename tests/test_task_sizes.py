@@ -1,5 +1,12 @@
+import pytest
+
+from tests.extracts import write_extract
+from tests.rows import physical_plan, stock
+from tillhouse.datasets import INVENTORY
+from tillhouse.plans.rehearsals import clone
 from tillhouse.session import TASK_BYTES, session_with, with_bounded_tasks
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.folder import Folder
 from tillhouse.warehouse import Warehouse
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -16,3 +23,20 @@ def test_tables_are_read_in_bounded_splits_and_written_without_a_sort(spark, tmp
 
 def test_a_callers_smaller_splits_are_kept(spark):
     assert with_bounded_tasks(session_with(spark, {SPLIT: "1MB"})).conf.get(SPLIT) == "1MB"
+
+
+@pytest.fixture
+def ten_splits(spark, tmp_path, monkeypatch):
+    """An extract whose inventory takes ten splits."""
+    root = write_extract(tmp_path, bronze_inventory=[stock(f"S{number}") for number in range(5000)])
+    monkeypatch.setitem(TASK_BYTES, SPLIT, Folder(spark, root).size("bronze_inventory.parquet") // 10 + 1)
+    return root
+
+
+def test_a_warehouse_shuffles_into_as_many_partitions_as_its_facts_have_splits(spark, ten_splits):
+    scratch = clone(spark, ten_splits, datasets=[INVENTORY])
+    generous = session_with(spark, {"spark.sql.shuffle.partitions": 30})
+    expected = {scratch: 10, Warehouse(spark, scratch.root): 10, Warehouse(generous, scratch.root): 30}
+    for warehouse, partitions in expected.items():
+        plan = physical_plan(warehouse.bronze(INVENTORY).read().groupBy("sku_id").count())
+        assert f", {partitions}), ENSURE_REQUIREMENTS" in plan
