@@ -21,3 +21,18 @@ def test_the_product_mart_is_not_shuffled_once_it_has_its_attributes(spark, ware
     table.replace(stage_mart(table, PRODUCT_SALES, lines, [bronze(spark, PRODUCT, product("A"), product("B"))]))
     assert writes == [(1, True)]
     assert values(table.read(), "sku_id", "brand", "total_transactions") == [("A", "Acme", 2), ("C", None, 1)]
+
+
+def test_lines_are_summed_in_one_shuffle_even_if_the_catalog_cannot_be_broadcast(spark, warehouse, monkeypatch):
+    table, writes = gold_table(warehouse, PRODUCT_SALES), []
+
+    def recording(rows, clustered=False, stage=table.stage):
+        writes.append((physical_plan(rows).count("partitioning(transaction_date"), clustered))
+        return stage(rows, clustered)
+
+    monkeypatch.setattr(table, "stage", recording)
+    monkeypatch.setattr("tillhouse.plans.gold.fits_broadcast", lambda *_: False)
+    lines = cleaned(bronze(spark, TRANSACTIONS, line("R1"), line("R2"), line("R3", sku_id="C")), TRANSACTIONS)
+    table.replace(stage_mart(table, PRODUCT_SALES, lines, [bronze(spark, PRODUCT, product("A"), product("B"))]))
+    assert writes == [(1, False)]
+    assert values(table.read(), "sku_id", "brand", "total_transactions") == [("A", "Acme", 2), ("C", None, 1)]
