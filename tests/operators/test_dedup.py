@@ -10,6 +10,7 @@ from tillhouse.operators.dedup import (
     latest_per_key_clustered,
     latest_per_key_sifted,
     sift_repeats,
+    sift_superseded,
 )
 from tillhouse.session import session_with
 
@@ -76,3 +77,12 @@ def test_sifting_changes_no_row_even_if_the_filter_is_crowded_or_cannot_be_broad
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold})
     rows = session.range(2000).selectExpr("IF(id < 3, NULL, id % 1900) AS name", "id")
     assert bag(latest_per_key_sifted(rows, ["name"], ["id"])) == bag(latest_per_key(rows, ["name"], ["id"]))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_sifting_out_older_versions_loses_no_greatest_copy_even_if_the_filter_is_crowded(spark, monkeypatch, threshold):
+    monkeypatch.setattr("tillhouse.operators.dedup._WORD_INDEX_BITS", 4)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = session.range(2000).selectExpr("NULLIF(id % 500, 0) AS name", "IF(id % 10 = 1, NULL, id % 3) AS load", "id")
+    newest, precedence = sift_superseded(rows, ["name"], ["load"]), ["load", "id"]
+    assert bag(latest_per_key_sifted(newest, ["name"], precedence)) == bag(latest_per_key(rows, ["name"], precedence))

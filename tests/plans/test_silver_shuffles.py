@@ -1,8 +1,10 @@
-from tests.rows import bag, line, load
+import pytest
+
+from tests.rows import bag, line, load, product
 from tests.shuffles import shuffled_rows
-from tillhouse.datasets import TRANSACTIONS
+from tillhouse.datasets import PRODUCT, TRANSACTIONS
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.plans.silver import STAGED_AT, cleaned, replace_silver
+from tillhouse.plans.silver import STAGED_AT, cleaned, replace_silver, to_silver
 
 
 def current(rows, dataset):
@@ -22,3 +24,18 @@ def test_a_rebuild_shuffles_only_late_and_repeated_lines(warehouse, monkeypatch)
     replace_silver(table, lines, TRANSACTIONS)
     assert moved == [8]
     assert bag(table.read().drop(STAGED_AT)) == bag(current(lines, TRANSACTIONS))
+
+
+@pytest.mark.parametrize("columns", [(), ("sku_id", "brand")])
+def test_of_a_large_catalogs_snapshots_only_tied_rows_are_shuffled(warehouse, monkeypatch, columns):
+    monkeypatch.setattr("tillhouse.plans.silver._LARGE_DIMENSION_BYTES", 0)
+    skus = [None, *map(str, range(200))]
+    snapshots = [product(sku, load=number, brand=f"Brand {number}") for number in (2, 3, 4) for sku in skus]
+    snapshots += [product(sku, load=4, _source_file="2026-03-01/late.csv", brand="Late") for sku in skus]
+    odd = [product("dropped"), product("7", load=4, brand="Tied"), product("undated", _loaded_at=None)]
+    load(warehouse, PRODUCT, *snapshots)
+    load(warehouse, PRODUCT, *odd)
+    rows = warehouse.bronze(PRODUCT).read()
+    silver = to_silver(rows, PRODUCT, columns)
+    assert shuffled_rows(silver, "brand") == 2
+    assert bag(silver) == bag(current(rows, PRODUCT), *columns)
