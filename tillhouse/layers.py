@@ -14,10 +14,10 @@ from tillhouse.functions.clock import business_day, utc_now
 from tillhouse.functions.retail import any_null, counts_as_sale, store_code
 from tillhouse.operators.dedup import latest_per_key_clustered
 from tillhouse.plans.bronze import implied_history
-from tillhouse.plans.gold import gold_table, stage_mart
+from tillhouse.plans.gold import gold_table, sized_dimensions, stage_mart
 from tillhouse.plans.marts import Mart
 from tillhouse.plans.silver import STAGED_AT, to_silver, to_silver_by_date
-from tillhouse.session import scratch_folder
+from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.landing import Landing, LandingFolder
@@ -249,7 +249,11 @@ class ExtractLayers(Layers):
         return table.read()
 
     def figures(self, mart: Mart) -> DataFrame:
-        return mart.build(self.silver(mart.fact, *mart.fact_columns), *self.dimensions(mart))
+        """A row-level mart's dimensions are measured, so that its facts are shuffled only to meet one too large."""
+        dimensions = self.dimensions(mart)
+        if not mart.aggregates:
+            dimensions, _ = sized_dimensions(mart, self.bronze(mart.fact), dimensions, checkpoint)
+        return mart.build(self.silver(mart.fact, *mart.fact_columns), *dimensions)
 
     def dimensions(self, mart: Mart) -> list[DataFrame]:
         """The Silver dimensions that a mart looks things up in."""
