@@ -1,8 +1,11 @@
+import re
+
 import pytest
 
 from tests.extracts import write_extract
 from tests.rows import physical_plan, stock
 from tillhouse.datasets import INVENTORY
+from tillhouse.layers import open_layers
 from tillhouse.plans.rehearsals import clone
 from tillhouse.session import TASK_BYTES, session_with, with_bounded_tasks
 from tillhouse.sources.extract import Extract
@@ -40,3 +43,8 @@ def test_a_warehouse_shuffles_into_as_many_partitions_as_its_facts_have_splits(s
     for warehouse, partitions in expected.items():
         plan = physical_plan(warehouse.bronze(INVENTORY).read().groupBy("sku_id").count())
         assert f", {partitions}), ENSURE_REQUIREMENTS" in plan
+
+
+def test_the_keys_of_a_larger_extract_are_compared_in_more_tasks(spark, ten_splits):
+    plan = physical_plan(open_layers(spark, ten_splits).silver(INVENTORY, *INVENTORY.key))
+    assert set(re.findall(r"hashpartitioning\(_hash#\w+, (\d+)\)", plan)) == {"10"}
