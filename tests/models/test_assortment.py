@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.extracts import write_extract
 from tests.rows import day, frame, line, product, stock, store, values
+from tillhouse.datasets import STORE
 from tillhouse.layers import open_layers
-from tillhouse.models.assortment import best_not_offered, fit, offers
+from tillhouse.models.assortment import best_not_offered, fit, offers, recommend_styles
 from tillhouse.models.queries import store_assortment_recommendations
 from tillhouse.models.segments import segment_stores
 from tillhouse.session import checkpoint
@@ -78,3 +79,23 @@ def test_days_in_stock_are_counted_once_over_sizes_and_over_any_span(spark, tmp_
     rows = [stock(sku, inventory_date=day(1) - timedelta(days=age)) for sku in "AB" for age in range(200)]
     root = write_extract(tmp_path, bronze_inventory=rows, bronze_product=[product(sku, style_id="S") for sku in "AB"])
     assert values(offers_of(open_layers(spark, root))) == [("007", "S", 200, 0, True)]
+
+
+def test_the_catalog_is_computed_only_once(spark, tmp_path):
+    tables = {
+        "bronze_inventory": [stock("A")],
+        "bronze_transactions": [line()],
+        "bronze_product": [product("A", department_code="010")],
+        "bronze_store": [store(7), store(8)],
+    }
+    layers, reads = open_layers(spark, write_extract(tmp_path, **tables)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    catalog = layers.catalog("style_id", "style_desc", "department_code", "product_status")
+    catalog = catalog.mapInArrow(counted, catalog.schema)
+    suggested = recommend_styles(layers.stock_rows(), layers.sale_lines(), layers.silver(STORE), catalog, day(1))
+    assert values(suggested, "store_code", "style_id") == [("008", "SA")] and reads.value == 1

@@ -92,6 +92,8 @@ def recommend_styles(
     A store without sales has a null ``segment``. ``product`` needs ``style_id``, ``style_desc``, ``department_code``
     and ``product_status``.
     """
+    # Four steps read the catalog, and each would otherwise choose its current rows anew.
+    product = checkpoint(product)
     offered = checkpoint(offers(stock, lines, product, day))
     open_codes = store.where(F.col("store_status") == STORE_OPEN).select(store_code("store_id").alias("store_code"))
     open_codes = open_codes.dropna().distinct()
