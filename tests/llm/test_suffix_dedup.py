@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, prose, read_rows, sha256, texts_frame
-from tillhouse.llm import queries
+from tillhouse.llm import queries, suffix_dedup
 from tillhouse.llm.suffix_array import longest_previous_factors
 from tillhouse.llm.suffix_dedup import Repeats, remove_repeats
 
@@ -63,6 +63,27 @@ def test_the_first_copy_stays_and_no_repeat_crosses_texts(spark):
     assert_as_by_hand(spark, texts, Repeats())
 
 
+def test_each_text_is_cut_into_segments_once(spark, monkeypatch):
+    texts_cut, segments = spark.sparkContext.accumulator(0), suffix_dedup._segments
+
+    def counted(pieces, *lengths):
+        texts_cut.add(len(pieces))
+        return segments(pieces, *lengths)
+
+    monkeypatch.setattr(suffix_dedup, "_segments", counted)
+    texts = [prose(seed, 200) + prose(99, 100) for seed in range(12)]
+    assert_as_by_hand(spark, texts, Repeats())
+    assert texts_cut.value == len(texts)
+
+
+@pytest.mark.parametrize("name", ["id", "string(id)", "nullif(id, 2)"])
+def test_segments_keep_their_document_whatever_its_id_is(spark, name):
+    docs = spark.range(3).selectExpr(f"{name} AS doc_id", "if(id = 0, 'ab', concat(id, 'abcdef')) AS text")
+    names = [row.doc_id for row in docs.collect()]
+    kept = remove_repeats(docs, Repeats(4)).select("doc_id", "kept")
+    assert bag(kept) == bag(zip(names, [b"ab", b"1abcdef", b"2"]))
+
+
 @given(st.text("ab\0", min_size=12, max_size=60), st.integers(1, 12))
 def test_previous_factors_match_comparing_all_suffixes(text, depth):
     starts = np.arange(len(text) - depth + 1)
